@@ -214,3 +214,99 @@ def yearly_tag_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand total of each tag series of the monthly tag matrix."""
     return tag_totals(tag_history(tag_month_stats(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs return, over the raw dump tables.
+
+_COMPLETE = r"regexp_matches(value, '^\s*<[A-Za-z_][^<>]*(/>|>.*</[A-Za-z_][^<>]*>)\s*$')"
+_INTEGER = "'^[+-]?[0-9]+$'"
+
+
+def _attr(name: str) -> str:
+    raw = f"""regexp_extract(value, '\\s{name}="([^"]*)"', 1)"""
+    unescaped = (f"replace(replace(replace(replace(replace({raw}, '&lt;', '<'), '&gt;', '>'), "
+                 f"'&quot;', '\"'), '&#xA;', chr(10)), '&amp;', '&')")
+    return f"""CASE WHEN regexp_matches(value, '\\s{name}="') THEN {unescaped} END"""
+
+
+def _int(expr: str, to: str = "BIGINT") -> str:
+    return f"CASE WHEN regexp_matches({expr}, {_INTEGER}) THEN TRY_CAST({expr} AS {to}) END"
+
+
+TAG_MONTH_CTE = f"""
+posts AS (
+  SELECT {_int('id_s')} AS post_id, created_s, {_int('score_s', 'INTEGER')} AS score,
+         {_int('answers_s', 'INTEGER')} AS answer_count
+  FROM (SELECT {_attr('Id')} AS id_s, {_attr('CreationDate')} AS created_s,
+               {_attr('Score')} AS score_s, {_attr('AnswerCount')} AS answers_s
+        FROM qa_posts WHERE {_COMPLETE})
+  WHERE id_s IS NOT NULL AND regexp_matches(id_s, {_INTEGER})
+),
+links AS (
+  SELECT {_int('p')} AS post_id, {_int('t')} AS tag_id
+  FROM (SELECT {_attr('PostId')} AS p, {_attr('TagsId')} AS t FROM qa_post_tags WHERE {_COMPLETE})
+  WHERE regexp_matches(p, {_INTEGER}) AND regexp_matches(t, {_INTEGER})
+),
+tag_names AS (
+  SELECT {_int('i')} AS tag_id, name AS tag
+  FROM (SELECT {_attr('Id')} AS i, {_attr('TagName')} AS name FROM qa_tags WHERE {_COMPLETE})
+  WHERE i IS NOT NULL AND regexp_matches(i, {_INTEGER})
+),
+tagged AS (
+  SELECT p.post_id, p.created_s, p.score, p.answer_count, t.tag
+  FROM posts p JOIN links l ON p.post_id = l.post_id JOIN tag_names t ON l.tag_id = t.tag_id
+),
+tag_month AS (
+  SELECT tag,
+         CASE WHEN regexp_matches(created_s, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
+              THEN substr(created_s, 1, 7) END AS fecha,
+         CAST(count(*) AS BIGINT) AS count, CAST(sum(score) AS BIGINT) AS score,
+         CAST(sum(answer_count) AS BIGINT) AS answers
+  FROM tagged WHERE score > 0 GROUP BY 1, 2
+)"""
+
+POST_TAG_LINKS_SQL = f"WITH {TAG_MONTH_CTE} SELECT post_id, tag_id FROM links"
+
+TAGGED_POSTS_SQL = f"""WITH {TAG_MONTH_CTE}
+SELECT post_id,
+       CASE WHEN regexp_matches(created_s, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
+            THEN TRY_CAST(created_s AS TIMESTAMP) END AS creation_date,
+       score, answer_count, tag
+FROM tagged"""
+
+MONTHLY_TAG_STATS_SQL = f"WITH {TAG_MONTH_CTE} SELECT tag, fecha, count, score, answers FROM tag_month"
+
+TOP_TAGS_SQL = f"""WITH {TAG_MONTH_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count DESC, tag ASC NULLS LAST) AS INTEGER) AS rank, tag, count, score
+FROM (SELECT tag, CAST(sum(count) AS BIGINT) AS count, CAST(sum(score) AS BIGINT) AS score
+      FROM tag_month WHERE fecha >= '2016-02' GROUP BY tag)
+ORDER BY rank LIMIT 10"""
+
+TAGS_XML_TO_JSON_SQL = (
+    "SELECT " + ", ".join(f"{_attr(a)} AS {a}" for a in TAG_ATTRIBUTES)
+    + f" FROM qa_tags WHERE {_COMPLETE} AND regexp_matches(value, '\\sId=\"')")
+
+POSTS_XML_TO_JSON_SQL = (
+    "SELECT " + ", ".join(f"{_attr(a)} AS {a}" for a in POST_ATTRIBUTES)
+    + f" FROM qa_posts WHERE {_COMPLETE} AND regexp_matches(value, '\\sId=\"')")
+
+MONTHLY_TAG_STATS_FROM_TAGS_SQL = f"""
+WITH p AS (
+  SELECT {_int('id_s')} AS post_id, {_int('score_s')} AS score, {_int('answers_s')} AS answer_count,
+         created_s, tags_s
+  FROM (SELECT {_attr('Id')} AS id_s, {_attr('CreationDate')} AS created_s, {_attr('Score')} AS score_s,
+               {_attr('AnswerCount')} AS answers_s, {_attr('Tags')} AS tags_s
+        FROM qa_posts WHERE {_COMPLETE})
+  WHERE id_s IS NOT NULL AND regexp_matches(id_s, {_INTEGER}) AND tags_s IS NOT NULL
+), kept AS (
+  SELECT *, CASE WHEN regexp_matches(created_s, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?$')
+                 THEN substr(created_s, 1, 7) END AS fecha,
+         list_distinct(regexp_extract_all(tags_s, '<([^<>]*)>', 1)) AS names
+  FROM p WHERE score > 0
+), exploded AS (
+  SELECT unnest(names) AS tag, fecha, score, answer_count FROM kept
+)
+SELECT tag, fecha, CAST(count(*) AS BIGINT) AS count, CAST(sum(score) AS BIGINT) AS score,
+       CAST(sum(answer_count) AS BIGINT) AS answers
+FROM exploded GROUP BY 1, 2"""
