@@ -33,18 +33,20 @@ def placed_tweets(tweets: DataFrame) -> DataFrame:
         "lang", F.col("place.country_code").alias("country_code"), "text")
 
 
-def flag_tweets(tweets: DataFrame) -> DataFrame:
+def flag_tweets(tweets: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every tweet with its ten keyword flags and the two keep tests.
 
     ``in_all`` marks rows of the all-mention matrix (not a retweet, one
     qualifying flag set); ``in_geo`` additionally needs a place country.
+    Columns named in ``keep`` are carried through unchanged.
     """
+    keep = keep or []
     text = F.col("text")
-    flagged = tweets.select(F.col("place.country").alias("_place_country"),
+    flagged = tweets.select(*keep, F.col("place.country").alias("_place_country"),
                             F.col("place.country_code").alias("country"), "lang", text,
                             *keyword_flags(text))
     in_all = not_retweet(F.col("text")) & any_flag()
-    return flagged.select("country", "lang", *MENTION_FLAGS, in_all.alias("in_all"),
+    return flagged.select(*keep, "country", "lang", *MENTION_FLAGS, in_all.alias("in_all"),
                           (in_all & geolocated(F.col("_place_country"))).alias("in_geo"))
 
 

@@ -502,3 +502,50 @@ SELECT CAST(n_events AS BIGINT) AS n_events, CAST(n_pushes AS BIGINT) AS n_pushe
        CASE WHEN n_pushes > 0 THEN round(100.0 * n_joined / n_pushes, 2) END AS pct_joined_pushes,
        CASE WHEN n_events > 0 THEN round(100.0 * n_joined / n_events, 2) END AS pct_joined_events
 FROM c"""
+
+
+# ---------------------------------------------------------------- lookup merged run by run
+
+def merge_lookup_runs(spark: SparkSession, lines: DataFrame, store: str, run_column: str = "run") -> dict:
+    """Merge the lookup rows of one or more runs into the stored lookup at ``store``.
+
+    ``lines`` holds raw event lines and a ``run_column`` naming the run each
+    belongs to (for example the UTC day of its archive file). The stored
+    lookup is JSON lines kept in numbered versions ``<store>/v=<n>``; a merge
+    reads the newest complete version, adds the runs' rows, keeps each
+    distinct row once, and writes the next version. Since the result is a set
+    union, runs may come in any order, overlap or repeat without changing it.
+    A ledger ``<store>/_runs`` records which runs were merged.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(store)
+    fs = root.getFileSystem(conf)
+    versions = []
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                versions.append(int(name[2:]))
+    current = max(versions) if versions else None
+    fresh = repo_language_lookup(parsed_objects(lines))
+    if current is not None:
+        stored = scan_json(spark, f"{store}/v={current}", LOOKUP_SCHEMA)
+        fresh = stored.unionByName(fresh)
+    merged = fresh.distinct()
+    nxt = 0 if current is None else current + 1
+    merged.write.option("ignoreNullFields", "false").json(f"{store}/v={nxt}")
+    runs = lines.select(F.col(run_column).cast("string").alias("run")).distinct()
+    runs.withColumn("version", F.lit(nxt)).write.mode("append").json(f"{store}/_runs")
+    return {"version": nxt}
+
+
+def read_merged_lookup(spark: SparkSession, store: str) -> DataFrame:
+    """The newest complete version of a lookup maintained by :func:`merge_lookup_runs`."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(root)
+                if st.getPath().getName().startswith("v=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return scan_json(spark, f"{store}/v={max(versions)}", LOOKUP_SCHEMA)
