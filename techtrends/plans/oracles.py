@@ -20,6 +20,7 @@ ORACLES: dict[str, str] = {
     "top_tweet_languages": mentions.TOP_TWEET_LANGUAGES_SQL,
     "placed_tweets": mentions.PLACED_TWEETS_SQL,
     "route_repo_events": repositories.ROUTE_REPO_EVENTS_SQL,
+    "event_type_counts": repositories.EVENT_TYPE_COUNTS_SQL,
     "repo_langs": repositories.REPO_LANGS_SQL,
     "push_commits": repositories.PUSH_COMMITS_SQL,
     "quarantined_events": repositories.QUARANTINED_EVENTS_SQL,

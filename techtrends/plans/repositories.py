@@ -262,6 +262,13 @@ def language_coverage(objects: DataFrame, lookup: DataFrame) -> DataFrame:
         _percent(F.col("n_joined"), F.col("n_events")).alias("pct_joined_events"))
 
 
+def event_type_counts(classified: DataFrame) -> DataFrame:
+    """Lines per event type (as written, null when absent) and route, to watch how much
+    of the archive is discarded or quarantined."""
+    return (classified.groupBy(event_type(F.col("v")).alias("type"), "route")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +362,11 @@ def join_commit_langs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_commit_langs(commit_rows(classified), lang_rows(classified))
 
 
+def event_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty lines per event type and route."""
+    return event_type_counts(classified_lines(spark, data_dir))
+
+
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return repo_language_lookup(parsed_objects(repo_event_lines(spark, data_dir)))
 
@@ -549,3 +561,5 @@ def read_merged_lookup(spark: SparkSession, store: str) -> DataFrame:
                 if st.getPath().getName().startswith("v=")
                 and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
     return scan_json(spark, f"{store}/v={max(versions)}", LOOKUP_SCHEMA)
+EVENT_TYPE_COUNTS_SQL = f"""WITH {EVENTS_CTE}
+SELECT type, route, CAST(count(*) AS BIGINT) AS n_lines FROM routed GROUP BY 1, 2"""

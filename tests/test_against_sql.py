@@ -24,6 +24,7 @@ JOBS = {
     "top_tweet_languages": mentions.top_tweet_languages_job,
     "placed_tweets": mentions.placed_tweets_job,
     "route_repo_events": repositories.route_repo_events,
+    "event_type_counts": repositories.event_type_counts_job,
     "repo_langs": repositories.repo_langs,
     "push_commits": repositories.push_commits,
     "quarantined_events": repositories.quarantined_events,
