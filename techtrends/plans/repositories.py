@@ -35,67 +35,89 @@ ROUTES = ("lang", "commit", "error")
 # ---------------------------------------------------------------- routing
 
 def classify_events(lines: DataFrame) -> DataFrame:
-    """Parse and route non-empty lines.
+    """Parse every non-empty line once and keep the fields all event jobs need.
 
-    Returns the input columns plus ``v`` (the parsed VARIANT, null when the
-    line is not one JSON object), ``reason`` (why it is quarantined, or null)
-    and ``route``.
+    One narrow row per line: ``archive, line_no, route, reason, type, id,
+    size, created_at, repo_base_lang, repo_head_lang, fork_lang``,
+    ``is_object`` (the line is one JSON object), ``base_is_text`` (the base
+    language path holds a string) and ``value`` -- the raw line, kept only for
+    quarantined lines so that the raw text is not carried further than needed.
     """
-    parsed = lines.where(F.length("value") > 0).withColumn("v", parse_object(F.col("value")))
-    with_reason = parsed.withColumn("reason", error_reason(F.col("v")))
-    return with_reason.withColumn("route", route_of(F.col("v"), F.col("reason")))
-
-
-def lang_rows(classified: DataFrame) -> DataFrame:
-    """(id, repo_base_lang, repo_head_lang) of every routable pull-request line."""
+    parsed = lines.where(F.length("value") > 0).select(
+        "archive", "line_no", "value", parse_object(F.col("value")).alias("v"))
+    with_reason = parsed.select("*", error_reason(F.col("v")).alias("reason"))
     v = F.col("v")
-    return classified.where(F.col("route") == "lang").select(
+    base = F.variant_get(v, BASE_LANG_PATH, "variant")
+    return with_reason.select(
+        "archive", "line_no",
+        route_of(v, F.col("reason")).alias("route"), "reason",
+        event_type(v).alias("type"),
         long_at(v, "$.repo.id").alias("id"),
+        integer_at(v, "$.payload.size").alias("size"),
+        text_at(v, "$.created_at").alias("created_at"),
         text_at(v, BASE_LANG_PATH).alias("repo_base_lang"),
-        text_at(v, HEAD_LANG_PATH).alias("repo_head_lang"))
+        text_at(v, HEAD_LANG_PATH).alias("repo_head_lang"),
+        text_at(v, FORK_LANG_PATH).alias("fork_lang"),
+        v.isNotNull().alias("is_object"),
+        F.coalesce(F.schema_of_variant(base) == F.lit("STRING"), F.lit(False)).alias("base_is_text"),
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+
+
+def stage_events(spark: SparkSession, events: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the narrow event extract as Parquet in the shared folder and read it back.
+
+    Jobs that use the extract more than once read this table instead of
+    parsing the raw lines again; the written table also cuts the lineage, so
+    a lost executor costs a re-read, not a re-parse of the archive.
+    """
+    path = path or work_path(spark, "event-fields")
+    events.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def commit_rows(classified: DataFrame) -> DataFrame:
+def lang_rows(events: DataFrame) -> DataFrame:
+    """(id, repo_base_lang, repo_head_lang) of every routable pull-request line."""
+    return events.where(F.col("route") == "lang").select("id", "repo_base_lang", "repo_head_lang")
+
+
+def commit_rows(events: DataFrame) -> DataFrame:
     """(id, size, time) of every routable push line; time is the written day."""
-    v = F.col("v")
-    return classified.where(F.col("route") == "commit").select(
-        long_at(v, "$.repo.id").alias("id"),
-        integer_at(v, "$.payload.size").alias("size"),
-        iso_day(text_at(v, "$.created_at")).alias("time"))
+    return events.where(F.col("route") == "commit").select(
+        "id", "size", iso_day(F.col("created_at")).alias("time"))
 
 
-def quarantine_rows(classified: DataFrame) -> DataFrame:
+def quarantine_rows(events: DataFrame) -> DataFrame:
     """Quarantined lines, unchanged, with the first reason that applies."""
-    return classified.where(F.col("route") == "error").select("archive", "line_no", "value", "reason")
+    return events.where(F.col("route") == "error").select("archive", "line_no", "value", "reason")
+
 
+def recovered_rows(events: DataFrame) -> DataFrame:
+    """Base languages salvaged from quarantined lines of the extract (see :func:`recover_langs`)."""
+    return (events.where((F.col("route") == "error") & F.col("is_object") & F.col("base_is_text"))
+            .select("id", "repo_base_lang", F.lit(None).cast("string").alias("repo_head_lang")))
 
-def routed_text(classified: DataFrame) -> DataFrame:
+
+def routed_text(events: DataFrame) -> DataFrame:
     """One output line per kept event: ``route`` and its ``line``.
 
     Language and commit rows become JSON objects (null languages written as
     explicit nulls); quarantined lines are kept byte for byte.
     """
-    v = F.col("v")
-    lang_json = F.to_json(F.struct(long_at(v, "$.repo.id").alias("id"),
-                                   text_at(v, BASE_LANG_PATH).alias("repo_base_lang"),
-                                   text_at(v, HEAD_LANG_PATH).alias("repo_head_lang")),
-                          {"ignoreNullFields": "false"})
-    commit_json = F.to_json(F.struct(long_at(v, "$.repo.id").alias("id"),
-                                     integer_at(v, "$.payload.size").alias("size"),
-                                     iso_day(text_at(v, "$.created_at")).alias("time")))
+    lang_json = F.to_json(F.struct("id", "repo_base_lang", "repo_head_lang"), {"ignoreNullFields": "false"})
+    commit_json = F.to_json(F.struct("id", "size", iso_day(F.col("created_at")).alias("time")))
     line = (F.when(F.col("route") == "lang", lang_json)
             .when(F.col("route") == "commit", commit_json)
             .otherwise(F.col("value")))
-    return classified.where(F.col("route").isin(*ROUTES)).select("route", line.alias("line"))
+    return events.where(F.col("route").isin(*ROUTES)).select("route", line.alias("line"))
 
 
-def write_routed(classified: DataFrame, root: str) -> dict[str, str]:
+def write_routed(events: DataFrame, root: str) -> dict[str, str]:
     """Append languages, commits and quarantined lines under ``root`` in one pass.
 
     The three outputs are the folders ``route=lang``, ``route=commit`` and
     ``route=error`` of a single partitioned write, so the input is read once.
     """
-    routed_text(classified).write.mode("append").partitionBy("route").text(root)
+    routed_text(events).write.mode("append").partitionBy("route").text(root)
     return {r: f"{root.rstrip('/')}/route={r}" for r in ROUTES}
 
 
@@ -186,40 +208,29 @@ def join_commit_langs(commits: DataFrame, langs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- lookup and push sizes
 
-def parsed_objects(lines: DataFrame) -> DataFrame:
-    """Lines that parse as one JSON object, as VARIANT ``v``."""
-    return lines.select(parse_object(F.col("value")).alias("v")).where(F.col("v").isNotNull())
-
-
-def repo_language_lookup(objects: DataFrame) -> DataFrame:
-    """Distinct (id, base, head, fork language) over events of any type with a language."""
-    v = F.col("v")
-    rows = objects.select(long_at(v, "$.repo.id").alias("id"),
-                          text_at(v, BASE_LANG_PATH).alias("repo_base_lang"),
-                          text_at(v, HEAD_LANG_PATH).alias("repo_head_lang"),
-                          text_at(v, FORK_LANG_PATH).alias("fork_lang"))
+def repo_language_lookup(events: DataFrame) -> DataFrame:
+    """Distinct (id, base, head, fork language) over JSON-object events of any type
+    with at least one language."""
     any_lang = (F.col("repo_base_lang").isNotNull() | F.col("repo_head_lang").isNotNull()
                 | F.col("fork_lang").isNotNull())
-    return rows.where(any_lang).distinct()
+    return (events.where(F.col("is_object") & any_lang)
+            .select("id", "repo_base_lang", "repo_head_lang", "fork_lang").distinct())
 
 
-def push_events(objects: DataFrame) -> DataFrame:
+def push_events(events: DataFrame) -> DataFrame:
     """Pushes by exact, case-sensitive type: created_at text, id, size (integer or null)."""
-    v = F.col("v")
-    return objects.where(event_type(v) == F.lit("PushEvent")).select(
-        text_at(v, "$.created_at").alias("created_at"),
-        long_at(v, "$.repo.id").alias("id"),
-        integer_at(v, "$.payload.size").alias("size"))
+    return events.where(F.col("is_object") & (F.col("type") == F.lit("PushEvent"))).select(
+        "created_at", "id", "size")
 
 
-def push_size_by_repo(objects: DataFrame, lookup: DataFrame, grain: str = "timestamp") -> DataFrame:
+def push_size_by_repo(events: DataFrame, lookup: DataFrame, grain: str = "timestamp") -> DataFrame:
     """Commits pushed per push time (or day), repository and language combination.
 
     Pushes are summed per (time, id) before the join. Lookup rows are
     distinct, so each joined row is already one output group and no second
     aggregation is needed.
     """
-    pushes = push_events(objects).where(F.col("id").isNotNull())
+    pushes = push_events(events).where(F.col("id").isNotNull())
     day = utc_date(F.try_to_timestamp(F.col("created_at")))
     if grain == "timestamp":
         per_push = pushes.groupBy("created_at", "id").agg(F.sum("size").alias("size"))
@@ -239,15 +250,16 @@ def _percent(numerator, denominator):
     return F.when(denominator > 0, scaled / F.lit(100.0)).cast("double")
 
 
-def language_coverage(objects: DataFrame, lookup: DataFrame) -> DataFrame:
+def language_coverage(events: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row: events, pushes, lookup rows and push-lookup pairs, with percentages.
 
     The number of pairs is computed from per-repository counts on both sides,
     so the fan-out is counted without being produced.
     """
-    counts = objects.agg(F.count(F.lit(1)).alias("n_events"),
-                         F.count_if(event_type(F.col("v")) == F.lit("PushEvent")).alias("n_pushes"))
-    pushes_per_id = push_events(objects).where(F.col("id").isNotNull()).groupBy("id") \
+    counts = events.where("is_object").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("type") == F.lit("PushEvent")).alias("n_pushes"))
+    pushes_per_id = push_events(events).where(F.col("id").isNotNull()).groupBy("id") \
         .agg(F.count(F.lit(1)).alias("_p"))
     lookup_per_id = lookup.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_l"))
     n_joined = pushes_per_id.join(lookup_per_id, "id").select(
@@ -265,22 +277,33 @@ def language_coverage(objects: DataFrame, lookup: DataFrame) -> DataFrame:
 def event_type_counts(classified: DataFrame) -> DataFrame:
     """Lines per event type (as written, null when absent) and route, to watch how much
     of the archive is discarded or quarantined."""
-    return (classified.groupBy(event_type(F.col("v")).alias("type"), "route")
+    return (classified.groupBy("type", "route")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines")))
 
 
 # ---------------------------------------------------------------- jobs
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrow event extract of the raw lines, computed on the fly (single use)."""
     return classify_events(repo_event_lines(spark, data_dir))
 
 
+def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrow event extract written once to the shared folder (for jobs that reuse it)."""
+    return stage_events(spark, classified_lines(spark, data_dir))
+
+
 def route_repo_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Route every non-empty line, appending languages, commits and quarantined lines
     under ``out``; returns (archive, line_no, route) per line."""
-    classified = classified_lines(spark, data_dir)
-    write_routed(classified, out or work_path(spark, "routed-events"))
-    return classified.select("archive", "line_no", "route")
+    events = staged_lines(spark, data_dir)
+    write_routed(events, out or work_path(spark, "routed-events"))
+    return events.select("archive", "line_no", "route")
+
+
+def event_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty lines per event type and route."""
+    return event_type_counts(classified_lines(spark, data_dir))
 
 
 def repo_langs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,19 +323,19 @@ def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovered_langs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base languages salvaged from quarantined lines."""
-    return recover_langs(quarantine_rows(classified_lines(spark, data_dir)))
+    return recovered_rows(classified_lines(spark, data_dir))
 
 
 def unseen_repos_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovered rows whose repository is NOT IN the routable language ids."""
-    classified = classified_lines(spark, data_dir)
-    return unseen_repos(recover_langs(quarantine_rows(classified)), lang_rows(classified))
+    events = staged_lines(spark, data_dir)
+    return unseen_repos(recovered_rows(events), lang_rows(events))
 
 
 def repaired_langs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired language table, computed without intermediate files."""
-    classified = classified_lines(spark, data_dir)
-    return repair_langs(lang_rows(classified), recover_langs(quarantine_rows(classified)))
+    """The repaired language table, computed from one parse of the lines."""
+    events = staged_lines(spark, data_dir)
+    return repair_langs(lang_rows(events), recovered_rows(events))
 
 
 def repair_langs_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -328,10 +351,10 @@ def repair_langs_job(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def activity(spark: SparkSession, data_dir: str, mode: str = "distinct") -> DataFrame:
-    """The daily activity table computed straight from the raw lines."""
-    classified = classified_lines(spark, data_dir)
-    langs = repair_langs(lang_rows(classified), recover_langs(quarantine_rows(classified)))
-    return language_activity(commit_rows(classified), langs, mode)
+    """The daily activity table from the raw lines, parsing each line once."""
+    events = staged_lines(spark, data_dir)
+    langs = repair_langs(lang_rows(events), recovered_rows(events))
+    return language_activity(commit_rows(events), langs, mode)
 
 
 def language_activity_job(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -358,17 +381,12 @@ def language_activity_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_commit_langs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every push joined to every language row of its repository."""
-    classified = classified_lines(spark, data_dir)
-    return join_commit_langs(commit_rows(classified), lang_rows(classified))
-
-
-def event_type_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-empty lines per event type and route."""
-    return event_type_counts(classified_lines(spark, data_dir))
+    events = staged_lines(spark, data_dir)
+    return join_commit_langs(commit_rows(events), lang_rows(events))
 
 
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repo_language_lookup(parsed_objects(repo_event_lines(spark, data_dir)))
+    return repo_language_lookup(classified_lines(spark, data_dir))
 
 
 def repo_language_lookup_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -380,8 +398,8 @@ def repo_language_lookup_job(spark: SparkSession, data_dir: str, out: str | None
 
 def push_size_by_repo_job(spark: SparkSession, data_dir: str, grain: str = "timestamp") -> DataFrame:
     """Commits pushed per push time, repository and language combination."""
-    objects = parsed_objects(repo_event_lines(spark, data_dir))
-    return push_size_by_repo(objects, repo_language_lookup(objects), grain)
+    events = staged_lines(spark, data_dir)
+    return push_size_by_repo(events, repo_language_lookup(events), grain)
 
 
 def push_size_by_repo_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,8 +409,8 @@ def push_size_by_repo_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pushes find a language in the lookup."""
-    objects = parsed_objects(repo_event_lines(spark, data_dir))
-    return language_coverage(objects, repo_language_lookup(objects))
+    events = staged_lines(spark, data_dir)
+    return language_coverage(events, repo_language_lookup(events))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -540,7 +558,7 @@ def merge_lookup_runs(spark: SparkSession, lines: DataFrame, store: str, run_col
             if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 versions.append(int(name[2:]))
     current = max(versions) if versions else None
-    fresh = repo_language_lookup(parsed_objects(lines))
+    fresh = repo_language_lookup(classify_events(lines))
     if current is not None:
         stored = scan_json(spark, f"{store}/v={current}", LOOKUP_SCHEMA)
         fresh = stored.unionByName(fresh)

@@ -184,7 +184,7 @@ def test_push_size_grains(spark):
     values = [json.dumps({"type": "PushEvent", "repo": {"id": 1}, "payload": {"size": 1}, "created_at": f"{day}T01:00:00Z"}),
               json.dumps({"type": "PushEvent", "repo": {"id": 1}, "payload": {"size": 2}, "created_at": f"{day}T05:00:00Z"}),
               json.dumps({"type": "ForkEvent", "repo": {"id": 1}, "payload": {"forkee": {"language": "Go"}}})]
-    objects = repositories.parsed_objects(lines_df(spark, values))
+    objects = repositories.classify_events(lines_df(spark, values))
     lookup = repositories.repo_language_lookup(objects)
     assert repositories.push_size_by_repo(objects, lookup, "timestamp").count() == 2
     per_day = repositories.push_size_by_repo(objects, lookup, "day").collect()
