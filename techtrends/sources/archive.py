@@ -33,9 +33,10 @@ def scan_hourly_archive(spark: SparkSession, root: str, start: str = "2015-01-01
     """Lines of the hourly archive files of the days ``start`` to ``end``, inclusive.
 
     Returns ``hour`` (taken from the file name) and ``value`` (the line,
-    unchanged) for every non-empty line. Only the archive files of the
-    requested days are opened: the file name is matched by a glob per month
-    or day, so absent hours and days are simply not found, never an error.
+    unchanged) for every non-empty line. The day test is a filter on the
+    file-name metadata column, which Spark applies while listing files, so
+    archive files outside the range are never opened; absent hours are
+    simply not found, never an error.
     """
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     if last < first:
