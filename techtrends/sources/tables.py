@@ -19,6 +19,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Give a parse-heavy scan at least one partition per core.
+
+    A landed file written as one row group is read by a single task. When the
+    scan has fewer partitions than the cluster's default parallelism, the
+    rows are hash-partitioned by ``keys`` (deterministic, so a retried task
+    sees the same rows). Large inputs already have more splits than cores
+    and are left as they are. Only file metadata is consulted.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def tweet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed tweet feed, read with the declared tweet schema."""
     return read_table(spark, data_dir, "tweet_feed", TWEET_SCHEMA)
@@ -26,9 +41,9 @@ def tweet_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw repository-event lines: archive file name, line position, raw JSON."""
-    return read_table(spark, data_dir, "repo_event_lines", EVENT_LINE_SCHEMA)
+    return spread(read_table(spark, data_dir, "repo_event_lines", EVENT_LINE_SCHEMA), ["archive", "line_no"])
 
 
 def dump_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lines of an XML dump (``qa_posts``, ``qa_tags``, ``qa_post_tags``)."""
-    return read_table(spark, data_dir, name).select("line_no", "value")
+    return spread(read_table(spark, data_dir, name).select("line_no", "value"), ["line_no"])
