@@ -157,7 +157,7 @@ def repair_langs(langs: DataFrame, recovered: DataFrame) -> DataFrame:
 
     Duplicates are kept on both sides; recovered rows with a null id add nothing.
     """
-    known = langs.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull())
+    known = langs.select(F.col("id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
     added = (recovered.where(F.col("id").isNotNull())
              .join(known, F.col("id") == F.col("_known"), "left_anti"))
     cols = ["id", "repo_base_lang", "repo_head_lang"]

@@ -89,8 +89,11 @@ def compare_periods(act: DataFrame, years=YEARS, cumulative: bool = True) -> Dat
     return base.groupBy("repo_base_lang").agg(*cols)
 
 
-def period_delta(act: DataFrame, a: int = 2015, b: int = 2017) -> DataFrame:
-    """Cumulative totals since years a and b per language, and their differences."""
+def period_delta(act: DataFrame, a: int = 2015, b: int = 2017, language: str | None = None) -> DataFrame:
+    """Cumulative totals since years a and b per language, and their differences;
+    ``language`` limits the result to one language."""
+    if language is not None:
+        act = act.where(F.col("repo_base_lang") == F.lit(language))
     total_a = F.sum(F.when(F.col("time") >= F.lit(dt.date(a, 1, 1)), F.col("size"))).cast("bigint")
     total_b = F.sum(F.when(F.col("time") >= F.lit(dt.date(b, 1, 1)), F.col("size"))).cast("bigint")
     base = act.where(F.col("time") >= F.lit(dt.date(min(a, b), 1, 1)))

@@ -26,6 +26,29 @@ def xml_rows(lines: DataFrame, attributes: list[str], value_col: str = "value",
     return rows
 
 
+def discover_attributes(lines: DataFrame, value_col: str = "value") -> list[str]:
+    """Attribute names used anywhere in the dump, found in one distributed pass.
+
+    Each task extracts the names of its lines and Spark keeps the distinct
+    ones; only that (small) set of names reaches the driver, sorted.
+    """
+    names = lines.select(F.explode(F.regexp_extract_all(
+        F.col(value_col), F.lit(r"\s([A-Za-z_][A-Za-z0-9_.-]*)\s*=\s*[\"']"), F.lit(1))).alias("name"))
+    return sorted(r["name"] for r in names.distinct().collect())
+
+
+def xml_rows_to_json(lines: DataFrame, dst: str, attributes: list[str] | None = None,
+                     value_col: str = "value") -> str:
+    """Write the elements of a one-element-per-line dump as JSON lines of string attributes.
+
+    Lines that are not one complete element, or have no ``Id``, are skipped.
+    Without an attribute list, the names are discovered from the data first.
+    """
+    attributes = attributes or discover_attributes(lines, value_col)
+    xml_rows(lines, attributes, value_col).write.json(dst)
+    return dst
+
+
 def xml_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of dump files on disk, as a ``value`` column."""
     return spark.read.text(path)

@@ -225,6 +225,8 @@ def test_period_comparisons(one_language):
     assert comp == {"Go": (35, 25, 5), "Old": (7, None, None)}
     delta = {r.repo_base_lang: r.b_minus_a for r in trends.period_delta(one_language).collect()}
     assert delta == {"Go": -30, "Old": None}
+    only_go = trends.period_delta(one_language, language="Go").collect()
+    assert [(r.repo_base_lang, r.total_a, r.total_b) for r in only_go] == [("Go", 35, 5)]
     totals = {r.repo_base_lang: r.size for r in trends.language_totals(one_language, "2016-01-01", "2017-01-01").collect()}
     assert totals == {"Go": 25}
     cal = {r.repo_base_lang: (r.y2015, r.y2016, r.y2017)

@@ -98,3 +98,13 @@ def test_xml_to_json_round_trip(spark, data_root, name):
     back = questions.tags_xml_to_json(spark, data_dir)
     direct = questions.tags(spark, data_dir)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_xml_to_json_discovers_attributes(spark, scratch):
+    from techtrends.sources.xml_dump import discover_attributes, xml_rows_to_json
+    lines = spark.createDataFrame([('<row Id="1" A="x" />',), ('<row Id="2" B="&amp;y" />',), ("<rows>",)],
+                                  "value string")
+    assert discover_attributes(lines) == ["A", "B", "Id"]
+    out = xml_rows_to_json(lines, f"{scratch}/json")
+    got = sorted((r.Id, r.A, r.B) for r in spark.read.schema("Id string, A string, B string").json(out).collect())
+    assert got == [("1", "x", None), ("2", None, "&y")]
