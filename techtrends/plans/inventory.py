@@ -28,3 +28,16 @@ def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["tweets", "geo_mentions", "all_mentions", "event_lines", "posts"]
     return row.unpivot([], names, "dataset", "n_rows").select(
         "dataset", F.col("n_rows").cast("bigint").alias("n_rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from techtrends.plans.mentions import ALL_MENTIONS_SQL, GEO_MENTIONS_SQL  # noqa: E402
+from techtrends.plans.questions import POSTS_XML_TO_JSON_SQL  # noqa: E402
+
+DATASET_ROW_COUNTS_SQL = f"""
+SELECT 'tweets' AS dataset, CAST(count(*) AS BIGINT) AS n_rows FROM tweet_feed WHERE id IS NOT NULL
+UNION ALL SELECT 'geo_mentions', CAST(count(*) AS BIGINT) FROM ({GEO_MENTIONS_SQL})
+UNION ALL SELECT 'all_mentions', CAST(count(*) AS BIGINT) FROM ({ALL_MENTIONS_SQL})
+UNION ALL SELECT 'event_lines', CAST(count(*) AS BIGINT) FROM repo_event_lines WHERE value <> ''
+UNION ALL SELECT 'posts', CAST(count(*) AS BIGINT) FROM ({POSTS_XML_TO_JSON_SQL})"""

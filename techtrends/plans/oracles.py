@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from techtrends.plans import mentions, questions, repositories, trends
+from techtrends.plans import inventory, mentions, questions, repositories, trends
+from techtrends.streaming import events as stream_events, tweets as stream_tweets
 
 ORACLES: dict[str, str] = {
     "post_tag_links": questions.POST_TAG_LINKS_SQL,
@@ -12,6 +13,16 @@ ORACLES: dict[str, str] = {
     "monthly_tag_stats": questions.MONTHLY_TAG_STATS_SQL,
     "monthly_tag_stats_from_tags": questions.MONTHLY_TAG_STATS_FROM_TAGS_SQL,
     "top_tags": questions.TOP_TAGS_SQL,
+    "tag_history": questions.TAG_HISTORY_SQL,
+    "yearly_tag_totals": questions.YEARLY_TAG_TOTALS_SQL,
+    "tag_totals": questions.TAG_TOTALS_SQL,
+    "dataset_row_counts": inventory.DATASET_ROW_COUNTS_SQL,
+    "stream_track_keywords": stream_tweets.TRACK_KEYWORDS_SQL,
+    "stream_land_by_day": stream_tweets.LAND_BY_DAY_SQL,
+    "stream_mentions": stream_tweets.STREAM_MENTIONS_SQL,
+    "stream_country_mentions": stream_tweets.COUNTRY_MENTIONS_SQL,
+    "stream_route_repo_events": stream_events.STREAM_ROUTE_SQL,
+    "stream_language_activity": stream_events.STREAM_ACTIVITY_SQL,
     "geo_mentions": mentions.GEO_MENTIONS_SQL,
     "all_mentions": mentions.ALL_MENTIONS_SQL,
     "tweet_batch_counters": mentions.TWEET_BATCH_COUNTERS_SQL,

@@ -310,3 +310,28 @@ WITH p AS (
 SELECT tag, fecha, CAST(count(*) AS BIGINT) AS count, CAST(sum(score) AS BIGINT) AS score,
        CAST(sum(answer_count) AS BIGINT) AS answers
 FROM exploded GROUP BY 1, 2"""
+
+_TAG_COLUMNS = ", ".join(f"max(count) FILTER (WHERE tag = '{tag}') AS {name}" for tag, name in TAG_WATCH_LIST)
+_TAG_NAMES = ", ".join(f"'{tag}'" for tag, _ in TAG_WATCH_LIST)
+
+TAG_HISTORY_CTE = f"""{TAG_MONTH_CTE},
+tag_wide AS (
+  SELECT CAST(strptime(fecha, '%Y-%m') AS DATE) AS month, {_TAG_COLUMNS}
+  FROM tag_month WHERE tag IN ({_TAG_NAMES}) GROUP BY 1
+),
+tag_history AS (
+  SELECT month, {", ".join(name for _, name in TAG_WATCH_LIST)} FROM tag_wide
+  WHERE month > (SELECT min(month) FROM tag_wide)
+)"""
+
+TAG_HISTORY_SQL = f"WITH {TAG_HISTORY_CTE} SELECT * FROM tag_history"
+
+YEARLY_TAG_TOTALS_SQL = f"""WITH {TAG_HISTORY_CTE},
+years AS (SELECT unnest(range(min(year(month)), max(year(month)) + 1)) AS year FROM tag_history)
+SELECT CAST(y.year AS INTEGER) AS year,
+       {", ".join(f"CAST(coalesce(sum(h.{n}), 0) AS BIGINT) AS {n}" for _, n in TAG_WATCH_LIST)}
+FROM years y LEFT JOIN tag_history h ON year(h.month) = y.year GROUP BY y.year"""
+
+TAG_TOTALS_SQL = f"WITH {TAG_HISTORY_CTE} " + " UNION ALL ".join(
+    f"SELECT '{n}' AS series, CAST(coalesce(sum({n}), 0) AS BIGINT) AS total FROM tag_history"
+    for _, n in TAG_WATCH_LIST)

@@ -104,3 +104,12 @@ def language_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "stream-activity")
     run_language_activity(spark, data_dir, f"{root}/out", f"{root}/checkpoint", "repo_event_lines.parquet")
     return read_activity(spark, f"{root}/out")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Once every line is processed, the streams equal the batch statements.
+
+from techtrends.plans.repositories import LANGUAGE_ACTIVITY_SQL, ROUTE_REPO_EVENTS_SQL  # noqa: E402
+
+STREAM_ROUTE_SQL = ROUTE_REPO_EVENTS_SQL
+STREAM_ACTIVITY_SQL = LANGUAGE_ACTIVITY_SQL

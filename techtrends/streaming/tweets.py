@@ -159,3 +159,25 @@ def country_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "country-mentions")
     run_country_mentions(spark, data_dir, f"{root}/totals", f"{root}/checkpoint", "tweet_feed.parquet")
     return read_country_totals(spark, f"{root}/totals")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Once every row is processed, each stream's result equals a batch statement.
+
+from techtrends.plans.mentions import (ALL_MENTIONS_SQL, GEO_MENTIONS_SQL,  # noqa: E402
+                                       MENTIONS_BY_COUNTRY_SQL)
+
+_TERMS = ", ".join(f"'{t}'" for t in TRACKED_TERMS)
+TRACK_KEYWORDS_SQL = f"""
+SELECT id, lang, text, timezone('UTC', ingest_ts) AS ingest_ts FROM tweet_feed
+WHERE text IS NOT NULL
+  AND list_has_any(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^a-z0-9+#]+'),
+      [{_TERMS}])"""
+LAND_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS day, id, created_at, timestamp_ms, lang, text FROM tweet_feed"""
+STREAM_MENTIONS_SQL = f"""
+SELECT 'geo' AS sink, * FROM ({GEO_MENTIONS_SQL})
+UNION ALL
+SELECT 'all' AS sink, CAST(NULL AS VARCHAR) AS country, * FROM ({ALL_MENTIONS_SQL})"""
+COUNTRY_MENTIONS_SQL = MENTIONS_BY_COUNTRY_SQL
