@@ -207,14 +207,15 @@ def consolidate_mention_batches(spark: SparkSession, batch_root: str, target: st
     pending = [b for b in labels if b not in merged]
     batch_counts: dict[str, int] = {}
     if pending:
-        rows = read_batches(spark, batch_root, pending)
-        obs = Observation("consolidate")
-        counted = rows.observe(obs, F.count(F.lit(1)).alias("n"))
-        (counted.select("batch", "country", "lang", *MENTION_FLAGS).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", "true").partitionBy("batch").csv(f"{target.rstrip('/')}/data"))
-        per_batch = {str(r["batch"]): int(r["n"]) for r in
-                     rows.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
+        rows = read_batches(spark, batch_root, pending).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (rows.select("batch", "country", "lang", *MENTION_FLAGS).write
+             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .option("header", "true").partitionBy("batch").csv(f"{target.rstrip('/')}/data"))
+            per_batch = {str(r["batch"]): int(r["n"]) for r in
+                         rows.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
+        finally:
+            rows.unpersist()
         batch_counts = {b: per_batch.get(b, 0) for b in pending}
         ledger_rows = [(b, batch_counts[b]) for b in pending]
         spark.createDataFrame(ledger_rows, "batch string, n_rows bigint").coalesce(1) \

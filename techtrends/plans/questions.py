@@ -201,19 +201,29 @@ def top_tags_job(spark: SparkSession, data_dir: str, since: str = "2016-02", k:
     return top_tags(read_tag_month_csv(spark, save_tag_month_csv(spark, data_dir)), since, k)
 
 
+def saved_tag_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag-month table as saved by the statistics job and read back.
+
+    The matrix reports read the saved (small) table rather than the lazy
+    plan: they scan it more than once (to find the first month, the year
+    range), and a saved table is read again instead of re-parsing the dumps.
+    """
+    return read_tag_month_csv(spark, save_tag_month_csv(spark, data_dir))
+
+
 def tag_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-tag matrix of monthly question counts for ten technologies."""
-    return tag_history(tag_month_stats(spark, data_dir))
+    return tag_history(saved_tag_month(spark, data_dir))
 
 
 def yearly_tag_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals of each tag series of the monthly tag matrix."""
-    return yearly_tag_totals(tag_history(tag_month_stats(spark, data_dir)))
+    return yearly_tag_totals(tag_history(saved_tag_month(spark, data_dir)))
 
 
 def tag_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand total of each tag series of the monthly tag matrix."""
-    return tag_totals(tag_history(tag_month_stats(spark, data_dir)))
+    return tag_totals(tag_history(saved_tag_month(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
