@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from techtrends.plans.mentions import flag_tweets
-from techtrends.plans.questions import posts
+from techtrends.plans.mentions import ALL_MENTIONS_SQL, GEO_MENTIONS_SQL, flag_tweets
+from techtrends.plans.questions import POSTS_XML_TO_JSON_SQL, posts
 from techtrends.sources.tables import repo_event_lines, tweet_feed
 
 
@@ -32,8 +32,6 @@ def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from techtrends.plans.mentions import ALL_MENTIONS_SQL, GEO_MENTIONS_SQL  # noqa: E402
-from techtrends.plans.questions import POSTS_XML_TO_JSON_SQL  # noqa: E402
 
 DATASET_ROW_COUNTS_SQL = f"""
 SELECT 'tweets' AS dataset, CAST(count(*) AS BIGINT) AS n_rows FROM tweet_feed WHERE id IS NOT NULL

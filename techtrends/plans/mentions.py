@@ -17,6 +17,7 @@ from techtrends.functions.dates import utc_date
 from techtrends.functions.mentions import any_flag, geolocated, keyword_flags, not_retweet
 from techtrends.operators.ranking import top_n_with_others
 from techtrends.schemas import ALL_MENTION_SCHEMA, GEO_MENTION_SCHEMA, MENTION_FLAGS
+from techtrends.schemas import MENTION_KEYWORDS as _KW
 from techtrends.session import work_path
 from techtrends.sinks import append_log, write_csv_batch
 from techtrends.sources.files import scan_csv_schema
@@ -239,7 +240,6 @@ def read_consolidated(spark: SparkSession, target: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from techtrends.schemas import MENTION_KEYWORDS as _KW  # noqa: E402
 
 _FLAGS = ", ".join(f"CAST(CASE WHEN contains(text, ' {kw} ') THEN 1 ELSE 0 END AS INTEGER) AS {name}"
                    for name, kw in _KW)

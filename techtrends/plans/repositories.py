@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from techtrends.functions.dates import utc_date
+from techtrends.functions.dates import iso_day, utc_date
 from techtrends.functions.events import (BASE_LANG_PATH, FORK_LANG_PATH, HEAD_LANG_PATH,
                                          error_reason, event_type, integer_at, long_at,
                                          parse_object, route_of, text_at)
-from techtrends.functions.dates import iso_day
 from techtrends.operators.joins import not_in, skew_join
+from techtrends.operators.shaping import evaluate_once
 from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, LANGS_SCHEMA, LOOKUP_SCHEMA
 from techtrends.session import work_path
 from techtrends.sinks import write_parquet
@@ -42,13 +42,15 @@ def classify_events(lines: DataFrame) -> DataFrame:
     ``is_object`` (the line is one JSON object), ``base_is_text`` (the base
     language path holds a string) and ``value`` -- the raw line, kept only for
     quarantined lines so that the raw text is not carried further than needed.
+    Each line is parsed once; filters on the extract (by route, type, ...)
+    run on the extracted values (see :func:`evaluate_once`).
     """
     parsed = lines.where(F.length("value") > 0).select(
         "archive", "line_no", "value", parse_object(F.col("value")).alias("v"))
     with_reason = parsed.select("*", error_reason(F.col("v")).alias("reason"))
     v = F.col("v")
     base = F.variant_get(v, BASE_LANG_PATH, "variant")
-    return with_reason.select(
+    return evaluate_once(with_reason.select(
         "archive", "line_no",
         route_of(v, F.col("reason")).alias("route"), "reason",
         event_type(v).alias("type"),
@@ -60,7 +62,7 @@ def classify_events(lines: DataFrame) -> DataFrame:
         text_at(v, FORK_LANG_PATH).alias("fork_lang"),
         v.isNotNull().alias("is_object"),
         F.coalesce(F.schema_of_variant(base) == F.lit("STRING"), F.lit(False)).alias("base_is_text"),
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")))
 
 
 def stage_events(spark: SparkSession, events: DataFrame, path: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from techtrends.operators.filters import filter_period, filter_threshold
 from techtrends.operators.ranking import edge_rows, top_k_ranked
 from techtrends.operators.reshape import pivot_sum
 from techtrends.operators.stats import describe_numeric
-from techtrends.plans.repositories import activity
+from techtrends.plans.repositories import EVENTS_CTE as _EV, activity
 from techtrends.schemas import LANGUAGE_WATCH_LIST
 from techtrends.session import work_path
 from techtrends.sinks import write_csv_single
@@ -185,7 +185,6 @@ def languages_above_threshold_job(spark: SparkSession, data_dir: str, minimum: i
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from techtrends.plans.repositories import EVENTS_CTE as _EV  # noqa: E402
 
 _WATCH = ", ".join(f"CAST(coalesce(sum(size) FILTER (WHERE repo_base_lang = '{lang}'), 0) AS BIGINT) AS {name}"
                    for lang, name in LANGUAGE_WATCH_LIST)

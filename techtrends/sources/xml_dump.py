@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from techtrends.functions.xml import element_attributes
+from techtrends.operators.shaping import evaluate_once
 
 
 def xml_rows(lines: DataFrame, attributes: list[str], value_col: str = "value",
@@ -20,7 +21,7 @@ def xml_rows(lines: DataFrame, attributes: list[str], value_col: str = "value",
     absent attributes are null. Unparsable lines are skipped, never fatal.
     """
     parsed = lines.select(element_attributes(F.col(value_col), attributes).alias("r"))
-    rows = parsed.select(*[F.col("r").getField(a).alias(a) for a in attributes])
+    rows = evaluate_once(parsed.select(*[F.col("r").getField(a).alias(a) for a in attributes]))
     if require:
         rows = rows.where(F.col(require).isNotNull())
     return rows

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from techtrends.plans.repositories import (classify_events, commit_rows, lang_rows, language_activity,
-                                           quarantine_rows, recover_langs, repair_langs, routed_text)
+from techtrends.plans.repositories import (LANGUAGE_ACTIVITY_SQL, ROUTE_REPO_EVENTS_SQL, classify_events,
+                                           commit_rows, lang_rows, language_activity,
+                                           recovered_rows, repair_langs, routed_text)
 from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, EVENT_LINE_SCHEMA, LANGS_SCHEMA
 from techtrends.session import work_path
 from techtrends.streaming.common import file_stream, read_batches, read_latest, run_to_end, write_batch
@@ -77,7 +78,7 @@ def activity_batch_writer(root: str):
         try:
             write_batch(commit_rows(classified).distinct(), f"{state}/pushes", batch_id)
             write_batch(lang_rows(classified).distinct(), f"{state}/langs", batch_id)
-            write_batch(recover_langs(quarantine_rows(classified)).distinct(), f"{state}/recovered", batch_id)
+            write_batch(recovered_rows(classified).distinct(), f"{state}/recovered", batch_id)
         finally:
             classified.unpersist()
         spark = batch.sparkSession
@@ -109,7 +110,6 @@ def language_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Once every line is processed, the streams equal the batch statements.
 
-from techtrends.plans.repositories import LANGUAGE_ACTIVITY_SQL, ROUTE_REPO_EVENTS_SQL  # noqa: E402
 
 STREAM_ROUTE_SQL = ROUTE_REPO_EVENTS_SQL
 STREAM_ACTIVITY_SQL = LANGUAGE_ACTIVITY_SQL

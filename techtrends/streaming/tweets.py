@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from techtrends.functions.dates import utc_date
 from techtrends.functions.mentions import mentions_tracked_term
-from techtrends.plans.mentions import flag_tweets, mentions_by_country
+from techtrends.plans.mentions import (ALL_MENTIONS_SQL, GEO_MENTIONS_SQL, MENTIONS_BY_COUNTRY_SQL,
+                                       flag_tweets, mentions_by_country)
 from techtrends.schemas import MENTION_FLAGS, TRACKED_TERMS, TWEET_SCHEMA
 from techtrends.session import work_path
 from techtrends.streaming.common import file_stream, read_batches, read_latest, run_to_end, write_batch
@@ -164,8 +165,6 @@ def country_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Once every row is processed, each stream's result equals a batch statement.
 
-from techtrends.plans.mentions import (ALL_MENTIONS_SQL, GEO_MENTIONS_SQL,  # noqa: E402
-                                       MENTIONS_BY_COUNTRY_SQL)
 
 _TERMS = ", ".join(f"'{t}'" for t in TRACKED_TERMS)
 TRACK_KEYWORDS_SQL = f"""
