@@ -89,6 +89,14 @@ def test_lookup_runs_merge_in_any_order(spark, scratch):
     repositories.merge_lookup_runs(spark, lines.where("run = '2016-03-05'"), store)
     got = sorted((r.id, r.fork_lang) for r in repositories.read_merged_lookup(spark, store).collect())
     assert got == [(1, "Go"), (2, "C")]
+    null_lang = spark.createDataFrame([("2016-03-07-1.json.gz", 0, json.dumps(
+        {"type": "PullRequestEvent", "repo": {"id": 3},
+         "payload": {"pull_request": {"base": {"repo": {"language": "C"}}, "head": {"repo": {"language": None}}}}}))],
+        EVENT_LINE_SCHEMA).withColumn("run", F.substring("archive", 1, 10))
+    repositories.merge_lookup_runs(spark, null_lang, store)
+    repositories.merge_lookup_runs(spark, null_lang, store)
+    got = sorted((r.id, r.repo_base_lang, r.fork_lang) for r in repositories.read_merged_lookup(spark, store).collect())
+    assert got == [(1, None, "Go"), (2, None, "C"), (3, "C", None)]
 
 
 @pytest.mark.parametrize("name", ["qa_tags"])
