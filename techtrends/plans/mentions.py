@@ -11,20 +11,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
-from techtrends.functions.dates import utc_date
 from techtrends.functions.mentions import any_flag, geolocated, keyword_flags, not_retweet
 from techtrends.operators.ranking import top_n_with_others
-from techtrends.schemas import ALL_MENTION_SCHEMA, GEO_MENTION_SCHEMA, MENTION_FLAGS
-from techtrends.schemas import MENTION_KEYWORDS as _KW
+from techtrends.schemas import ALL_MENTION_SCHEMA, GEO_MENTION_SCHEMA, MENTION_FLAGS, MENTION_KEYWORDS
 from techtrends.session import work_path
 from techtrends.sinks import append_log, write_csv_batch
 from techtrends.sources.files import scan_csv_schema
 from techtrends.sources.tables import tweet_feed
 
-from pyspark.sql import types as T
-
 
 # ---------------------------------------------------------------- operators
 
@@ -173,7 +169,7 @@ def top_tweet_languages_job(spark: SparkSession, data_dir: str, n: int = 7) -> D
 
 # ---------------------------------------------------------------- consolidation
 
-def read_batches(spark: SparkSession, root: str, labels: list[str]) -> DataFrame:
+def read_day_batches(spark: SparkSession, root: str, labels: list[str]) -> DataFrame:
     """Rows of the headerless geo batches ``<root>/batch=<label>`` with their ``batch`` date."""
     schema = T.StructType([*GEO_MENTION_SCHEMA.fields, T.StructField("batch", T.DateType())])
     paths = [f"{root.rstrip('/')}/batch={label}" for label in labels]
@@ -208,7 +204,7 @@ def consolidate_mention_batches(spark: SparkSession, batch_root: str, target: st
     pending = [b for b in labels if b not in merged]
     batch_counts: dict[str, int] = {}
     if pending:
-        rows = read_batches(spark, batch_root, pending).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = read_day_batches(spark, batch_root, pending).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (rows.select("batch", "country", "lang", *MENTION_FLAGS).write
              .mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -242,11 +238,11 @@ def read_consolidated(spark: SparkSession, target: str) -> DataFrame:
 
 
 _FLAGS = ", ".join(f"CAST(CASE WHEN contains(text, ' {kw} ') THEN 1 ELSE 0 END AS INTEGER) AS {name}"
-                   for name, kw in _KW)
-_QUALIFIES = " OR ".join(f"contains(text, ' {kw} ')" for name, kw in _KW if name != "ios")
+                   for name, kw in MENTION_KEYWORDS)
+_QUALIFIES = " OR ".join(f"contains(text, ' {kw} ')" for name, kw in MENTION_KEYWORDS if name != "ios")
 _KEPT = f"text IS NOT NULL AND NOT starts_with(text, 'RT @') AND ({_QUALIFIES})"
 _GEO = "place.country IS NOT NULL AND place.country <> 'None'"
-_SUMS = ", ".join(f"CAST(sum({n}) AS BIGINT) AS {n}" for n, _ in _KW)
+_SUMS = ", ".join(f"CAST(sum({n}) AS BIGINT) AS {n}" for n, _ in MENTION_KEYWORDS)
 
 GEO_MENTIONS_SQL = f"SELECT place.country_code AS country, lang, {_FLAGS} FROM tweet_feed WHERE {_KEPT} AND {_GEO}"
 ALL_MENTIONS_SQL = f"SELECT lang, {_FLAGS} FROM tweet_feed WHERE {_KEPT}"

@@ -415,127 +415,6 @@ def language_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_coverage(events, repo_language_lookup(events))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Independent statements of the routing and activity rules over the raw lines.
-
-_J = "CASE WHEN regexp_matches(value, '^\\s*\\{') AND json_valid(value) THEN CAST(value AS JSON) END"
-_BASE = "'$.payload.pull_request.base.repo.language'"
-_HEAD = "'$.payload.pull_request.head.repo.language'"
-
-EVENTS_CTE = f"""
-parsed AS (
-  SELECT archive, line_no, value, {_J} AS j FROM repo_event_lines WHERE value <> ''
-),
-fields AS (
-  SELECT *, j->>'$.type' AS type, lower(j->>'$.type') AS kind,
-         TRY_CAST(j->>'$.repo.id' AS BIGINT) AS rid,
-         CASE WHEN regexp_matches(j->>'$.payload.size', '^-?[0-9]+$')
-              THEN TRY_CAST(j->>'$.payload.size' AS BIGINT) END AS rsize,
-         j->>'$.created_at' AS created,
-         json_extract(j, {_BASE}) IS NOT NULL AND json_extract(j, {_HEAD}) IS NOT NULL AS has_langs
-  FROM parsed
-),
-classified AS (
-  SELECT *,
-    CASE WHEN j IS NULL THEN 'bad_json'
-         WHEN type IS NULL THEN 'no_type'
-         WHEN kind IN ('pullrequestevent', 'pullrequestreviewcommentevent')
-              AND NOT (rid IS NOT NULL AND has_langs) THEN 'missing_field'
-         WHEN kind = 'pushevent' AND NOT (rid IS NOT NULL AND rsize IS NOT NULL AND created IS NOT NULL)
-              THEN 'missing_field' END AS reason
-  FROM fields
-),
-routed AS (
-  SELECT *, CASE WHEN reason IS NOT NULL THEN 'error'
-                 WHEN kind IN ('pullrequestevent', 'pullrequestreviewcommentevent') THEN 'lang'
-                 WHEN kind = 'pushevent' THEN 'commit' ELSE 'discard' END AS route
-  FROM classified
-),
-langs AS (
-  SELECT rid AS id, j->>{_BASE} AS repo_base_lang, j->>{_HEAD} AS repo_head_lang FROM routed WHERE route = 'lang'
-),
-commits AS (
-  SELECT rid AS id, rsize AS size,
-         CASE WHEN regexp_matches(substr(created, 1, 10), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
-              THEN TRY_CAST(substr(created, 1, 10) AS DATE) END AS time
-  FROM routed WHERE route = 'commit'
-),
-recovered AS (
-  SELECT TRY_CAST(j->>'$.repo.id' AS BIGINT) AS id, j->>{_BASE} AS repo_base_lang,
-         CAST(NULL AS VARCHAR) AS repo_head_lang
-  FROM routed WHERE route = 'error' AND j IS NOT NULL AND json_type(j, {_BASE}) = 'VARCHAR'
-),
-repaired AS (
-  SELECT id, repo_base_lang, repo_head_lang FROM langs
-  UNION ALL
-  SELECT id, repo_base_lang, repo_head_lang FROM recovered
-  WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM langs WHERE id IS NOT NULL)
-),
-pairs AS (
-  SELECT DISTINCT id, coalesce(repo_base_lang, repo_head_lang) AS language FROM repaired
-  WHERE coalesce(repo_base_lang, repo_head_lang) IS NOT NULL
-),
-activity AS (
-  SELECT DISTINCT c.time, p.language AS repo_base_lang, c.size FROM commits c JOIN pairs p ON c.id = p.id
-),
-activity_sum AS (
-  SELECT c.time, p.language AS repo_base_lang, CAST(sum(c.size) AS BIGINT) AS size
-  FROM commits c JOIN pairs p ON c.id = p.id GROUP BY 1, 2
-),
-objects AS (
-  SELECT j FROM parsed WHERE j IS NOT NULL
-),
-lookup AS (
-  SELECT DISTINCT TRY_CAST(j->>'$.repo.id' AS BIGINT) AS id, j->>{_BASE} AS repo_base_lang,
-         j->>{_HEAD} AS repo_head_lang, j->>'$.payload.forkee.language' AS fork_lang
-  FROM objects
-  WHERE j->>{_BASE} IS NOT NULL OR j->>{_HEAD} IS NOT NULL OR j->>'$.payload.forkee.language' IS NOT NULL
-),
-pushes AS (
-  SELECT j->>'$.created_at' AS created_at, TRY_CAST(j->>'$.repo.id' AS BIGINT) AS id,
-         CASE WHEN regexp_matches(j->>'$.payload.size', '^-?[0-9]+$')
-              THEN TRY_CAST(j->>'$.payload.size' AS BIGINT) END AS size
-  FROM objects WHERE j->>'$.type' = 'PushEvent'
-)"""
-
-ROUTE_REPO_EVENTS_SQL = f"WITH {EVENTS_CTE} SELECT archive, line_no, route FROM routed"
-REPO_LANGS_SQL = f"WITH {EVENTS_CTE} SELECT id, repo_base_lang, repo_head_lang FROM langs"
-PUSH_COMMITS_SQL = f"WITH {EVENTS_CTE} SELECT id, size, time FROM commits"
-QUARANTINED_EVENTS_SQL = f"WITH {EVENTS_CTE} SELECT archive, line_no, value, reason FROM routed WHERE route = 'error'"
-RECOVERED_LANGS_SQL = f"WITH {EVENTS_CTE} SELECT id, repo_base_lang, repo_head_lang FROM recovered"
-UNSEEN_REPOS_SQL = f"""WITH {EVENTS_CTE}
-SELECT id, repo_base_lang, repo_head_lang FROM recovered WHERE id NOT IN (SELECT id FROM langs)"""
-REPAIR_LANGS_SQL = f"WITH {EVENTS_CTE} SELECT id, repo_base_lang, repo_head_lang FROM repaired"
-LANGUAGE_ACTIVITY_SQL = f"WITH {EVENTS_CTE} SELECT time, repo_base_lang, size FROM activity"
-LANGUAGE_ACTIVITY_SUM_SQL = f"WITH {EVENTS_CTE} SELECT time, repo_base_lang, size FROM activity_sum"
-JOIN_COMMIT_LANGS_SQL = f"""WITH {EVENTS_CTE}
-SELECT c.time, c.size, l.repo_base_lang, l.repo_head_lang FROM commits c JOIN langs l ON c.id = l.id"""
-REPO_LANGUAGE_LOOKUP_SQL = f"WITH {EVENTS_CTE} SELECT id, repo_base_lang, repo_head_lang, fork_lang FROM lookup"
-PUSH_SIZE_BY_REPO_SQL = f"""WITH {EVENTS_CTE}
-SELECT CAST(TRY_CAST(p.created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS date, p.id,
-       k.repo_base_lang, k.repo_head_lang, k.fork_lang, CAST(sum(p.size) AS BIGINT) AS size
-FROM pushes p JOIN lookup k ON p.id = k.id
-GROUP BY p.created_at, p.id, k.repo_base_lang, k.repo_head_lang, k.fork_lang"""
-PUSH_SIZE_BY_REPO_DAY_SQL = f"""WITH {EVENTS_CTE}
-SELECT CAST(TRY_CAST(p.created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS date, p.id,
-       k.repo_base_lang, k.repo_head_lang, k.fork_lang, CAST(sum(p.size) AS BIGINT) AS size
-FROM pushes p JOIN lookup k ON p.id = k.id
-GROUP BY 1, p.id, k.repo_base_lang, k.repo_head_lang, k.fork_lang"""
-LANGUAGE_COVERAGE_SQL = f"""WITH {EVENTS_CTE},
-c AS (
-  SELECT (SELECT count(*) FROM objects) AS n_events,
-         (SELECT count(*) FROM pushes) AS n_pushes,
-         (SELECT count(*) FROM lookup) AS n_lookup,
-         (SELECT count(*) FROM pushes p JOIN lookup k ON p.id = k.id) AS n_joined
-)
-SELECT CAST(n_events AS BIGINT) AS n_events, CAST(n_pushes AS BIGINT) AS n_pushes,
-       CAST(n_lookup AS BIGINT) AS n_lookup, CAST(n_joined AS BIGINT) AS n_joined,
-       CASE WHEN n_events > 0 THEN round(100.0 * n_pushes / n_events, 2) END AS pct_pushes,
-       CASE WHEN n_pushes > 0 THEN round(100.0 * n_joined / n_pushes, 2) END AS pct_joined_pushes,
-       CASE WHEN n_events > 0 THEN round(100.0 * n_joined / n_events, 2) END AS pct_joined_events
-FROM c"""
-
-
 # ---------------------------------------------------------------- lookup merged run by run
 
 def _committed_parts(spark: SparkSession, store: str) -> list[int]:
@@ -705,50 +584,5 @@ SELECT CAST(n_events AS BIGINT) AS n_events, CAST(n_pushes AS BIGINT) AS n_pushe
 FROM c"""
 
 
-# ---------------------------------------------------------------- lookup merged run by run
-
-def merge_lookup_runs(spark: SparkSession, lines: DataFrame, store: str, run_column: str = "run") -> dict:
-    """Merge the lookup rows of one or more runs into the stored lookup at ``store``.
-
-    ``lines`` holds raw event lines and a ``run_column`` naming the run each
-    belongs to (for example the UTC day of its archive file). The stored
-    lookup is JSON lines kept in numbered versions ``<store>/v=<n>``; a merge
-    reads the newest complete version, adds the runs' rows, keeps each
-    distinct row once, and writes the next version. Since the result is a set
-    union, runs may come in any order, overlap or repeat without changing it.
-    A ledger ``<store>/_runs`` records which runs were merged.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(store)
-    fs = root.getFileSystem(conf)
-    versions = []
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                versions.append(int(name[2:]))
-    current = max(versions) if versions else None
-    fresh = repo_language_lookup(classify_events(lines))
-    if current is not None:
-        stored = scan_json(spark, f"{store}/v={current}", LOOKUP_SCHEMA)
-        fresh = stored.unionByName(fresh)
-    merged = fresh.distinct()
-    nxt = 0 if current is None else current + 1
-    merged.write.option("ignoreNullFields", "false").json(f"{store}/v={nxt}")
-    runs = lines.select(F.col(run_column).cast("string").alias("run")).distinct()
-    runs.withColumn("version", F.lit(nxt)).write.mode("append").json(f"{store}/_runs")
-    return {"version": nxt}
-
-
-def read_merged_lookup(spark: SparkSession, store: str) -> DataFrame:
-    """The newest complete version of a lookup maintained by :func:`merge_lookup_runs`."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(store)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [int(st.getPath().getName()[2:]) for st in fs.listStatus(root)
-                if st.getPath().getName().startswith("v=")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return scan_json(spark, f"{store}/v={max(versions)}", LOOKUP_SCHEMA)
 EVENT_TYPE_COUNTS_SQL = f"""WITH {EVENTS_CTE}
 SELECT type, route, CAST(count(*) AS BIGINT) AS n_lines FROM routed GROUP BY 1, 2"""

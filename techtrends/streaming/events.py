@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from techtrends.plans.repositories import (LANGUAGE_ACTIVITY_SQL, ROUTE_REPO_EVENTS_SQL, classify_events,
                                            commit_rows, lang_rows, language_activity,
