@@ -50,3 +50,13 @@ def read_latest(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     batches = read_batches(spark, path, schema, fmt)
     latest = batches.select(F.max("batch_id")).scalar()
     return batches.where(F.col("batch_id") == latest).drop("batch_id")
+
+
+def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the subfolders of ``path`` that start with ``prefix`` (empty when absent)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jvm_path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from techtrends.plans.repositories import (LANGUAGE_ACTIVITY_SQL, ROUTE_REPO_EVENTS_SQL, classify_events,
-                                           commit_rows, lang_rows, language_activity,
+                                           commit_rows, lang_rows, language_activity, language_pairs,
                                            recovered_rows, repair_langs, routed_text)
-from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, EVENT_LINE_SCHEMA, LANGS_SCHEMA
+from techtrends.schemas import ACTIVITY_SCHEMA, EVENT_LINE_SCHEMA, LANGS_SCHEMA
 from techtrends.session import work_path
-from techtrends.streaming.common import file_stream, read_batches, read_latest, run_to_end, write_batch
+from techtrends.streaming.common import file_stream, list_folders, read_batches, run_to_end, write_batch
 
+ID_MONTH_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("month", T.StringType())])
+PUSH_STATE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("size", T.LongType()),
+                                  T.StructField("time", T.DateType()), T.StructField("month", T.StringType())])
 ROUTE_SCHEMA = T.StructType([T.StructField("archive", T.StringType()),
                              T.StructField("line_no", T.LongType()),
                              T.StructField("route", T.StringType())])
@@ -59,34 +62,67 @@ def route_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- activity table
 
+def _month(time) -> F.Column:
+    return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
+
+
 def activity_batch_writer(root: str):
     """``foreachBatch`` function keeping the activity table equal to a full rebuild.
 
-    Each batch adds compact state keyed by its batch id: the distinct pushes
-    (id, time, size), the distinct routable language rows, and the recovered
-    language rows. The activity table is then rebuilt from the whole state and
-    written as the batch's version. Rebuilding (rather than appending) is what
-    lets a repository's language arrive after its pushes, and lets a recovered
-    language be withdrawn once the repository shows up in a routable event.
-    The state is already reduced -- a busy repository holds one push row per
-    distinct day and size -- so the rebuild reads far less than the raw lines.
+    State, written per batch id (a retried batch overwrites its own folders):
+
+    * ``state/pushes``: distinct push keys (id, time, size), partitioned by month;
+    * ``state/id_months``: which months each repository has pushes in;
+    * ``state/langs`` and ``state/recovered``: routable and recovered language rows.
+
+    After adding a batch's state, only the affected months are recomputed:
+    months with new pushes, and months with pushes of repositories whose
+    effective languages changed (a language arrived after the pushes, or a
+    recovered language was withdrawn because the repository appeared in a
+    routable event). Those months are written as version ``v=<batch id>``
+    of the table, and a manifest committed last records which months the
+    version replaces -- including months left empty -- so readers take each
+    month from its newest committed version.
     """
     state = f"{root}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         classified = classify_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch(commit_rows(classified).distinct(), f"{state}/pushes", batch_id)
+            pushes = commit_rows(classified).distinct().withColumn("month", _month(F.col("time")))
+            (pushes.write.mode("overwrite").partitionBy("month")
+             .parquet(f"{state}/pushes/batch_id={batch_id}"))
+            write_batch(pushes.select("id", "month").distinct(), f"{state}/id_months", batch_id)
             write_batch(lang_rows(classified).distinct(), f"{state}/langs", batch_id)
             write_batch(recovered_rows(classified).distinct(), f"{state}/recovered", batch_id)
+            new_months = {r["month"] for r in pushes.select("month").distinct().collect()}
         finally:
             classified.unpersist()
-        spark = batch.sparkSession
-        pushes = read_batches(spark, f"{state}/pushes", COMMITS_SCHEMA).drop("batch_id").distinct()
-        langs = read_batches(spark, f"{state}/langs", LANGS_SCHEMA).drop("batch_id").distinct()
-        recovered = read_batches(spark, f"{state}/recovered", LANGS_SCHEMA).drop("batch_id").distinct()
-        table = language_activity(pushes, repair_langs(langs, recovered), "distinct")
-        write_batch(table, f"{root}/activity", batch_id)
+
+        langs = read_batches(spark, f"{state}/langs", LANGS_SCHEMA)
+        recovered = read_batches(spark, f"{state}/recovered", LANGS_SCHEMA)
+
+        def pairs(upto_previous: bool) -> DataFrame:
+            keep = (F.col("batch_id") < batch_id) if upto_previous else F.lit(True)
+            return language_pairs(repair_langs(langs.where(keep).drop("batch_id").distinct(),
+                                               recovered.where(keep).drop("batch_id").distinct()))
+
+        before, after = pairs(True), pairs(False)
+        changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select("id").distinct()
+        id_months = read_batches(spark, f"{state}/id_months", ID_MONTH_SCHEMA).drop("batch_id")
+        changed_months = {r["month"] for r in id_months.join(changed, "id").select("month").distinct().collect()}
+        months = sorted(new_months | changed_months)
+        if not months:
+            return
+        stored = (spark.read.schema(PUSH_STATE_SCHEMA).option("basePath", f"{state}/pushes")
+                  .parquet(f"{state}/pushes").where(F.col("month").isin(*months)))
+        repaired = repair_langs(langs.drop("batch_id").distinct(), recovered.drop("batch_id").distinct())
+        table = language_activity(stored.select("id", "time", "size"), repaired, "distinct")
+        (table.withColumn("month", _month(F.col("time"))).write.mode("overwrite").partitionBy("month")
+         .parquet(f"{root}/activity/v={batch_id}"))
+        manifest = spark.createDataFrame([(m,) for m in months], "month string")
+        manifest.coalesce(1).write.mode("overwrite").json(f"{root}/activity_manifest/v={batch_id}")
     return write
 
 
@@ -97,11 +133,26 @@ def run_language_activity(spark: SparkSession, folder: str, root: str, checkpoin
 
 
 def read_activity(spark: SparkSession, root: str) -> DataFrame:
-    return read_latest(spark, f"{root}/activity", ACTIVITY_SCHEMA)
+    """The current activity table: each month from the newest committed version that
+    recomputed it (the version list and month lists are small metadata)."""
+    newest: dict[str, int] = {}
+    for folder in list_folders(spark, f"{root}/activity_manifest", "v="):
+        version = int(folder[2:])
+        months = spark.read.schema("month string").json(f"{root}/activity_manifest/{folder}").collect()
+        for r in months:
+            newest[r["month"]] = max(newest.get(r["month"], -1), version)
+    present = set()
+    for version in set(newest.values()):
+        for folder in list_folders(spark, f"{root}/activity/v={version}", "month="):
+            present.add((folder[6:], version))
+    paths = [f"{root}/activity/v={v}/month={m}" for m, v in sorted(newest.items()) if (m, v) in present]
+    if not paths:
+        return spark.createDataFrame([], ACTIVITY_SCHEMA)
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(*paths)
 
 
 def language_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archive lines into the activity table and return its final version."""
+    """Stream the archive lines into the activity table and return its current state."""
     root = work_path(spark, "stream-activity")
     run_language_activity(spark, data_dir, f"{root}/out", f"{root}/checkpoint", "repo_event_lines.parquet")
     return read_activity(spark, f"{root}/out")

@@ -126,3 +126,14 @@ def test_track_keywords_resumes_without_repeats(spark, scratch):
     land_file(tweet_rows(spark, ["C# rocks", "nothing"], 2), src, "b")
     tweets.run_track_keywords(spark, src, out, ckpt)
     assert sorted(r.text for r in spark.read.parquet(out).collect()) == ["C# rocks", "I like Python,"]
+
+
+def test_activity_month_emptied_by_a_withdrawal(spark, scratch):
+    src, root, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    event_file(spark, src, "h1", "2016-03-05-1.json.gz",
+               [push(2, 3), push(5, 1, day="2016-04-02"), pull(5, "Go"), pull(2, "C", head_repo=False)])
+    events.run_language_activity(spark, src, root, ckpt)
+    assert {(r.time.month, r.repo_base_lang) for r in events.read_activity(spark, root).collect()} == {(3, "C"), (4, "Go")}
+    event_file(spark, src, "h2", "2016-03-05-2.json.gz", [pull(2, None)])  # known now, with no language
+    events.run_language_activity(spark, src, root, ckpt)
+    assert [(r.time.month, r.repo_base_lang, r.size) for r in events.read_activity(spark, root).collect()] == [(4, "Go", 1)]
