@@ -76,3 +76,16 @@ def test_job_matches_sql(spark, data_root, name, folder):
 
 def test_every_oracle_has_a_job():
     assert set(ORACLES) == set(JOBS)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quartiles_within_rank_bound(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    row = trends.describe_push_sizes_approx_job(spark, data_dir).first()
+    sizes = sorted(r[0] for r in duck_rows(data_dir, "SELECT size FROM (" + ORACLES["language_activity"] + ")", TABLES))
+    n = len(sizes)
+    assert row.n == n and row.min == sizes[0] and row.max == sizes[-1]
+    for p, q in ((0.25, row.q25), (0.5, row.q50), (0.75, row.q75)):
+        ranks = [i + 1 for i, v in enumerate(sizes) if v == q]
+        assert ranks and any(abs(rank - p * n) <= 0.01 * n + 1e-9 for rank in ranks)
+    assert row.min <= row.q25 <= row.q50 <= row.q75 <= row.max
