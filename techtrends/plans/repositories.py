@@ -123,14 +123,32 @@ def write_routed(events: DataFrame, root: str) -> dict[str, str]:
     return {r: f"{root.rstrip('/')}/route={r}" for r in ROUTES}
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_routed_langs(spark: SparkSession, path: str) -> DataFrame:
+    """Stored language rows; empty when the run routed no pull requests."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], LANGS_SCHEMA)
     return scan_json(spark, path, LANGS_SCHEMA)
 
 
 def read_routed_commits(spark: SparkSession, path: str) -> DataFrame:
+    """Stored commit rows; empty when the run routed no pushes."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], COMMITS_SCHEMA)
     return scan_json(spark, path, COMMITS_SCHEMA)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Stored quarantined lines as ``value``; empty when nothing was quarantined."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "value string")
+    return spark.read.text(path)
+
+
 # ---------------------------------------------------------------- repair
 
 def recover_langs(error_lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -346,7 +364,7 @@ def repair_langs_job(spark: SparkSession, data_dir: str, out: str | None = None)
     root = out or work_path(spark, "repair-langs")
     paths = write_routed(classified_lines(spark, data_dir), f"{root}/routed")
     langs = read_routed_langs(spark, paths["lang"])
-    errors = spark.read.text(paths["error"])
+    errors = read_quarantine(spark, paths["error"])
     repaired = repair_langs(langs, recover_langs(errors))
     repaired.write.option("ignoreNullFields", "false").json(f"{root}/langs_repaired")
     return scan_json(spark, f"{root}/langs_repaired", LANGS_SCHEMA)
@@ -366,7 +384,7 @@ def language_activity_job(spark: SparkSession, data_dir: str, out: str | None =
     root = out or work_path(spark, f"activity-{mode}")
     paths = write_routed(classified_lines(spark, data_dir), f"{root}/routed")
     langs = repair_langs(read_routed_langs(spark, paths["lang"]),
-                         recover_langs(spark.read.text(paths["error"])))
+                         recover_langs(read_quarantine(spark, paths["error"])))
     table = language_activity(read_routed_commits(spark, paths["commit"]), langs, mode)
     write_parquet(table, f"{root}/activity_parquet")
     stored = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{root}/activity_parquet")

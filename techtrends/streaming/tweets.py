@@ -40,7 +40,14 @@ def track_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the keyword filter and return what it kept."""
     root = work_path(spark, "track-keywords")
     run_track_keywords(spark, data_dir, f"{root}/out", f"{root}/checkpoint", "tweet_feed.parquet")
-    return spark.read.parquet(f"{root}/out").select("id", "lang", "text", "ingest_ts")
+    return read_tracked(spark, f"{root}/out")
+
+
+def read_tracked(spark: SparkSession, out: str) -> DataFrame:
+    """Tweets kept by the keyword filter, as committed by its file sink."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("lang", T.StringType()),
+                           T.StructField("text", T.StringType()), T.StructField("ingest_ts", T.TimestampType())])
+    return spark.read.schema(schema).parquet(out)
 
 
 # ---------------------------------------------------------------- landing

@@ -116,3 +116,15 @@ def test_xml_to_json_discovers_attributes(spark, scratch):
     out = xml_rows_to_json(lines, f"{scratch}/json")
     got = sorted((r.Id, r.A, r.B) for r in spark.read.schema("Id string, A string, B string").json(out).collect())
     assert got == [("1", "x", None), ("2", None, "&y")]
+
+
+def test_jobs_on_an_archive_without_quarantined_lines(spark, scratch):
+    lines = [("2016-03-05-1.json.gz", 0, json.dumps({"type": "PushEvent", "repo": {"id": 1}, "payload": {"size": 2},
+                                                     "created_at": "2016-03-05T01:00:00Z"})),
+             ("2016-03-05-1.json.gz", 1, json.dumps({"type": "PullRequestEvent", "repo": {"id": 1}, "payload": {
+                 "pull_request": {"base": {"repo": {"language": "Go"}}, "head": {"repo": {"language": "Go"}}}}}))]
+    spark.createDataFrame(lines, EVENT_LINE_SCHEMA).write.parquet(f"{scratch}/landed/repo_event_lines.parquet")
+    data_dir = f"{scratch}/landed"
+    assert [tuple(r) for r in repositories.repair_langs_job(spark, data_dir).collect()] == [(1, "Go", "Go")]
+    act = repositories.language_activity_job(spark, data_dir).collect()
+    assert [(r.time, r.repo_base_lang, r.size) for r in act] == [(dt.date(2016, 3, 5), "Go", 2)]

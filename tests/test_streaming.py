@@ -125,7 +125,16 @@ def test_track_keywords_resumes_without_repeats(spark, scratch):
     tweets.run_track_keywords(spark, src, out, ckpt)
     land_file(tweet_rows(spark, ["C# rocks", "nothing"], 2), src, "b")
     tweets.run_track_keywords(spark, src, out, ckpt)
-    assert sorted(r.text for r in spark.read.parquet(out).collect()) == ["C# rocks", "I like Python,"]
+    assert sorted(r.text for r in tweets.read_tracked(spark, out).collect()) == ["C# rocks", "I like Python,"]
+
+
+def test_streams_over_an_empty_landing_folder(spark, scratch):
+    src = f"{scratch}/src"
+    land_file(tweet_rows(spark, [], 1), src, "empty")
+    tweets.run_track_keywords(spark, src, f"{scratch}/t", f"{scratch}/c1")
+    assert tweets.read_tracked(spark, f"{scratch}/t").count() == 0
+    tweets.run_country_mentions(spark, src, f"{scratch}/totals", f"{scratch}/c2")
+    assert tweets.read_country_totals(spark, f"{scratch}/totals").count() == 0
 
 
 def test_activity_month_emptied_by_a_withdrawal(spark, scratch):
