@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
 def file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
-                fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+                fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                archive_dir: str | None = None) -> DataFrame:
     """Stream the files of ``folder`` matching ``pattern`` as they arrive.
 
-    Input files are never deleted or moved.
+    Input files stay where they are unless ``archive_dir`` is given: then
+    Spark moves each file there once a batch that read it has committed.
     """
     reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.load(folder)
 
 

@@ -17,9 +17,10 @@ MAX_RECORDS_PER_FILE = 10_000
 
 
 def tweet_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, archive_dir: str | None = None) -> DataFrame:
     """Tweets as they land in ``folder`` (Parquet files of the feed schema)."""
-    return file_stream(spark, folder, TWEET_SCHEMA, pattern, max_files_per_trigger=max_files_per_trigger)
+    return file_stream(spark, folder, TWEET_SCHEMA, pattern, max_files_per_trigger=max_files_per_trigger,
+                       archive_dir=archive_dir)
 
 
 # ---------------------------------------------------------------- keyword tracking
@@ -113,10 +114,15 @@ def mention_batch_writer(root: str):
 
 
 def run_stream_mentions(spark: SparkSession, folder: str, root: str, checkpoint: str,
-                        pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
+                        pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                        archive_dir: str | None = None) -> None:
     """Turn newly landed tweets into geo and all-mention rows (sinks ``geo`` and ``all``
-    under ``root``) with per-batch counters in ``root/log``."""
-    stream = tweet_stream(spark, folder, pattern, max_files_per_trigger)
+    under ``root``) with per-batch counters in ``root/log``.
+
+    Input is left in place; passing ``archive_dir`` asks for processed files
+    to be moved there after their batch commits.
+    """
+    stream = tweet_stream(spark, folder, pattern, max_files_per_trigger, archive_dir)
     run_to_end(stream.writeStream.foreachBatch(mention_batch_writer(root)), checkpoint)
 
 
