@@ -128,3 +128,26 @@ def test_jobs_on_an_archive_without_quarantined_lines(spark, scratch):
     assert [tuple(r) for r in repositories.repair_langs_job(spark, data_dir).collect()] == [(1, "Go", "Go")]
     act = repositories.language_activity_job(spark, data_dir).collect()
     assert [(r.time, r.repo_base_lang, r.size) for r in act] == [(dt.date(2016, 3, 5), "Go", 2)]
+
+
+def test_json_reader_drops_malformed_lines(spark, scratch):
+    from techtrends.sources.files import drop_corrupt, scan_json
+    path = f"{scratch}/lines.json"
+    with open(path, "w") as fh:
+        fh.write('{"id": 1, "repo_base_lang": "C"}\n{"id": 2, "repo_base\n{"id": 3, "repo_base_lang": null}\n')
+    raw = scan_json(spark, path).cache()
+    assert "_corrupt_record" in raw.columns
+    kept = drop_corrupt(raw)
+    assert "_corrupt_record" not in kept.columns
+    assert sorted(r.id for r in kept.collect()) == [1, 3]
+    assert drop_corrupt(kept).columns == kept.columns
+
+
+def test_single_csv_export_round_trip(spark, scratch):
+    from techtrends.sinks import write_csv_single
+    from techtrends.sources.files import scan_csv_header
+    df = spark.createDataFrame([("C#", 3), (".net", None)], "repo_base_lang string, y2017 long")
+    out = write_csv_single(df.repartition(4), f"{scratch}/export")
+    assert len(glob.glob(f"{out}/part-*")) == 1
+    back = scan_csv_header(spark, out, schema="repo_base_lang string, y2017 long")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
