@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from techtrends.functions.dates import utc_timestamp
+from techtrends.functions.dates import utc_date, utc_timestamp
 from techtrends.functions.xml import integer_text
 from techtrends.operators.ranking import drop_first_period, top_k_ranked
 from techtrends.operators.reshape import column_totals, pivot_unique, yearly_totals
@@ -62,16 +62,19 @@ def join_post_tags(posts: DataFrame, links: DataFrame, tags: DataFrame) -> DataF
         .where(F.col("tag_id").isNotNull())
     joined = p.join(links, "post_id").join(t, "tag_id")
     return joined.select("post_id", utc_timestamp(F.col("_created")).alias("creation_date"),
-                         "score", "answer_count", "tag",
-                         F.col("_created").alias("_created"))
+                         "score", "answer_count", "tag")
+
+
+def utc_month(ts) -> F.Column:
+    """``yyyy-MM`` of an instant in UTC, whatever the session time zone."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 def monthly_tag_stats(tagged: DataFrame) -> DataFrame:
-    """Per tag and month (``fecha``, yyyy-MM): count, score sum and answer sum of rows
-    with a positive score."""
+    """Per tag and month (``fecha``, yyyy-MM in UTC): count, score sum and answer sum of
+    rows with a positive score."""
     kept = tagged.where(F.col("score") > 0)
-    fecha = F.when(F.col("creation_date").isNotNull(), F.substring("_created", 1, 7))
-    return (kept.groupBy(F.col("tag"), fecha.alias("fecha"))
+    return (kept.groupBy(F.col("tag"), utc_month(F.col("creation_date")).alias("fecha"))
             .agg(F.count(F.lit(1)).alias("count"),
                  F.sum("score").cast("bigint").alias("score"),
                  F.sum("answer_count").cast("bigint").alias("answers")))
@@ -88,7 +91,7 @@ def monthly_tag_stats_from_tags(posts: DataFrame) -> DataFrame:
                      F.col("CreationDate"), F.col("Tags"))
     p = p.where(F.col("post_id").isNotNull() & F.col("Tags").isNotNull() & (F.col("score") > 0))
     names = F.array_distinct(F.regexp_extract_all(F.col("Tags"), F.lit(r"<([^<>]*)>"), F.lit(1)))
-    fecha = F.when(utc_timestamp(F.col("CreationDate")).isNotNull(), F.substring("CreationDate", 1, 7))
+    fecha = utc_month(utc_timestamp(F.col("CreationDate")))
     exploded = p.select(F.explode(names).alias("tag"), fecha.alias("fecha"), "score", "answer_count")
     return (exploded.groupBy("tag", "fecha")
             .agg(F.count(F.lit(1)).alias("count"),
@@ -162,8 +165,7 @@ def tags_xml_to_json(spark: SparkSession, data_dir: str, out: str | None = None)
 def tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post and tag through the link dump."""
     narrow = posts(spark, data_dir, ["Id", "CreationDate", "Score", "AnswerCount"])
-    joined = join_post_tags(narrow, post_tag_links(spark, data_dir), tags(spark, data_dir))
-    return joined.drop("_created")
+    return join_post_tags(narrow, post_tag_links(spark, data_dir), tags(spark, data_dir))
 
 
 def tag_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,8 +204,8 @@ def test_xml_lines(spark):
 
 def test_monthly_tag_stats_keeps_positive_scores(spark):
     tagged = spark.createDataFrame(
-        [(1, dt.datetime(2016, 3, 1), s, 1, "java", "2016-03-01T00:00:00.000") for s in (-1, 0, 3)],
-        "post_id long, creation_date timestamp, score int, answer_count int, tag string, _created string")
+        [(1, dt.datetime(2016, 3, 1, 12), s, 1, "java") for s in (-1, 0, 3)],
+        "post_id long, creation_date timestamp, score int, answer_count int, tag string")
     rows = questions.monthly_tag_stats(tagged).collect()
     assert [(r.tag, r.fecha, r["count"], r.score, r.answers) for r in rows] == [("java", "2016-03", 1, 3, 1)]
 
