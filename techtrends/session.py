@@ -54,7 +54,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="techtrends-")
         sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
     return base.rstrip("/")
 
 

@@ -89,3 +89,16 @@ def test_approximate_quartiles_within_rank_bound(spark, data_root, folder):
         ranks = [i + 1 for i, v in enumerate(sizes) if v == q]
         assert ranks and any(abs(rank - p * n) <= 0.01 * n + 1e-9 for rank in ranks)
     assert row.min <= row.q25 <= row.q50 <= row.q75 <= row.max
+
+
+@pytest.mark.parametrize("name", ["monthly_tag_stats", "push_size_by_repo_day", "stream_land_by_day",
+                                  "monthly_language_totals"])
+def test_dates_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    data_dir = f"{data_root}/sf0.01"
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = canonical(JOBS[name](spark, data_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == canonical(duck_rows(data_dir, ORACLES[name], TABLES))
