@@ -30,7 +30,7 @@ def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset", F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 
 DATASET_ROW_COUNTS_SQL = f"""

@@ -234,7 +234,7 @@ def read_consolidated(spark: SparkSession, target: str) -> DataFrame:
     return df.select("batch", "country", "lang", *MENTION_FLAGS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 
 _FLAGS = ", ".join(f"CAST(CASE WHEN contains(text, ' {kw} ') THEN 1 ELSE 0 END AS INTEGER) AS {name}"

@@ -1,4 +1,4 @@
-"""Reference SQL statements by query name, gathered from the plan modules."""
+"""SQL statements of the expected results, by query name, gathered from the plan modules."""
 
 from __future__ import annotations
 

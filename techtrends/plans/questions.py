@@ -227,7 +227,7 @@ def tag_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_totals(tag_history(saved_tag_month(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Independent statements of what the jobs return, over the raw dump tables.
 
 _COMPLETE = r"regexp_matches(value, '^\s*<[A-Za-z_][^<>]*(/>|>.*</[A-Za-z_][^<>]*>)\s*$')"

@@ -481,7 +481,7 @@ def read_merged_lookup(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(LOOKUP_SCHEMA).json(paths)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Independent statements of the routing and activity rules over the raw lines.
 
 _J = "CASE WHEN regexp_matches(value, '^\\s*\\{') AND json_valid(value) THEN CAST(value AS JSON) END"

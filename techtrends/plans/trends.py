@@ -182,7 +182,7 @@ def languages_above_threshold_job(spark: SparkSession, data_dir: str, minimum: i
     return languages_above_threshold(compare_periods(activity(spark, data_dir)), minimum=minimum)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 
 
 _WATCH = ", ".join(f"CAST(coalesce(sum(size) FILTER (WHERE repo_base_lang = '{lang}'), 0) AS BIGINT) AS {name}"

@@ -158,7 +158,7 @@ def language_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_activity(spark, f"{root}/out")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Once every line is processed, the streams equal the batch statements.
 
 

@@ -175,7 +175,7 @@ def country_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_country_totals(spark, f"{root}/totals")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Once every row is processed, each stream's result equals a batch statement.
 
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same raw tables."""
+"""Each job against the SQL statement of its expected result, run by DuckDB over the same raw tables."""
 
 from __future__ import annotations
 
