@@ -12,8 +12,10 @@ def describe_numeric(df: DataFrame, column: str, exact: bool = True,
     """One row: n, mean, sample std (null below two values), min, quartiles, max.
 
     Exact quartiles interpolate linearly between the values at positions
-    floor(h) and ceil(h), h = (n - 1) p. Approximate quartiles come from a
-    mergeable sketch whose rank error is at most n / ``accuracy``.
+    floor(h) and ceil(h), h = (n - 1) p; Spark keeps one count per distinct
+    value for them, which suits low-cardinality columns such as push sizes.
+    Approximate quartiles come from a mergeable sketch whose rank error is at
+    most n / ``accuracy``, with memory independent of the data.
     """
     x = F.col(column).cast("double")
     if exact:

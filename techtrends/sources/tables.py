@@ -28,8 +28,12 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     sees the same rows). Large inputs already have more splits than cores
     and are left as they are. Only file metadata is consulted.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API keep the scan as it is
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *keys)
 
