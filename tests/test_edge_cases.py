@@ -267,3 +267,29 @@ def test_hot_keys_get_salts_in_proportion(spark):
     parallelism = spark.sparkContext.defaultParallelism
     assert list(hot) == [1]
     assert hot[1] == max(2, -(-600 * parallelism // 900))
+
+
+def test_language_matrix_and_month_labels(spark):
+    act = spark.createDataFrame([(dt.date(2016, 2, 3), "Java", 2), (dt.date(2016, 2, 20), "Java", 5),
+                                 (dt.date(2016, 2, 20), "Rust", 9), (dt.date(2016, 3, 1), "Rust", 1),
+                                 (dt.date(2016, 4, 1), "C", 4)], ACTIVITY_SCHEMA)
+    wide = {r.month: r for r in trends.language_history(act).collect()}
+    assert sorted(wide) == [dt.date(2016, 2, 1), dt.date(2016, 4, 1)]  # March has no watched language
+    feb = wide[dt.date(2016, 2, 1)]
+    assert (feb.java, feb.c, feb.ios, feb.android) == (7, 0, 0, 0)
+    ends = {(r.month, r.repo_base_lang): r.size for r in trends.monthly_language_totals(act, "end").collect()}
+    assert ends[(dt.date(2016, 2, 29), "Java")] == 7 and ends[(dt.date(2016, 3, 31), "Rust")] == 1
+    starts = {r.month for r in trends.monthly_language_totals(act, "start").collect()}
+    assert starts == {dt.date(2016, 2, 1), dt.date(2016, 3, 1), dt.date(2016, 4, 1)}
+
+
+def test_rankings_break_ties_by_name_and_keep_short_inputs_whole(spark):
+    act = spark.createDataFrame([(dt.date(2017, 1, 1), name, 5) for name in ("Go", "C", "Rust")]
+                                + [(dt.date(2016, 12, 31), "Java", 50)], ACTIVITY_SCHEMA)
+    ranked = [(r.rank, r.repo_base_lang) for r in trends.top_languages(act).orderBy("rank").collect()]
+    assert ranked == [(1, "C"), (2, "Go"), (3, "Rust")]
+    edges = trends.activity_edge_rows(act, n=5).collect()
+    first = [(r.rank, r.repo_base_lang) for r in sorted(edges, key=lambda r: r.rank) if r.position == "first"]
+    last = [(r.rank, r.repo_base_lang) for r in sorted(edges, key=lambda r: r.rank) if r.position == "last"]
+    assert first == [(1, "Java"), (2, "C"), (3, "Go"), (4, "Rust")]
+    assert last == [(1, "Rust"), (2, "Go"), (3, "C"), (4, "Java")]
