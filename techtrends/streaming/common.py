@@ -40,6 +40,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the subfolders of ``path`` that start with ``prefix`` (empty when absent)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jvm_path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
 def read_batches(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """All batch folders of ``path`` (each row tagged with its ``batch_id``)."""
     full = T.StructType([f for f in schema.fields if f.name != "batch_id"]
@@ -50,17 +60,11 @@ def read_batches(spark: SparkSession, path: str, schema, fmt: str = "parquet") -
 
 
 def read_latest(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """The newest batch folder of a table rewritten whole after every batch."""
-    batches = read_batches(spark, path, schema, fmt)
-    latest = batches.select(F.max("batch_id")).scalar()
-    return batches.where(F.col("batch_id") == latest).drop("batch_id")
+    """The newest batch folder of a table rewritten whole after every batch.
 
-
-def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of the subfolders of ``path`` that start with ``prefix`` (empty when absent)."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(jvm_path)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+    Only that folder is read; older versions are found by listing, not scanned.
+    """
+    versions = [int(name.split("=", 1)[1]) for name in list_folders(spark, path, "batch_id=")]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(f"{path.rstrip('/')}/batch_id={max(versions)}")

@@ -135,12 +135,11 @@ def run_language_activity(spark: SparkSession, folder: str, root: str, checkpoin
 def read_activity(spark: SparkSession, root: str) -> DataFrame:
     """The current activity table: each month from the newest committed version that
     recomputed it (the version list and month lists are small metadata)."""
-    newest: dict[str, int] = {}
-    for folder in list_folders(spark, f"{root}/activity_manifest", "v="):
-        version = int(folder[2:])
-        months = spark.read.schema("month string").json(f"{root}/activity_manifest/{folder}").collect()
-        for r in months:
-            newest[r["month"]] = max(newest.get(r["month"], -1), version)
+    if not list_folders(spark, f"{root}/activity_manifest", "v="):
+        return spark.createDataFrame([], ACTIVITY_SCHEMA)
+    manifests = spark.read.schema("month string, v long").json(f"{root}/activity_manifest")
+    newest = {r["month"]: int(r["v"]) for r in
+              manifests.groupBy("month").agg(F.max("v").alias("v")).collect()}
     present = set()
     for version in set(newest.values()):
         for folder in list_folders(spark, f"{root}/activity/v={version}", "month="):
