@@ -151,3 +151,23 @@ def test_single_csv_export_round_trip(spark, scratch):
     assert len(glob.glob(f"{out}/part-*")) == 1
     back = scan_csv_header(spark, out, schema="repo_base_lang string, y2017 long")
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_routed_outputs_hold_languages_commits_and_raw_quarantine(spark, scratch):
+    raw_bad = '{"type": "PushEvent", "repo": {"id": 9}, "payl'  # made up: a line cut off mid-object
+    lines = spark.createDataFrame([
+        ("2016-03-05-1.json.gz", 0, json.dumps({"type": "PushEvent", "repo": {"id": 1}, "payload": {"size": "4"},
+                                                "created_at": "2016-03-05T01:00:00Z"})),
+        ("2016-03-05-1.json.gz", 1, json.dumps({"type": "PullRequestEvent", "repo": {"id": 2}, "payload": {
+            "pull_request": {"base": {"repo": {"language": None}}, "head": {"repo": {"language": "Go"}}}}})),
+        ("2016-03-05-1.json.gz", 2, raw_bad),
+        ("2016-03-05-1.json.gz", 3, json.dumps({"type": "WatchEvent", "repo": {"id": 3}})),
+    ], EVENT_LINE_SCHEMA)
+    paths = repositories.write_routed(repositories.classify_events(lines), f"{scratch}/routed")
+    lang_text = [r.value for r in spark.read.text(paths["lang"]).collect()]
+    assert [json.loads(t) for t in lang_text] == [{"id": 2, "repo_base_lang": None, "repo_head_lang": "Go"}]
+    assert '"repo_base_lang":null' in lang_text[0]
+    commits = [tuple(r) for r in repositories.read_routed_commits(spark, paths["commit"]).collect()]
+    assert commits == [(1, 4, dt.date(2016, 3, 5))]
+    assert [r.value for r in spark.read.text(paths["error"]).collect()] == [raw_bad]
+    assert not os.path.exists(f"{scratch}/routed/route=discard")
