@@ -70,11 +70,14 @@ def stage_events(spark: SparkSession, events: DataFrame, path: str | None = None
 
     Jobs that use the extract more than once read this table instead of
     parsing the raw lines again; the written table also cuts the lineage, so
-    a lost executor costs a re-read, not a re-parse of the archive.
+    a lost executor costs a re-read, not a re-parse of the archive. It is
+    partitioned by route, and every job selects routes, so a read of the
+    language or quarantine rows opens only those folders.
     """
     path = path or work_path(spark, "event-fields")
-    events.write.parquet(path)
-    return spark.read.parquet(path)
+    columns = events.columns
+    events.write.partitionBy("route").parquet(path)
+    return spark.read.option("basePath", path).parquet(path).select(*columns)
 
 
 def lang_rows(events: DataFrame) -> DataFrame:
