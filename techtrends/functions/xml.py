@@ -6,14 +6,18 @@ from pyspark.sql import Column, functions as F, types as T
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
+# One element: a name, quoted attributes (values may hold '>'), then '/>' or a closing tag.
+COMPLETE_ELEMENT = r"""^\s*<[A-Za-z_][\w:.-]*(\s+[^\s=<>"'/]+\s*=\s*("[^"]*"|'[^']*'))*\s*(/>|>.*</[A-Za-z_][\w:.-]*\s*>)\s*$"""
+
 
 def complete_element(value: Column) -> Column:
     """True for a line holding one opening element that is closed on the same line.
 
     The XML declaration, bare open or close tags of the enclosing document and
-    rows cut off mid-attribute fail this test.
+    rows cut off mid-attribute fail this test; a quoted attribute value may
+    contain ``>``.
     """
-    return value.rlike(r"^\s*<[A-Za-z_][^<>]*(/>|>.*</[A-Za-z_][^<>]*>)\s*$")
+    return value.rlike(COMPLETE_ELEMENT)
 
 
 def element_attributes(value: Column, names: list[str]) -> Column:

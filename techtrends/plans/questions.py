@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from techtrends.functions.dates import utc_date, utc_timestamp
-from techtrends.functions.xml import integer_text
+from techtrends.functions.xml import COMPLETE_ELEMENT, integer_text
 from techtrends.operators.ranking import drop_first_period, top_k_ranked
 from techtrends.operators.reshape import column_totals, pivot_unique, yearly_totals
 from techtrends.schemas import (POST_ATTRIBUTES, POST_TAG_ATTRIBUTES, TAG_ATTRIBUTES,
@@ -230,7 +230,7 @@ def tag_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Independent statements of what the jobs return, over the raw dump tables.
 
-_COMPLETE = r"regexp_matches(value, '^\s*<[A-Za-z_][^<>]*(/>|>.*</[A-Za-z_][^<>]*>)\s*$')"
+_COMPLETE = "regexp_matches(value, '" + COMPLETE_ELEMENT.replace("'", "''") + "')"
 _INTEGER = "'^[+-]?[0-9]+$'"
 
 

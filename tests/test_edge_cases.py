@@ -197,9 +197,11 @@ def test_xml_lines(spark):
     lines = spark.createDataFrame([(v,) for v in [
         '<?xml version="1.0" encoding="utf-8"?>', "<posts>", "</posts>", '  <row Id="9" Body="cut',
         '<row Id="1" Tags="&lt;c#&gt;&lt;.net&gt;" Z="007" E="" />', '<row Score="1" />', '<other Id="4" />',
+        '<row Id="5" Z=\'a>b\' />', '<row Id="6" /> trailing text',
     ]], "value string")
     rows = xml_rows(lines, ["Id", "Tags", "Z", "E"]).collect()
-    assert sorted(tuple(r) for r in rows) == [("1", "<c#><.net>", "007", ""), ("4", None, None, None)]
+    assert sorted(tuple(r) for r in rows) == [("1", "<c#><.net>", "007", ""), ("4", None, None, None),
+                                              ("5", None, "a>b", None)]
 
 
 def test_monthly_tag_stats_keeps_positive_scores(spark):
