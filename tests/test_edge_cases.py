@@ -295,3 +295,12 @@ def test_rankings_break_ties_by_name_and_keep_short_inputs_whole(spark):
     last = [(r.rank, r.repo_base_lang) for r in sorted(edges, key=lambda r: r.rank) if r.position == "last"]
     assert first == [(1, "Java"), (2, "C"), (3, "Go"), (4, "Rust")]
     assert last == [(1, "Rust"), (2, "Go"), (3, "C"), (4, "Java")]
+
+
+def test_rank_comparison_puts_missing_years_last_and_threshold_is_strict(spark):
+    comp = spark.createDataFrame([("Go", 9, 9, 5), ("Old", 7, None, None), ("C", 8, 6, 5), ("Rust", 20, 20, 20)],
+                                 "repo_base_lang string, y2015 bigint, y2016 bigint, y2017 bigint")
+    full = [(r.rank, r.repo_base_lang) for r in trends.rank_comparison(comp, k=None).orderBy("rank").collect()]
+    assert full == [(1, "Rust"), (2, "C"), (3, "Go"), (4, "Old")]
+    above = sorted(r.repo_base_lang for r in trends.languages_above_threshold(comp, minimum=5).collect())
+    assert above == ["Rust"]
