@@ -171,3 +171,12 @@ def test_routed_outputs_hold_languages_commits_and_raw_quarantine(spark, scratch
     assert commits == [(1, 4, dt.date(2016, 3, 5))]
     assert [r.value for r in spark.read.text(paths["error"]).collect()] == [raw_bad]
     assert not os.path.exists(f"{scratch}/routed/route=discard")
+
+
+def test_header_csv_with_inferred_types_and_column_subset(spark, scratch):
+    from techtrends.sources.files import scan_csv_header
+    with open(f"{scratch}/github.csv", "w") as fh:
+        fh.write("time,repo_base_lang,size\n2016-01-01,Go,3\n2016-01-02,C,4\n")
+    df = scan_csv_header(spark, f"{scratch}/github.csv", columns=["repo_base_lang", "size"])
+    assert df.columns == ["repo_base_lang", "size"] and dict(df.dtypes)["size"] == "int"
+    assert sorted(tuple(r) for r in df.collect()) == [("C", 4), ("Go", 3)]
