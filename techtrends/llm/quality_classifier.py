@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from techtrends.llm.texts import flat, fold, hash_spans, mix, slices, word_spans
+from techtrends.llm.texts import flat, fold, hash_spans, mix, running_hash, slices, word_spans
 from techtrends.sources.tables import read_table
 
 BUCKET_BITS = 18
@@ -30,7 +30,7 @@ def hashed_features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.n
     """
     data, at = flat(column)
     begins, ends, rows = word_spans(data, at)
-    words = hash_spans(data, begins, ends)
+    words = hash_spans(running_hash(data), begins, ends)
     pairs = np.where(words[1:] == words[:-1], np.uint64(1), words[1:] * np.uint64(3) + words[:-1])
     wide = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.uint32)
     grams = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24

@@ -56,9 +56,10 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end of every word, and the index of each row's first word (and the last one's end)."""
-    inside = np.concatenate(([False], IN_WORD[data], [False]))
+def word_spans(data: np.ndarray, at: np.ndarray,
+               member: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of every run of member bytes (words), and where each row's runs begin and end."""
+    inside = np.concatenate(([False], member[data], [False]))
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     begins = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
@@ -66,23 +67,43 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return begins, ends, np.searchsorted(begins, at)
 
 
-def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; spans must not be empty or overlap."""
-    if not len(begins):
-        return np.empty(0, np.uint64)
-    sizes = ends - begins
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(first[-1] + sizes[-1]) - np.repeat(first, sizes)
-    weights = mix(np.arange(1, int(sizes.max()) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-    codes = BYTE_CODES[data[place + np.repeat(begins, sizes)]] * weights[place]
-    return mix(np.add.reduceat(codes, first) + sizes.astype(np.uint64))
+class Powers:
+    """Powers of an odd number and of its inverse modulo 2^64, made as far as they are needed."""
+
+    def __init__(self, base: int = 0x9E3779B97F4A7C15):
+        self.bases = base, pow(base, -1, 1 << 64)
+        self.tables = [np.ones(1, np.uint64)] * 2
+
+    def upto(self, n: int) -> list[np.ndarray]:
+        if len(self.tables[0]) < n:
+            size = 1 << n.bit_length()
+            for i, base in enumerate(self.bases):
+                factors = np.full(size, base, np.uint64)
+                factors[0] = 1
+                self.tables[i] = np.multiply.accumulate(factors)
+        return self.tables
+
+
+POWERS = Powers()
+
+
+def running_hash(data: np.ndarray) -> np.ndarray:
+    """Sums of the byte codes times rising powers, from which ``hash_spans`` reads any span's hash."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * POWERS.upto(len(data) + 1)[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def hash_spans(sums: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the content of each span; ``sums`` is the ``running_hash`` of the bytes."""
+    return mix((sums[ends] - sums[begins]) * POWERS.upto(len(sums))[1][begins] + (ends - begins).astype(np.uint64))
 
 
 def hashed_words(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of a text column and the index of each row's first word."""
     data, at = flat(column)
     begins, ends, rows = word_spans(data, at)
-    return hash_spans(LOWER_ASCII[data] if lower else data, begins, ends), rows
+    return hash_spans(running_hash(LOWER_ASCII[data] if lower else data), begins, ends), rows
 
 
 def fold(doc_id: str = "doc_id", folds: int = 4) -> Column:
