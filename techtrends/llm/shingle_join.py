@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from techtrends.llm.components import connected_components
+from techtrends.llm.grid import grid_cells
 from techtrends.llm.texts import hashed_words, mix, slices
 from techtrends.session import work_path
 from techtrends.sources.tables import read_table
@@ -184,22 +185,6 @@ def _link_cell(words: int, percent: int):
     return link
 
 
-def _cells(families: DataFrame, sizes: DataFrame, cell_bytes: int) -> DataFrame:
-    """(doc_id, family, cell, i, j): small families share cells, large ones become a grid of block pairs."""
-    members = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).join(sizes, "doc_id")
-    totals = members.groupBy("family").agg(F.sum("bytes").alias("total"))
-    volume = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    blocks = F.when(F.col("total") > cell_bytes, F.ceil(F.col("total") * 2 / cell_bytes)).otherwise(1).cast("int")
-    members = members.join(totals.select("family", blocks.alias("blocks")), "family")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return (members.withColumn("block", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("doc_id", "family",
-                    F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(max(1, volume * 2 // cell_bytes))))
-                    .otherwise(-1 - F.col("family")).alias("cell"),
-                    F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-
-
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_bytes: int = 6 << 20) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents linked by the Jaccard similarity of their shingles.
 
@@ -217,7 +202,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_byte
     edges = (known.mapInArrow(_announce(words, percent), "signature long, doc_id long")
              .select(F.col("doc_id").alias("a"), F.first("doc_id").over(same).alias("b")).where("a != b").distinct())
     families = connected_components(edges)
-    cells = _cells(families, known.select("doc_id", F.octet_length("text").alias("bytes")), cell_bytes)
+    members = (families.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+               .join(known.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id"))
+    cells = grid_cells(members, "family", F.col("doc_id"), cell_bytes)
     links = (known.join(cells, "doc_id").groupBy("cell", "i", "j")
              .applyInArrow(_link_cell(words, percent), "a long, b long"))
     path = work_path(spark, "links")
