@@ -93,26 +93,27 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_size: int = 4000,
-                  threshold: float = 0.7) -> DataFrame:
-    """Every row of ``docs`` with its probability of label 1: all columns, then score and predicted.
+                  threshold: float = 0.7, names: tuple[str, str] = ("score", "predicted")) -> DataFrame:
+    """Every row of ``docs`` with its probability of label 1 and whether that reaches ``threshold``.
 
     The model learns from at most ``sample_size`` rows of ``labels`` (doc_id
     and a 0/1 column) whose document is not held out (fold 2); everything else
     covers all documents and their whole texts. Only the text decides a score;
     a null text counts as empty, and an empty one gets the model's bias. With
-    no labels, scores are 0.5. Columns named score or predicted are replaced.
+    no labels, scores are 0.5. The two new columns are called ``names`` and
+    replace any of ``docs`` that are called so.
     """
     weights = docs.sparkSession.sparkContext.broadcast(fit(*training_sample(docs, labels, label, sample_size)))
-    kept = [c for c in docs.columns if c not in ("score", "predicted")]
+    kept = [c for c in docs.columns if c not in names]
     scored = docs.select([F.col(f"`{c}`") for c in kept])
-    schema = scored.withColumn("score", F.lit(0.0)).schema
+    schema = scored.withColumn(names[0], F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             scores = pa.array(score_texts(batch.column("text"), weights.value))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, names[0]])
 
-    return scored.mapInArrow(score, schema).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return scored.mapInArrow(score, schema).withColumn(names[1], (F.col(names[0]) >= threshold).cast("int"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
