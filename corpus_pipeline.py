@@ -17,8 +17,8 @@ from techtrends.llm.quality_classifier import score_quality
 from techtrends.llm.sequence_packing import pack_documents
 from techtrends.llm.shingle_join import one_per_component
 from techtrends.llm.source_mixing import mixed_documents
+from techtrends.llm.stored import stored
 from techtrends.llm.texts import WORD_PATTERN
-from techtrends.session import work_path
 from techtrends.sources.tables import read_table
 
 
@@ -68,7 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        path = work_path(spark, "stage")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), "stage")
     return docs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from techtrends.session import work_path
+from techtrends.llm.stored import stored
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -16,14 +16,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     folder, so a lost executor costs one round at most. Edges with a null end
     and loops are ignored.
     """
-    spark = edges.sparkSession
     pairs = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
 
     def saved(rows: DataFrame) -> tuple[DataFrame, tuple]:
-        path = work_path(spark, "components")
-        rows.write.parquet(path)
-        rows = spark.read.parquet(path)
+        rows = stored(rows, "components")
         return rows, tuple(rows.select(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
 
     pairs, state = saved(pairs)

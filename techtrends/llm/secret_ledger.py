@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.utils import AnalysisException
 
+from techtrends.llm.stored import stored
 from techtrends.session import work_path
 from techtrends.sources.tables import read_table
 
@@ -99,9 +100,7 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     due = (docs.groupBy("blob").agg(F.min("doc_id").alias("path")).join(known, "blob", "left")
            .select(F.col("blob").alias("b"), "path", F.array_except(names, F.coalesce("known", F.array().cast("array<string>"))).alias("due"))
            .where(F.size("due") > 0))
-    pending = work_path(spark, "pending-blobs")
-    due.write.parquet(pending)
-    due = spark.read.parquet(pending)
+    due = stored(due, "pending-blobs")
     texts = docs.join(due, (F.col("blob") == F.col("b")) & F.col("doc_id").eqNullSafe(F.col("path")))
     versions = F.create_map(*(F.lit(x) for r in rules for x in (r.kind, r.version)))
     scan(texts, rules).withColumn("version", versions[F.col("kind")]).write.mode("append").parquet(found_at)

@@ -19,8 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from techtrends.llm.stored import stored
 from techtrends.llm.texts import slices
-from techtrends.session import work_path
 from techtrends.sources.tables import read_table
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -144,17 +144,14 @@ def pack_pieces(pieces: DataFrame, length: int = 1024, slack: int = 8, block: in
     less than one in a hundred. No task packs more than about ``block`` items
     at once.
     """
-    spark = pieces.sparkSession
     items = pieces.where(F.col("length") < length).select(
         F.col("length").cast("int").alias("fill"), F.array("piece_id").alias("pieces"),
         F.array(F.col("length").cast("int")).alias("lengths"))
     n_open = items.count()
     parts, done = max(1, -(-n_open // (block // 10))), []
     while n_open:
-        path = work_path(spark, "packing")
-        (items.repartition(parts, F.xxhash64("pieces"))
-         .mapInArrow(_pack_partition(length, slack, block), BIN_SCHEMA).write.parquet(path))
-        bins = spark.read.parquet(path)
+        bins = stored(items.repartition(parts, F.xxhash64("pieces"))
+                      .mapInArrow(_pack_partition(length, slack, block), BIN_SCHEMA), "packing")
         left = bins.where(~F.col("closed")).count()
         if parts == 1 and n_open <= block or left > 0.99 * n_open:
             done.append(bins)
@@ -178,13 +175,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024) ->
     ``docs`` has ``doc_id`` and ``text``. Every document has at least one
     piece, as an end token closes it; repeated rows are packed one by one.
     """
-    spark = docs.sparkSession
-    path = work_path(spark, "pieces")
-    tokenized_pieces(docs, tokenizer_path, length).write.parquet(path)
-    pieces = spark.read.parquet(path)
-    numbered = work_path(spark, "pieces")  # ids that depend on the partition are written down before they are used
-    pieces.withColumn("piece_id", F.monotonically_increasing_id()).write.parquet(numbered)
-    return pack_pieces(spark.read.parquet(numbered), length)
+    # The ids depend on how rows fall into partitions, so they are written down before they are used
+    pieces = tokenized_pieces(docs, tokenizer_path, length).withColumn("piece_id", F.monotonically_increasing_id())
+    return pack_pieces(stored(pieces, "pieces"), length)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from techtrends.llm.components import connected_components
 from techtrends.llm.grid import grid_cells
+from techtrends.llm.stored import stored
 from techtrends.llm.texts import hashed_words, mix, slices
-from techtrends.session import work_path
 from techtrends.sources.tables import read_table
 
 SIZE_STEP = 1.5
@@ -195,7 +195,6 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_byte
     returned as they are and share a component. No task gets more than about
     ``cell_bytes`` of text at once, whatever the size of a family.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where(F.col("doc_id").isNotNull())
     same = Window.partitionBy("signature").orderBy("doc_id")
@@ -207,9 +206,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_byte
     cells = grid_cells(members, "family", F.col("doc_id"), cell_bytes)
     links = (known.join(cells, "doc_id").groupBy("cell", "i", "j")
              .applyInArrow(_link_cell(words, percent), "a long, b long"))
-    path = work_path(spark, "links")
-    links.write.parquet(path)
-    components = connected_components(spark.read.parquet(path))
+    components = connected_components(stored(links, "links"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

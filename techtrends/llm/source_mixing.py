@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from techtrends.llm.stored import stored
 from techtrends.llm.texts import WORD_PATTERN
-from techtrends.session import work_path
 from techtrends.sources.tables import read_table
 
 SHARES = (3.0, 1.0, 2.0)
@@ -67,14 +67,11 @@ def mix_sources(docs: DataFrame, seed: int = 17, volume: float = 1.5, most_epoch
     form one source, an empty table gives an empty result. Rows that repeat a
     document are rows of their own.
     """
-    spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", "text", size.alias("size"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(2.0 ** 53)
     key = -F.log(uniform) / quality_weight(F.col("text"), F.col("size"))
-    path = work_path(spark, "mixing")
-    sized.select("doc_id", "source", "size", key.alias("key")).write.parquet(path)
-    sized = spark.read.parquet(path)
+    sized = stored(sized.select("doc_id", "source", "size", key.alias("key")), "mixing")
 
     budgets = source_budgets(sized, volume, most_epochs).withColumnRenamed("source", "of")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from techtrends.llm.grid import grid_cells
+from techtrends.llm.stored import stored
 from techtrends.llm.texts import flat, hash_spans, running_hash, slices
-from techtrends.session import work_path
 from techtrends.sources.tables import read_table
 
 ANCHOR_SCHEMA = "row long, key long, around long, lo int, hi int, anchor int"
@@ -171,7 +171,6 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 400, cell_bytes: int
     Repeated rows are copies of each other, so their long texts go entirely.
     A task compares about ``cell_bytes`` of surroundings at once.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,14 +181,10 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 400, cell_bytes: int
                  *(pa.array(x.astype(np.int32)) for x in (lo, hi, anchor))],
                 names=["row", "key", "around", "lo", "hi", "anchor"])
 
-    def saved(rows: DataFrame) -> DataFrame:
-        path = work_path(spark, "substrings")
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
-    anchors = saved(docs.select("row", "text").mapInArrow(announce, ANCHOR_SCHEMA))
-    shared = saved(anchors.join(anchors.groupBy("key").count().where("count > 1").select("key"), "key"))
-    classes = saved(shared.groupBy("key", "around").agg(F.count("*").alias("n"), F.min(F.struct("row", "lo", "hi", "anchor")).alias("one")))
+    anchors = stored(docs.select("row", "text").mapInArrow(announce, ANCHOR_SCHEMA), "anchors")
+    shared = stored(anchors.join(anchors.groupBy("key").count().where("count > 1").select("key"), "key"), "anchors")
+    classes = stored(shared.groupBy("key", "around")
+                     .agg(F.count("*").alias("n"), F.min(F.struct("row", "lo", "hi", "anchor")).alias("one")), "surroundings")
     equal = shared.join(classes.where("n > 1").select("key", "around"), ["key", "around"]).select("row", "lo", "hi")
     several = classes.groupBy("key").count().where("count > 1").select("key")
     compared = classes.join(several, "key").select("key", "one.*", (F.col("one.hi") - F.col("one.lo") + size).alias("bytes"))
@@ -200,7 +195,7 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 400, cell_bytes: int
     partly = (docs.dropDuplicates(["row"]).join(places, "row").select("row", "text", "places").mapInArrow(_cut_contents(size), fields)
               .groupBy("cell", "i", "j").applyInArrow(_sort_cell(size), "row long, lo int, hi int"))
     starts = equal.union(partly).groupBy("row").agg(F.collect_set(F.struct("lo", "hi")).alias("starts"))
-    return (docs.join(starts, "row", "left").select("doc_id", "text", "starts")
+    return (docs.join(stored(starts, "repeats"), "row", "left").select("doc_id", "text", "starts")
             .mapInArrow(_remove(size), "doc_id long, n_bytes long, removed array<struct<begin: long, end: long>>, kept binary"))
 
 
