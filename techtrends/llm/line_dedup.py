@@ -11,15 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from techtrends.llm.texts import WORD_PATTERN
-from techtrends.session import work_path
+from techtrends.llm.stored import stored
 from techtrends.sources.tables import read_table
 
+SPACE = r"[\x20\x09-\x0D]+"
 RARITY_BITS = 16
+SHORT = 40
 
 
 def _words(line: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(WORD_PATTERN), F.lit(0)))
+    return F.array_distinct(F.array_remove(F.split(line, SPACE), ""))
 
 
 def _rarity(docs: DataFrame) -> Column:
@@ -30,7 +31,7 @@ def _rarity(docs: DataFrame) -> Column:
     size is fixed, so it can travel with the plan as a constant.
     """
     bucket = F.shiftrightunsigned(F.xxhash64("word"), 64 - RARITY_BITS).cast("int")
-    counts = (docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).groupBy(bucket.alias("bucket")).count()
+    counts = (docs.select(F.explode(F.split("text", SPACE)).alias("word")).groupBy(bucket.alias("bucket")).count()
               .select("bucket", F.least(F.lit(999), F.round(F.log2("count") * 16)).cast("int").alias("rank")).collect())
     ranks = ["0"] * (1 << RARITY_BITS)
     for bucket, rank in counts:
@@ -47,15 +48,20 @@ def _signature(shift: int) -> Column:
 def line_sets(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
     """One row per line with ``min_words`` distinct words: where it is, its set's id, size, signatures and rare words."""
     rarity = _rarity(docs)
-    token = lambda w: (F.shiftleft(F.get(rarity, F.shiftrightunsigned(F.xxhash64(w), 64 - RARITY_BITS).cast("int")), 48)
-                       .bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 16)))
+    token = lambda h: (F.shiftleft(F.get(rarity, F.shiftrightunsigned(h, 64 - RARITY_BITS).cast("int")), 48)
+                       .bitwiseOR(F.shiftrightunsigned(h, 16)))
+    hashes = F.array_distinct(F.transform(F.array_remove(F.split("line", SPACE), ""), lambda w: F.xxhash64(w)))
+    # A generator, as a filter on the size would otherwise move below the hashing and repeat it
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("doc_id", "line_no", F.array_sort(F.transform(_words("line"), token)).alias("tokens"))
-             .withColumn("size", F.size("tokens")).where(F.col("size") >= min_words))
+             .select("doc_id", "line_no", F.explode(F.array(hashes)).alias("hashes"))
+             .where(F.size("hashes") >= min_words)
+             .select("doc_id", "line_no", F.explode(F.array(F.array_sort(F.transform("hashes", token)))).alias("tokens"))
+             .withColumn("size", F.size("tokens")))
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
     return lines.select("doc_id", "line_no", F.xxhash64("tokens").alias("id"), "size", _signature(0).alias("bits_a"),
-                        _signature(6).alias("bits_b"),
-                        F.transform(F.slice("tokens", F.lit(1), prefix.cast("int")), lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int")).alias("rare"))
+                        F.when(F.col("size") > SHORT, _signature(6)).otherwise(0).alias("bits_b"),
+                        F.transform(F.slice("tokens", F.lit(1), prefix.cast("int")),
+                                    lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int")).alias("rare"))
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -63,21 +69,19 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     differ = (size_a + size_b) * (100 - percent) / (100 + percent)
     near = lambda bits: F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) <= differ
-    return ((size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent) & near("bits_a") & near("bits_b"))
+    return ((size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent) & near("bits_a")
+            & ((F.least(size_a, size_b) <= SHORT) | near("bits_b")))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The ``later`` sets of those pairs (earlier, later: id, doc_id, line_no) whose words are similar enough."""
-    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("end")).distinct().select("end.*")
-    wanted = ends.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "id")).alias("wanted"))
-    texts = (docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-             .select(F.col("w.id").alias("id"), F.get("lines", F.col("w.line_no")).alias("line"))
-             .select("id", _words("line").alias("words")).dropDuplicates(["id"]))
+    """The later line of those pairs (earlier, later: doc_id and line_no) whose words are similar enough."""
+    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
+    wanted = ends.groupBy("at.doc_id").agg(F.collect_list("at").alias("wanted"))
+    words = stored(docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
+                   .select("at", F.get("lines", F.col("at.line_no")).alias("line")).select("at", _words("line").alias("words")), "words")
     both = F.size(F.array_intersect("x.words", "y.words"))
-    return (pairs.select(F.col("earlier.id").alias("e"), F.col("later.id").alias("l"))
-            .join(texts.alias("x"), F.col("e") == F.col("x.id")).join(texts.alias("y"), F.col("l") == F.col("y.id"))
-            .where(both * 100 >= (F.size("x.words") + F.size("y.words") - both) * percent)
-            .select(F.col("l").alias("id")).distinct())
+    return (pairs.join(words.alias("x"), F.col("earlier") == F.col("x.at")).join(words.alias("y"), F.col("later") == F.col("y.at"))
+            .where(both * 100 >= (F.size("x.words") + F.size("y.words") - both) * percent).select("later").distinct())
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
@@ -88,43 +92,32 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> Da
     there are compared with all. A line that thousands of documents vary thus
     needs no comparison of all its variants.
     """
-    spark = docs.sparkSession
-
-    def saved(rows: DataFrame) -> DataFrame:
-        path = work_path(spark, "lines")
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
-    lines = saved(line_sets(docs, min_words, percent))
     at = F.struct("doc_id", "line_no")
-    one = F.min(F.struct("doc_id", "line_no", "size", "bits_a", "bits_b", "rare")).alias("one")
-    classes = saved(lines.groupBy("id").agg(one).select("id", "one.*"))
-    place = F.struct("doc_id", "line_no", "id", "size", "bits_a", "bits_b").alias("set")
-
-    few = classes.select(F.explode(F.slice("rare", 1, 3)).alias("word"), place)
-    firsts = few.groupBy("word").agg(F.min("set").alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
-    as_pair = [F.struct(*(F.col(f"{s}.{c}").alias(c) for c in ("id", "doc_id", "line_no"))).alias(n)
-               for s, n in (("x", "earlier"), ("y", "later"))]
-    met = (few.withColumnRenamed("set", "y").join(firsts, "word")
-           .where((F.col("x.id") != F.col("y.id")) & _may_match("x", "y", percent)).select(*as_pair).distinct())
-    settled = saved(_verified(saved(met), docs, percent))
+    lines = stored(line_sets(docs, min_words, percent), "lines")
+    whole = F.struct("doc_id", "line_no", "size", "bits_a", "bits_b", "rare")
+    classes = stored(lines.groupBy("id").agg(F.min(whole).alias("one")).select("id", "one.*"), "line-sets")
+    line = F.struct("doc_id", "line_no", "size", "bits_a", "bits_b")
+    x, y = (F.struct(F.col(f"{s}.doc_id").alias("doc_id"), F.col(f"{s}.line_no").alias("line_no")) for s in ("x", "y"))
+
+    few = classes.select(F.explode(F.slice("rare", 1, 3)).alias("word"), line.alias("y"))
+    firsts = few.groupBy("word").agg(F.min("y").alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = few.join(firsts, "word").where((x != y) & _may_match("x", "y", percent))
+    met = stored(met.select(x.alias("earlier"), y.alias("later")).distinct(), "line-pairs")
+    settled = stored(_verified(met, docs, percent), "repeated-lines")
 
     # Of two similar sets the smaller one shares a word among fewer of its rare ones
     short = F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1
-    open_sets = classes.join(settled.withColumn("done", F.lit(True)), "id", "left")
-    larger = open_sets.select(F.explode("rare").alias("word"), place.alias("y"), F.col("done").isNull().alias("y_open"))
-    smaller = (open_sets.select(F.explode(F.slice("rare", F.lit(1), short.cast("int"))).alias("word"), place.alias("x"),
-                                F.col("done").isNull().alias("x_open")))
-    x_first = F.struct("x.doc_id", "x.line_no") < F.struct("y.doc_id", "y.line_no")
-    ordered = F.struct("x.size", "x.id") < F.struct("y.size", "y.id")
-    pairs = smaller.join(larger, (smaller.word == larger.word) & ordered & _may_match("x", "y", percent)
-                         & F.when(x_first, F.col("y_open")).otherwise(F.col("x_open")))
-    x, y = (F.struct(*(F.col(f"{s}.{c}").alias(c) for c in ("id", "doc_id", "line_no"))) for s in ("x", "y"))
-    pairs = saved(pairs.select(F.when(x_first, x).otherwise(y).alias("earlier"), F.when(x_first, y).otherwise(x).alias("later")).distinct())
-    matched = settled.union(_verified(pairs, docs, percent)).distinct().withColumn("matched", F.lit(True))
-    first = classes.select("id", at.alias("first")).join(matched, "id", "left")
-    return lines.select("doc_id", "line_no", "id").join(first, "id").where(
-        F.col("matched").isNotNull() | (at != F.col("first"))).select("doc_id", "line_no")
+    sets = classes.join(settled, at == F.col("later"), "left").withColumn("open", F.col("later").isNull())
+    smaller = sets.select(F.explode(F.slice("rare", F.lit(1), short.cast("int"))).alias("word"), line.alias("x"), F.col("open").alias("x_open"))
+    larger = sets.select(F.explode("rare").alias("other"), line.alias("y"), F.col("open").alias("y_open"))
+    by_size = F.struct("x.size", "x.doc_id", "x.line_no") < F.struct("y.size", "y.doc_id", "y.line_no")
+    pairs = smaller.join(larger, (F.col("word") == F.col("other")) & by_size & _may_match("x", "y", percent)
+                         & F.when(x < y, F.col("y_open")).otherwise(F.col("x_open")))
+    pairs = stored(pairs.select(F.least(x, y).alias("earlier"), F.greatest(x, y).alias("later")).distinct(), "line-pairs")
+    matched = settled.union(_verified(pairs, docs, percent)).distinct()
+    first = classes.select("id", at.alias("first")).join(matched, F.col("first") == F.col("later"), "left")
+    return (lines.select("doc_id", "line_no", "id").join(first, "id")
+            .where(F.col("later").isNotNull() | (at != F.col("first"))).select("doc_id", "line_no"))
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
@@ -137,8 +130,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80)
     left as they are, rows that share one lose the same lines.
     """
     known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    gone = (repeated_lines(known, min_words, percent).groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.collect_set("line_no").alias("_gone")))
+    gone = stored(repeated_lines(known, min_words, percent).groupBy(F.col("doc_id").alias("_id"))
+                  .agg(F.collect_set("line_no").alias("_gone")), "repeated-lines")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     return (docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
             .select(*(F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`")
