@@ -16,12 +16,20 @@ BASE_LANG_PATH = "$.payload.pull_request.base.repo.language"
 HEAD_LANG_PATH = "$.payload.pull_request.head.repo.language"
 FORK_LANG_PATH = "$.payload.forkee.language"
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_END_OF_LINE = "end of the event line"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def parse_object(value: Column) -> Column:
-    """The line as a VARIANT when it is exactly one JSON object, else null."""
-    return F.when(value.rlike(r"^\s*\{"), F.try_parse_json(value))
+    """The line as a VARIANT when it is exactly one JSON object, else null.
+
+    The parser stops after the first value and would accept what follows it.
+    The line is therefore parsed as the first of two array elements: only when
+    it is one whole value does the second one come out as written here.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END_OF_LINE}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == _END_OF_LINE
+    return F.when(value.rlike(r"^\s*\{") & whole, F.variant_get(pair, "$[0]", "variant"))
 
 
 def text_at(v: Column, path: str) -> Column:

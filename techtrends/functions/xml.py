@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F, types as T
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # One element: a name, quoted attributes (values may hold '>'), then '/>' or a closing tag.
 COMPLETE_ELEMENT = r"""^\s*<[A-Za-z_][\w:.-]*(\s+[^\s=<>"'/]+\s*=\s*("[^"]*"|'[^']*'))*\s*(/>|>.*</[A-Za-z_][\w:.-]*\s*>)\s*$"""
@@ -26,10 +26,11 @@ def element_attributes(value: Column, names: list[str]) -> Column:
     The element name is ignored. Values keep their surrounding spaces and
     their text: ``007`` stays ``007`` and an empty attribute stays empty.
     """
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    parsed = F.from_xml(value, schema, {"attributePrefix": "", "ignoreSurroundingSpaces": "false",
+    # The prefix keeps child elements of the same name apart from attributes; the cast renames by position
+    fields = lambda prefix: T.StructType([T.StructField(prefix + n, T.StringType()) for n in names])
+    parsed = F.from_xml(value, fields("_"), {"attributePrefix": "_", "ignoreSurroundingSpaces": "false",
                                         "mode": "PERMISSIVE", "excludeAttribute": "false"})
-    return F.when(complete_element(value), parsed)
+    return F.when(complete_element(value), parsed.cast(fields("")))
 
 
 def integer_text(text: Column, to: str = "bigint") -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 from techtrends.functions.mentions import any_flag, geolocated, keyword_flags, not_retweet
 from techtrends.operators.ranking import top_n_with_others
-from techtrends.schemas import ALL_MENTION_SCHEMA, GEO_MENTION_SCHEMA, MENTION_FLAGS, MENTION_KEYWORDS
+from techtrends.schemas import (ALL_MENTION_SCHEMA, CSV_OPTIONS, CSV_READ_OPTIONS, GEO_MENTION_SCHEMA, MENTION_FLAGS,
+                                MENTION_KEYWORDS)
 from techtrends.session import work_path
 from techtrends.sinks import append_log, write_csv_batch
 from techtrends.sources.files import scan_csv_schema
@@ -75,6 +76,11 @@ def tweets_by_language(mentions: DataFrame) -> DataFrame:
     return mentions.groupBy("lang").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
+def tweets_by_country_and_language(geo: DataFrame) -> DataFrame:
+    """Number of located mention rows per country code and tweet language; nulls are values of their own."""
+    return geo.groupBy("country", "lang").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+
+
 def top_tweet_languages(by_language: DataFrame, n: int = 7) -> DataFrame:
     """The n languages with most mentioning tweets, plus an ``others`` row for the rest."""
     return top_n_with_others(by_language, "lang", "count", n)
@@ -162,6 +168,11 @@ def tweets_by_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweets_by_language(all_mentions(tweet_feed(spark, data_dir)))
 
 
+def tweets_by_country_and_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located tweets that mention a tracked technology per country and language."""
+    return tweets_by_country_and_language(geo_mentions(tweet_feed(spark, data_dir)))
+
+
 def top_tweet_languages_job(spark: SparkSession, data_dir: str, n: int = 7) -> DataFrame:
     """Top seven human languages of mentioning tweets plus 'others'."""
     return top_tweet_languages(tweets_by_language(all_mentions(tweet_feed(spark, data_dir))), n)
@@ -173,7 +184,7 @@ def read_day_batches(spark: SparkSession, root: str, labels: list[str]) -> DataF
     """Rows of the headerless geo batches ``<root>/batch=<label>`` with their ``batch`` date."""
     schema = T.StructType([*GEO_MENTION_SCHEMA.fields, T.StructField("batch", T.DateType())])
     paths = [f"{root.rstrip('/')}/batch={label}" for label in labels]
-    return (spark.read.schema(schema).option("header", "false").option("basePath", root)
+    return (spark.read.schema(schema).options(header="false", basePath=root, **CSV_READ_OPTIONS)
             .csv(paths))
 
 
@@ -185,8 +196,9 @@ def consolidate_mention_batches(spark: SparkSession, batch_root: str, target: st
     its record count; later runs skip retired batches. The dataset is
     partitioned by batch and written with dynamic partition overwrite, so a
     merge that is retried after a failure replaces its own partition instead of
-    adding rows again. Batch folders are left in place; the ledger is what
-    retires them. Returns the record counts of the merged batches and of the
+    adding rows again. Merged batch folders are then moved to
+    ``<batch_root>/_retired``; one that a stopped run left in place moves in the
+    next run. Returns the record counts of the merged batches and of the
     whole dataset.
     """
     ledger_path = f"{target.rstrip('/')}/_ledger"
@@ -208,7 +220,7 @@ def consolidate_mention_batches(spark: SparkSession, batch_root: str, target: st
         try:
             (rows.select("batch", "country", "lang", *MENTION_FLAGS).write
              .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .option("header", "true").partitionBy("batch").csv(f"{target.rstrip('/')}/data"))
+             .options(header="true", **CSV_OPTIONS).partitionBy("batch").csv(f"{target.rstrip('/')}/data"))
             per_batch = {str(r["batch"]): int(r["n"]) for r in
                          rows.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
         finally:
@@ -217,6 +229,10 @@ def consolidate_mention_batches(spark: SparkSession, batch_root: str, target: st
         ledger_rows = [(b, batch_counts[b]) for b in pending]
         spark.createDataFrame(ledger_rows, "batch string, n_rows bigint").coalesce(1) \
             .write.mode("append").json(ledger_path)
+    retired = hadoop(root_path, "_retired")
+    fs.mkdirs(retired)
+    for label in labels:
+        fs.rename(hadoop(root_path, f"batch={label}"), retired)
     dataset = read_consolidated(spark, target)
     return {"merged_batches": batch_counts,
             "dataset_rows": int(dataset.select(F.count(F.lit(1))).first()[0])}
@@ -230,7 +246,7 @@ def read_consolidated(spark: SparkSession, target: str) -> DataFrame:
     path = hadoop(data)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema).select("batch", "country", "lang", *MENTION_FLAGS)
-    df = spark.read.schema(schema).option("header", "true").option("basePath", data).csv(data)
+    df = spark.read.schema(schema).options(header="true", basePath=data, **CSV_READ_OPTIONS).csv(data)
     return df.select("batch", "country", "lang", *MENTION_FLAGS)
 
 

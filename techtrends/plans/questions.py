@@ -8,13 +8,13 @@ CSV, and ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from techtrends.functions.dates import utc_date, utc_timestamp
 from techtrends.functions.xml import COMPLETE_ELEMENT, integer_text
 from techtrends.operators.ranking import drop_first_period, top_k_ranked
 from techtrends.operators.reshape import column_totals, pivot_unique, yearly_totals
-from techtrends.schemas import (POST_ATTRIBUTES, POST_TAG_ATTRIBUTES, TAG_ATTRIBUTES,
+from techtrends.schemas import (CSV_OPTIONS, POST_ATTRIBUTES, POST_TAG_ATTRIBUTES, TAG_ATTRIBUTES,
                                 TAG_MONTH_SCHEMA, TAG_WATCH_LIST)
 from techtrends.session import work_path
 from techtrends.sinks import write_json
@@ -119,6 +119,22 @@ def tag_history(tag_month: DataFrame, watch=TAG_WATCH_LIST) -> DataFrame:
     return drop_first_period(wide, "month").select("month", *[name for _, name in watch])
 
 
+def tag_growth(history: DataFrame, watch=TAG_WATCH_LIST) -> DataFrame:
+    """Growth of each tag over the calendar month before, from the month by tag matrix.
+
+    One row per month and tag with a count. Without a count in the month just
+    before, the growth is null: gaps are neither bridged nor read as zero.
+    """
+    pairs = F.array(*(F.struct(F.lit(tag).alias("tag"), F.col(name).alias("count")) for tag, name in watch))
+    counts = history.select("month", F.explode(pairs).alias("c")).select("c.tag", "month", "c.count").where("count is not null")
+    own = Window.partitionBy("tag").orderBy("month")
+    adjacent = F.lag("month").over(own) == F.add_months("month", -1)
+    growth = F.col("count") - F.col("previous_count")
+    return (counts.withColumn("previous_count", F.when(adjacent, F.lag("count").over(own)))
+            .select("tag", "month", "count", "previous_count", growth.alias("growth"),
+                    F.try_divide(100 * growth, "previous_count").alias("growth_pct")))
+
+
 def yearly_tag_totals(history: DataFrame) -> DataFrame:
     """Yearly sums of each series of the tag matrix; empty years are 0."""
     return yearly_totals(history, "month", TAG_SERIES)
@@ -178,7 +194,7 @@ def tag_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_tag_month_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
     """Write the monthly tag statistics as the headerless tag-month CSV; returns its path."""
     out = out or work_path(spark, "tag-month-csv")
-    tag_month_stats(spark, data_dir).write.mode("overwrite").option("header", "false").csv(out)
+    tag_month_stats(spark, data_dir).write.mode("overwrite").options(header="false", **CSV_OPTIONS).csv(out)
     return out
 
 
@@ -217,6 +233,11 @@ def tag_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_history(saved_tag_month(spark, data_dir))
 
 
+def tag_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month growth of ten watched tags."""
+    return tag_growth(tag_history(saved_tag_month(spark, data_dir)))
+
+
 def yearly_tag_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals of each tag series of the monthly tag matrix."""
     return yearly_tag_totals(tag_history(saved_tag_month(spark, data_dir)))

@@ -23,7 +23,7 @@ from techtrends.functions.events import (BASE_LANG_PATH, FORK_LANG_PATH, HEAD_LA
                                          parse_object, route_of, text_at)
 from techtrends.operators.joins import not_in, skew_join
 from techtrends.operators.shaping import evaluate_once
-from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, LANGS_SCHEMA, LOOKUP_SCHEMA
+from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, CSV_OPTIONS, LANGS_SCHEMA, LOOKUP_SCHEMA
 from techtrends.session import work_path
 from techtrends.sinks import write_parquet
 from techtrends.sources.files import scan_json
@@ -85,10 +85,10 @@ def lang_rows(events: DataFrame) -> DataFrame:
     return events.where(F.col("route") == "lang").select("id", "repo_base_lang", "repo_head_lang")
 
 
-def commit_rows(events: DataFrame) -> DataFrame:
-    """(id, size, time) of every routable push line; time is the written day."""
+def commit_rows(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, size, time) of every routable push line, and columns to ``keep``; time is the written day."""
     return events.where(F.col("route") == "commit").select(
-        "id", "size", iso_day(F.col("created_at")).alias("time"))
+        "id", "size", iso_day(F.col("created_at")).alias("time"), *keep)
 
 
 def quarantine_rows(events: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Stored quarantined lines as ``value``; empty when nothing was quarantined."""
     if not _exists(spark, path):
         return spark.createDataFrame([], "value string")
-    return spark.read.text(path)
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 # ---------------------------------------------------------------- repair
@@ -222,9 +222,11 @@ def join_commit_langs(commits: DataFrame, langs: DataFrame) -> DataFrame:
     """Every push joined to every language row of its repository (many-to-many).
 
     The fan-out is the result, so nothing can be reduced first; hot
-    repositories are salted across tasks instead.
+    repositories are salted across tasks instead. Where ``commits`` still
+    names its lines (archive, line_no), equal pushes spread too.
     """
-    joined = skew_join(commits.select("id", "time", "size"),
+    line = [c for c in ("archive", "line_no") if c in commits.columns]
+    joined = skew_join(commits.select("id", "time", "size", *line),
                        langs.select("id", "repo_base_lang", "repo_head_lang"), "id")
     return joined.select("time", "size", "repo_base_lang", "repo_head_lang")
 
@@ -355,12 +357,6 @@ def unseen_repos_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen_repos(recovered_rows(events), lang_rows(events))
 
 
-def repaired_langs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repaired language table, computed from one parse of the lines."""
-    events = staged_lines(spark, data_dir)
-    return repair_langs(lang_rows(events), recovered_rows(events))
-
-
 def repair_langs_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Route and store the events, repair the stored language table from the stored
     quarantine file (its malformed lines ignored) and write it as JSON lines."""
@@ -393,7 +389,7 @@ def language_activity_job(spark: SparkSession, data_dir: str, out: str | None =
     stored = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{root}/activity_parquet")
     if mode == "distinct":
         stored.coalesce(1).write.json(f"{root}/activity_json")
-        stored.coalesce(1).write.option("header", "true").csv(f"{root}/activity_csv")
+        stored.coalesce(1).write.options(header="true", **CSV_OPTIONS).csv(f"{root}/activity_csv")
     return stored
 
 
@@ -405,7 +401,7 @@ def language_activity_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_commit_langs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every push joined to every language row of its repository."""
     events = staged_lines(spark, data_dir)
-    return join_commit_langs(commit_rows(events), lang_rows(events))
+    return join_commit_langs(commit_rows(events, keep=("archive", "line_no")), lang_rows(events))
 
 
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,7 +456,7 @@ def merge_lookup_runs(spark: SparkSession, lines: DataFrame, store: str, run_col
     yet (a null-safe anti join on all four columns), so rows are stored once
     and runs may come in any order, overlap or repeat. A ledger
     ``<store>/_runs`` records which runs were merged into which part. A part
-    left half-written by a failed merge has no success marker and is ignored.
+    left half-written by a failed merge has no success marker; the next merge replaces it.
     """
     parts = _committed_parts(spark, store)
     fresh = repo_language_lookup(classify_events(lines))
@@ -470,7 +466,7 @@ def merge_lookup_runs(spark: SparkSession, lines: DataFrame, store: str, run_col
         cond = [fresh[c].eqNullSafe(stored[c]) for c in cols]
         fresh = fresh.join(stored, cond, "left_anti")
     nxt = parts[-1] + 1 if parts else 0
-    fresh.write.option("ignoreNullFields", "false").json(f"{store}/part={nxt}")
+    fresh.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{store}/part={nxt}")
     runs = lines.select(F.col(run_column).cast("string").alias("run")).distinct()
     runs.withColumn("part", F.lit(nxt)).write.mode("append").json(f"{store}/_runs")
     return {"part": nxt}

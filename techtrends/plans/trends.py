@@ -46,6 +46,16 @@ def language_history(act: DataFrame, watch=LANGUAGE_WATCH_LIST) -> DataFrame:
     return wide.select("month", *[name for _, name in watch])
 
 
+def language_share_by_month(act: DataFrame, watch=LANGUAGE_WATCH_LIST) -> DataFrame:
+    """Each watched language's share of all push activity of the month; ten rows per month with activity."""
+    sums = [F.sum(F.when(F.col("repo_base_lang") == language, F.col("size")).otherwise(0)) for language, _ in watch]
+    rows = F.array(*(F.struct(F.lit(w[0]).alias("repo_base_lang"), s.cast("bigint").alias("size")) for w, s in zip(watch, sums)))
+    months = act.groupBy(F.trunc("time", "month").alias("month")).agg(
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total"), rows.alias("rows"))
+    return (months.select("month", "total", F.explode("rows").alias("r"))
+            .select("month", "r.repo_base_lang", "r.size", "total", F.try_divide(100 * F.col("r.size"), "total").alias("share_pct")))
+
+
 def language_totals(act: DataFrame, start="2016-01-01", end="2017-01-01") -> DataFrame:
     """Total size per language over [start, end], both inclusive; no end means unbounded."""
     period = filter_period(act, "time", _day(start), _day(end) if end is not None else None)
@@ -125,6 +135,11 @@ def language_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_history(activity(spark, data_dir))
 
 
+def language_share_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of ten watched languages in each month's push activity."""
+    return language_share_by_month(activity(spark, data_dir))
+
+
 def language_totals_job(spark: SparkSession, data_dir: str, start="2016-01-01",
                         end="2017-01-01") -> DataFrame:
     """Total activity per language from 2016-01-01 to 2017-01-01, both inclusive."""

@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from techtrends.schemas import CSV_OPTIONS
+
 
 def batch_folder_name(rows: int, run_ts: dt.datetime) -> str:
     """``tweets-<rows>-<yyyy-MM-dd__HH-mm-ss>.csv``, the name of one mention batch."""
@@ -15,13 +17,13 @@ def batch_folder_name(rows: int, run_ts: dt.datetime) -> str:
 def write_csv_batch(df: DataFrame, root: str, rows: int, run_ts: dt.datetime) -> str:
     """Overwrite a headerless CSV batch folder named by its row count and run time."""
     path = f"{root.rstrip('/')}/{batch_folder_name(rows, run_ts)}"
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    df.write.mode("overwrite").options(header="false", **CSV_OPTIONS).csv(path)
     return path
 
 
 def write_csv_single(df: DataFrame, path: str) -> str:
     """Export a small aggregate as one CSV part with a header."""
-    df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    df.coalesce(1).write.mode("overwrite").options(header="true", **CSV_OPTIONS).csv(path)
     return path
 
 

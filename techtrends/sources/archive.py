@@ -15,11 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 ARCHIVE_NAME = r"^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json\.gz$"
 
 
-def scan_gzip_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Non-empty lines of gzip text files; the codec follows the extension."""
-    return spark.read.text(path).where(F.length("value") > 0)
-
-
 def archive_hour(file_name) -> F.Column:
     """Start of the hour an archive covers, as a UTC instant; null for other names."""
     day = F.regexp_extract(file_name, ARCHIVE_NAME, 1)
@@ -41,7 +36,7 @@ def scan_hourly_archive(spark: SparkSession, root: str, start: str = "2015-01-01
     first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     if last < first:
         return spark.createDataFrame([], "hour timestamp, value string")
-    lines = (spark.read.option("pathGlobFilter", "*.json.gz")
+    lines = (spark.read.option("pathGlobFilter", "*.json.gz").option("lineSep", "\n")
              .text(f"{root.rstrip('/')}/")
              .select(F.col("_metadata.file_name").alias("file_name"), "value"))
     day = F.regexp_extract("file_name", ARCHIVE_NAME, 1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from techtrends.schemas import CSV_READ_OPTIONS
+
 
 def scan_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """JSON lines; malformed lines land in ``_corrupt_record`` when no schema is given."""
@@ -22,17 +24,13 @@ def drop_corrupt(df: DataFrame) -> DataFrame:
 
 def scan_csv_schema(spark: SparkSession, path: str, schema) -> DataFrame:
     """Headerless CSV with declared, nullable column types."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return spark.read.schema(schema).options(header="false", **CSV_READ_OPTIONS).csv(path)
 
 
 def scan_csv_header(spark: SparkSession, path: str, columns: list[str] | None = None,
                     schema=None) -> DataFrame:
     """CSV with a header line; declared types when given, else inferred."""
-    reader = spark.read.option("header", "true")
+    reader = spark.read.options(header="true", **CSV_READ_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     df = reader.csv(path)
     return df.select(*columns) if columns else df
-
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)

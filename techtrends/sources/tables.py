@@ -20,22 +20,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Give a parse-heavy scan at least one partition per core.
+    """Deal a parse-heavy scan over as many partitions as ``spark.techtrends.scanPartitions`` says.
 
-    A landed file written as one row group is read by a single task. When the
-    scan has fewer partitions than the cluster's default parallelism, the
-    rows are hash-partitioned by ``keys`` (deterministic, so a retried task
-    sees the same rows). Large inputs already have more splits than cores
-    and are left as they are. Only file metadata is consulted.
+    Large tables have more splits than a cluster has cores and need no such
+    setting: without it the scan stays as it is. Set it where a landed file is
+    one row group, which a single task would read and parse. Rows are dealt by
+    ``keys``, so a retried task sees the same rows.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without the RDD API keep the scan as it is
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    partitions = df.sparkSession.conf.get("spark.techtrends.scanPartitions", None)
+    return df.repartition(int(partitions), *keys) if partitions else df
 
 
 def tweet_feed(spark: SparkSession, data_dir: str) -> DataFrame:

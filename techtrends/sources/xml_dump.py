@@ -50,11 +50,6 @@ def xml_rows_to_json(lines: DataFrame, dst: str, attributes: list[str] | None =
     return dst
 
 
-def xml_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of dump files on disk, as a ``value`` column."""
-    return spark.read.text(path)
-
-
 def read_xml_document(spark: SparkSession, path: str, row_tag: str = "row",
                       schema=None) -> DataFrame:
     """Read a whole XML document with Spark's XML reader, inferring typed columns.

@@ -28,6 +28,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.techtrends.scanPartitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="techtrends-tests-"))
                .getOrCreate())

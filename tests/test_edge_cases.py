@@ -174,7 +174,7 @@ def test_not_in_is_null_aware(spark):
 def test_skew_join_equals_plain_join(spark):
     big = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)], "k long, v long")
     small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "n")], "k long, w string")
-    got = sorted(tuple(r) for r in skew_join(big, small, "k", hot_share=0.1, max_salts=4).collect())
+    got = sorted(tuple(r) for r in skew_join(big, small, "k", rows_per_task=30).collect())
     want = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
     assert got == want and len(got) > 0
 
@@ -265,10 +265,8 @@ def test_hot_keys_get_salts_in_proportion(spark):
     from techtrends.operators.joins import hot_keys
     rows = [(1, i) for i in range(600)] + [(k, 0) for k in range(2, 302)]  # key 1 holds two thirds
     big = spark.createDataFrame(rows, "k long, v long")
-    hot = {r.k: r._salts for r in hot_keys(big, "k", 0.05).collect()}
-    parallelism = spark.sparkContext.defaultParallelism
-    assert list(hot) == [1]
-    assert hot[1] == max(2, -(-600 * parallelism // 900))
+    hot = {r.k: r._salts for r in hot_keys(big, "k", rows_per_task=100).collect()}
+    assert hot == {1: 6}
 
 
 def test_language_matrix_and_month_labels(spark):
