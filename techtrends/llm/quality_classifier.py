@@ -36,9 +36,13 @@ def hashed_features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray, np.n
     grams = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
     bucket = lambda h: (mix(h) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     gram_buckets = (grams * np.uint32(0x9E3779B1) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
-    less = lambda begin, end, n: np.maximum(begin, end - n)
-    return [(bucket(words), rows[:-1], rows[1:]), (bucket(pairs), rows[:-1], less(rows[:-1], rows[1:], 1)),
-            (gram_buckets, at[:-1], less(at[:-1], at[1:], 3))]
+
+    def runs(buckets: np.ndarray, edges: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row has ``n`` features fewer than words or bytes, but not less than none."""
+        begin, end = edges[:-1], np.maximum(edges[:-1], edges[1:] - n)
+        return buckets, np.minimum(begin, len(buckets)), np.minimum(end, len(buckets))
+
+    return [runs(bucket(words), rows, 0), runs(bucket(pairs), rows, 1), runs(gram_buckets, at, 3)]
 
 
 def fit(texts: list[str], labels: np.ndarray, dim: int = 16, epochs: int = 6, rate: float = 2.0,
