@@ -158,16 +158,20 @@ def family_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     for i, s in enumerate(sets):
         points[i] = np.bincount((s & np.uint64(width - 1)).astype(np.int64), minlength=width)
     tree, root = CountTree(points), np.arange(len(sets))
+    shingles, first = np.concatenate(sets), np.cumsum(sizes) - sizes
     for i, own in enumerate(sets):
         near = tree.search(points[i], percent * sizes[i] / 100)
         near = near[(near > i) & (root[near] != root[i])]
-        for j in near[np.argsort(near)]:
-            if root[j] == root[i]:
-                continue
-            both = len(np.intersect1d(own, sets[j], assume_unique=True))
-            if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                a, b = sorted((root[i], root[j]))
-                root[root == b] = a
+        if not len(near):
+            continue
+        begin = np.cumsum(sizes[near]) - sizes[near]
+        theirs = shingles[np.arange(sizes[near].sum()) + np.repeat(first[near] - begin, sizes[near])]
+        common = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        both = np.add.reduceat(common.astype(np.int64), begin)
+        joined = np.unique(root[near[100 * both >= percent * (sizes[i] + sizes[near] - both)]])
+        if len(joined):
+            joined = np.append(joined, root[i])
+            root[np.isin(root, joined)] = joined.min()
     return root
 
 
