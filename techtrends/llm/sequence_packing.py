@@ -13,10 +13,10 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from techtrends.llm.stored import stored
@@ -28,8 +28,25 @@ BIN_SCHEMA = "fill int, pieces array<long>, lengths array<int>, closed boolean"
 INNER_SPACE = re.compile(r"\s \s")
 
 
+class WordIds(dict):
+    """The token ids of words as bytes (unsigned 32-bit, little-endian), encoded when first asked for."""
+
+    def __init__(self, tokenizer, most_words: int):
+        super().__init__()
+        self.tokenizer, self.most_words = tokenizer, most_words
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.most_words:
+            self.clear()
+        ids = self[word] = self.encoded(word)
+        return ids
+
+    def encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+
 class CachingEncoder:
-    """Token ids as bytes (unsigned 32-bit, little-endian), remembering the ids of recent words.
+    """Token ids of whole texts, remembering the ids of recent words.
 
     The vocabulary splits a text before every space that precedes a word and
     never merges across that point, so words with their leading space can be
@@ -41,22 +58,20 @@ class CachingEncoder:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known, self.most_words = Tokenizer.from_file(path), {}, most_words
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_file(path)
+        self.known = WordIds(tokenizer, most_words)
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def __call__(self, text: str) -> bytes:
+        if "\0" in text or INNER_SPACE.search(text) or any(s in text for s in self.special):
+            return self.known.encoded(text)
+        return b"".join(map(self.known.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        words = [None if INNER_SPACE.search(t) or any(s in t for s in self.special) else
-                 t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in texts]
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = list({w for ws in words if ws for w in ws if w not in self.known})
-        self.known.update(zip(new, self._ids(new)))
-        known = self.known
-        return [self._ids([t])[0] if ws is None else b"".join([known[w] for w in ws]) for t, ws in zip(texts, words)]
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> CachingEncoder:
+    """One encoder per Python worker, so that a task starts with the words of those before it."""
+    return CachingEncoder(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 2) -> DataFrame:
@@ -69,11 +84,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, length: int = 1024, e
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = CachingEncoder(tokenizer_path)
+        encode = shared_encoder(tokenizer_path)
         for batch in slices(batches, "text", 1 << 20):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(pc.fill_null(batch.column("text"), "").to_pylist())):
-                ids += end
+            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 stops = range(total % length or length, total + 1, length) if total > length else (total,)
                 start = 0
