@@ -14,7 +14,8 @@ from techtrends.streaming.common import file_stream, list_folders, read_batches,
 
 ID_MONTH_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("month", T.StringType())])
 PUSH_STATE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("size", T.LongType()),
-                                  T.StructField("time", T.DateType()), T.StructField("month", T.StringType())])
+                                  T.StructField("time", T.DateType()), T.StructField("month", T.StringType()),
+                                  T.StructField("batch_id", T.LongType())])
 ROUTE_SCHEMA = T.StructType([T.StructField("archive", T.StringType()),
                              T.StructField("line_no", T.LongType()),
                              T.StructField("route", T.StringType())])
@@ -66,23 +67,33 @@ def _month(time) -> F.Column:
     return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
 
 
-def activity_batch_writer(root: str):
+def _upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Language rows of all batches up to ``batch_id``: the newest summary of earlier ones, then single batches."""
+    summaries = [int(name.split("=")[1]) for name in list_folders(spark, f"{path}_summary", "batch_id=")]
+    newest = max((n for n in summaries if n < batch_id), default=-1)
+    rows = read_batches(spark, path, LANGS_SCHEMA).where(F.col("batch_id").between(newest + 1, batch_id))
+    if newest < 0:
+        return rows
+    summary = spark.read.schema(LANGS_SCHEMA).parquet(f"{path}_summary/batch_id={newest}")
+    return rows.unionByName(summary.withColumn("batch_id", F.lit(newest).cast("long")))
+
+
+def activity_batch_writer(root: str, most_parts: int = 100):
     """``foreachBatch`` function keeping the activity table equal to a full rebuild.
 
     State, written per batch id (a retried batch overwrites its own folders):
 
     * ``state/pushes``: distinct push keys (id, time, size), partitioned by month;
     * ``state/id_months``: which months each repository has pushes in;
-    * ``state/langs`` and ``state/recovered``: routable and recovered language rows.
-
-    After adding a batch's state, only the affected months are recomputed:
-    months with new pushes, and months with pushes of repositories whose
-    effective languages changed (a language arrived after the pushes, or a
-    recovered language was withdrawn because the repository appeared in a
-    routable event). Those months are written as version ``v=<batch id>``
-    of the table, and a manifest committed last records which months the
-    version replaces -- including months left empty -- so readers take each
-    month from its newest committed version.
+    * ``state/langs`` and ``state/recovered``: routable and recovered language rows,
+      summed up in one folder after every ``most_parts`` batches.
+
+    A batch adds only the rows that the table lacks: its own pushes with their
+    languages, and earlier pushes of repositories that gained a language. A
+    month is written anew only when a language is withdrawn from a repository
+    with pushes in it, or when it consists of ``most_parts`` parts. Rows go to
+    ``activity/v=<batch id>``; a manifest committed last lists the version's
+    months and whether it adds to them or replaces them.
     """
     state = f"{root}/state"
 
@@ -100,29 +111,48 @@ def activity_batch_writer(root: str):
         finally:
             classified.unpersist()
 
-        langs = read_batches(spark, f"{state}/langs", LANGS_SCHEMA)
-        recovered = read_batches(spark, f"{state}/recovered", LANGS_SCHEMA)
-
-        def pairs(upto_previous: bool) -> DataFrame:
-            keep = (F.col("batch_id") < batch_id) if upto_previous else F.lit(True)
-            return language_pairs(repair_langs(langs.where(keep).drop("batch_id").distinct(),
-                                               recovered.where(keep).drop("batch_id").distinct()))
-
-        before, after = pairs(True), pairs(False)
-        changed = before.exceptAll(after).unionByName(after.exceptAll(before)).select("id").distinct()
-        id_months = read_batches(spark, f"{state}/id_months", ID_MONTH_SCHEMA).drop("batch_id")
-        changed_months = {r["month"] for r in id_months.join(changed, "id").select("month").distinct().collect()}
-        months = sorted(new_months | changed_months)
-        if not months:
-            return
-        stored = (spark.read.schema(PUSH_STATE_SCHEMA).option("basePath", f"{state}/pushes")
-                  .parquet(f"{state}/pushes").where(F.col("month").isin(*months)))
-        repaired = repair_langs(langs.drop("batch_id").distinct(), recovered.drop("batch_id").distinct())
-        table = language_activity(stored.select("id", "time", "size"), repaired, "distinct")
-        (table.withColumn("month", _month(F.col("time"))).write.mode("overwrite").partitionBy("month")
-         .parquet(f"{root}/activity/v={batch_id}"))
-        manifest = spark.createDataFrame([(m,) for m in months], "month string")
-        manifest.coalesce(1).write.mode("overwrite").json(f"{root}/activity_manifest/v={batch_id}")
+        langs, recovered = (_upto(spark, f"{state}/{name}", batch_id) for name in ("langs", "recovered"))
+        is_new = F.col("batch_id") == batch_id
+        named = langs.where(is_new).select("id").union(recovered.where(is_new).select("id")).distinct()
+
+        def pairs(rows) -> DataFrame:
+            """Languages of the repositories that this batch names, from the chosen state rows."""
+            return language_pairs(repair_langs(*(s.where(rows).drop("batch_id").distinct().join(named, "id", "left_semi")
+                                                 for s in (langs, recovered))))
+
+        before, after = pairs(~is_new), pairs(F.lit(True))
+        gained = after.exceptAll(before)
+        id_months = read_batches(spark, f"{state}/id_months", ID_MONTH_SCHEMA)
+
+        def months_of(repositories: DataFrame) -> set[str]:
+            found = id_months.join(repositories.select("id").distinct(), "id").select("month").distinct()
+            return {r["month"] for r in found.collect()}
+
+        parts = activity_parts(spark, root, batch_id)
+        late = months_of(gained)
+        full = {m for m in new_months | late if len(parts.get(m, ())) >= most_parts}
+        replaced = months_of(before.exceptAll(after)) | full
+        added = (new_months | late) - replaced
+        if replaced or added:
+            stored = (spark.read.schema(PUSH_STATE_SCHEMA).option("basePath", f"{state}/pushes")
+                      .parquet(f"{state}/pushes"))
+            repaired = repair_langs(langs.drop("batch_id").distinct(), recovered.drop("batch_id").distinct())
+            gained = gained.select("id", F.col("language").alias("repo_base_lang"),
+                                   F.lit(None).cast("string").alias("repo_head_lang"))
+            own = language_activity(stored.where(is_new & F.col("month").isin(*added)), repaired)
+            earlier = language_activity(stored.where(F.col("month").isin(*(late - replaced))), gained)
+            known = read_parts(spark, root, {m: parts[m] for m in added if m in parts})
+            anew = language_activity(stored.where(F.col("month").isin(*replaced)), repaired)
+            table = own.union(earlier).subtract(known).union(anew)
+            (table.withColumn("month", _month(F.col("time"))).write.mode("overwrite").partitionBy("month")
+             .parquet(f"{root}/activity/v={batch_id}"))
+            filled = {name[6:] for name in list_folders(spark, f"{root}/activity/v={batch_id}", "month=")}
+            manifest = spark.createDataFrame([(m, m in replaced, m in filled) for m in sorted(replaced | added)],
+                                             "month string, replaces boolean, filled boolean")
+            manifest.coalesce(1).write.mode("overwrite").json(f"{root}/activity_manifest/v={batch_id}")
+        if (batch_id + 1) % most_parts == 0:
+            for name, rows in (("langs", langs), ("recovered", recovered)):
+                write_batch(rows.drop("batch_id").distinct(), f"{state}/{name}_summary", batch_id)
     return write
 
 
@@ -132,22 +162,36 @@ def run_language_activity(spark: SparkSession, folder: str, root: str, checkpoin
     run_to_end(stream.writeStream.foreachBatch(activity_batch_writer(root)), checkpoint)
 
 
-def read_activity(spark: SparkSession, root: str) -> DataFrame:
-    """The current activity table: each month from the newest committed version that
-    recomputed it (the version list and month lists are small metadata)."""
+def activity_parts(spark: SparkSession, root: str, before: int | None = None) -> dict[str, list[int]]:
+    """The versions that make up each month: the last that replaced it and those that added to it since.
+
+    With ``before``, only versions of earlier batches count. The manifests hold
+    one small row per version and month.
+    """
     if not list_folders(spark, f"{root}/activity_manifest", "v="):
-        return spark.createDataFrame([], ACTIVITY_SCHEMA)
-    manifests = spark.read.schema("month string, v long").json(f"{root}/activity_manifest")
-    newest = {r["month"]: int(r["v"]) for r in
-              manifests.groupBy("month").agg(F.max("v").alias("v")).collect()}
-    present = set()
-    for version in set(newest.values()):
-        for folder in list_folders(spark, f"{root}/activity/v={version}", "month="):
-            present.add((folder[6:], version))
-    paths = [f"{root}/activity/v={v}/month={m}" for m, v in sorted(newest.items()) if (m, v) in present]
-    if not paths:
-        return spark.createDataFrame([], ACTIVITY_SCHEMA)
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(*paths)
+        return {}
+    rows = spark.read.schema("month string, replaces boolean, filled boolean, v long").json(f"{root}/activity_manifest")
+    if before is not None:
+        rows = rows.where(F.col("v") < before)
+    parts: dict[str, list[int]] = {}
+    for r in rows.orderBy("v").collect():
+        versions = parts.setdefault(r["month"], [])
+        if r["replaces"]:
+            versions.clear()
+        if r["filled"]:
+            versions.append(r["v"])
+    return parts
+
+
+def read_parts(spark: SparkSession, root: str, parts: dict[str, list[int]]) -> DataFrame:
+    """Activity rows of the given versions of each month."""
+    paths = [f"{root}/activity/v={v}/month={m}" for m, versions in sorted(parts.items()) for v in versions]
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], ACTIVITY_SCHEMA)
+
+
+def read_activity(spark: SparkSession, root: str) -> DataFrame:
+    """The current activity table."""
+    return read_parts(spark, root, activity_parts(spark, root))
 
 
 def language_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,33 @@ def test_activity_month_emptied_by_a_withdrawal(spark, scratch):
     event_file(spark, src, "h2", "2016-03-05-2.json.gz", [pull(2, None)])  # known now, with no language
     events.run_language_activity(spark, src, root, ckpt)
     assert [(r.time.month, r.repo_base_lang, r.size) for r in events.read_activity(spark, root).collect()] == [(4, "Go", 1)]
+
+
+def test_activity_batches_add_only_missing_rows(spark, scratch):
+    src, root, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    event_file(spark, src, "h1", "2016-03-05-1.json.gz", [push(1, 2), push(3, 9), pull(1, "Go")])
+    events.run_language_activity(spark, src, root, ckpt)
+    before = sorted(glob.glob(f"{root}/activity/**/*.parquet", recursive=True))
+    event_file(spark, src, "h2", "2016-03-05-2.json.gz", [push(1, 2), push(1, 4), pull(1, "Go")])
+    events.run_language_activity(spark, src, root, ckpt)
+    added = spark.read.parquet(f"{root}/activity/v=1").collect()
+    assert [(r.repo_base_lang, r.size) for r in added] == [("Go", 4)]
+    assert all(os.path.exists(f) for f in before)
+    event_file(spark, src, "h3", "2016-03-05-3.json.gz", [pull(3, "C")])  # a language for an earlier push
+    events.run_language_activity(spark, src, root, ckpt)
+    assert sorted((r.repo_base_lang, r.size) for r in events.read_activity(spark, root).collect()) == [("C", 9), ("Go", 2), ("Go", 4)]
+    assert spark.read.parquet(f"{root}/activity/v=2").count() == 1
+
+
+def test_activity_parts_and_language_state_are_merged(spark, scratch):
+    batches = [[push(1, 1), pull(1, "Go")], [push(1, 2), pull(2, "C", head_repo=False)], [push(2, 3)],
+               [push(1, 4), pull(2, "Rust")], [push(1, 5)]]
+    write = events.activity_batch_writer(scratch, most_parts=2)
+    for i, values in enumerate(batches):
+        lines = spark.createDataFrame([(f"2016-03-05-{i}.json.gz", n, v) for n, v in enumerate(values)], EVENT_LINE_SCHEMA)
+        write(lines, i)
+        write(lines, i)  # a retried batch changes nothing
+    rows = sorted((r.repo_base_lang, r.size) for r in events.read_activity(spark, scratch).collect())
+    assert rows == [("Go", 1), ("Go", 2), ("Go", 4), ("Go", 5), ("Rust", 3)]
+    assert len(events.activity_parts(spark, scratch)["2016-03"]) <= 2
+    assert os.path.exists(f"{scratch}/state/langs_summary/batch_id=3")
