@@ -136,11 +136,19 @@ def document_probabilities(params: Params, column: pa.Array, side_by_side: int =
 
 
 def training_sample(docs: DataFrame, per_language: int, snippet: int) -> tuple[list[bytes], list[str]]:
-    """Snippets of up to ``per_language`` documents of every language, none from fold 2."""
-    own = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """Snippets of up to ``per_language`` documents of every language, none from fold 2.
+
+    Languages are counted first. Each then announces only the documents whose
+    hash lies in a share that holds about twice as many as wanted, so what is
+    sorted depends on the number of languages, not on that of documents.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold() != 2))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    shares = usable.groupBy("lang").count().select("lang", (F.lit(2 * per_language * (1 << 40)) / F.col("count")).alias("share"))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - snippet + 1)) + 1
-    rows = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold() != 2))
-            .select("doc_id", "lang", F.substring("text", start.cast("int"), F.lit(snippet)).alias("part"))
+    own = Window.partitionBy("lang").orderBy("place", "doc_id")
+    rows = (usable.join(F.broadcast(shares), "lang").withColumn("place", place).where("place < share")
+            .select("doc_id", "lang", "place", F.substring("text", start.cast("int"), F.lit(snippet)).alias("part"))
             .withColumn("_n", F.row_number().over(own)).where(F.col("_n") <= per_language)
             .orderBy("lang", "_n").collect())
     return [r.part.encode() for r in rows], [r.lang for r in rows]
