@@ -2,8 +2,10 @@
 
 Two documents of similar size that link differ in few shingles. Hashing the
 shingles into more groups than that leaves at least one group equal, so
-documents that share no equal group can't link. What is connected through
-equal groups forms a family. Inside a family, the number of shingles in each
+documents that share no equal group can't link. Some more groups than needed
+let every document ignore its commonest ones, so passages that many documents
+share tie nothing together. What is connected through equal groups forms a
+family. Inside a family, the number of shingles in each
 group is a point; a tree of bounding boxes over these points bounds the
 overlap of two documents by the sum of the coordinates' minima, and the pairs
 that pass are verified on the shingles themselves.
@@ -25,6 +27,7 @@ from techtrends.llm.texts import hashed_words, mix, slices
 from techtrends.sources.tables import read_table
 
 SIZE_STEP = 1.5
+DIRECT = 64  # so few points are compared one by one, without the tree
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -51,65 +54,76 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def group_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the document's shingle groups, one set per size class that the document belongs to.
+    """(signature, size class, spare) for the document's shingle groups, one set per size class that it belongs to.
 
     A class holds documents of certain sizes and the larger ones they may
     link with. Two linked documents of a class differ in at most ``differ``
-    groups, and there are more groups than that. Equal groups may be empty:
-    only a document with enough empty groups to make up all that must be equal
-    announces them.
+    groups, so even without its ``spare`` commonest groups each still has one
+    that both hold. Empty groups count as the commonest; only a document with
+    more of them than it may ignore announces them.
     """
-    n, low, out, number = len(shingles), 1, [], 0
+    n, low, out, number = len(shingles), 1, [np.empty((3, 0), np.uint64)], 0
     while n and low <= n:
         high = max(low, math.ceil(low * SIZE_STEP) - 1)
         largest = high * 100 // percent
         if n <= largest:
             differ = (high + largest) * (100 - percent) // (100 + percent)
-            groups = differ + 2 + differ // 16 if differ else 1
+            groups = differ + 2 + differ // 4 if differ else 1
             group = ((shingles >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
             content = mix(np.add.reduceat(mix(shingles), first))
             own = np.uint64(number) << np.uint64(40)
-            out.append(mix(content ^ mix(own + group[first] + np.uint64(1))))
-            if groups - len(first) >= groups - differ:
+            signatures = mix(content ^ mix(own + group[first] + np.uint64(1)))
+            spare = groups - differ - 1 - (groups - len(first))
+            if spare < 0:
                 empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), group[first])
-                out.append(mix(mix(own + empty + np.uint64(1)) + np.uint64(99)))
+                signatures = np.append(signatures, mix(mix(own + empty + np.uint64(1)) + np.uint64(99)))
+            out.append(np.stack([signatures, *(np.full(len(signatures), x, np.uint64) for x in (number, max(0, spare)))]))
         low, number = high + 1, number + 1
-    return np.concatenate(out) if out else np.empty(0, np.uint64)
+    return np.concatenate(out, axis=1)
 
 
 def _announce(words: int, percent: int, most: int = 2_000_000):
-    """Rows (signature, doc_id); documents that meet within a task are tied there by a signature of their own.
-
-    Copies thus leave a task as one row per signature, however many there are.
-    """
+    """Rows (signature, size_class, docs); documents that meet within a task share a row, however many there are."""
     def gathered(parts: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        ids = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts]).astype(np.int64)
-        signatures = np.concatenate([p[1] for p in parts])
-        order = np.lexsort((ids, signatures)) if len(ids) else np.empty(0, np.int64)
+        ids = np.repeat([p[0] for p in parts], [p[1].shape[1] for p in parts]).astype(np.int64)
+        signatures, size_class, spare = np.concatenate([p[1] for p in parts], axis=1)
+        order = np.lexsort((ids, signatures))
         ids, signatures = ids[order], signatures[order]
-        new = np.concatenate(([True], signatures[1:] != signatures[:-1]))[:len(ids)]
-        first = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))] if len(ids) else ids
-        ties = np.unique(np.stack([ids[~new], first[~new]]), axis=1) if len(ids) else np.empty((2, 0), np.int64)
-        own = mix(mix(ties[0].astype(np.uint64)) + ties[1].astype(np.uint64) * np.uint64(3))
-        return pa.RecordBatch.from_pydict({
-            "signature": np.concatenate([signatures[new], own, own]).view(np.int64),
-            "doc_id": np.concatenate([ids[new], ties[0], ties[1]])})
+        new = np.flatnonzero(np.concatenate(([True], signatures[1:] != signatures[:-1]))[:len(ids)])
+        docs = pa.StructArray.from_arrays([pa.array(ids), pa.array(spare[order].astype(np.int32))], names=["doc_id", "spare"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(signatures[new].view(np.int64)), pa.array(size_class[order][new].astype(np.int32)),
+             pa.ListArray.from_arrays(pa.array(np.append(new, len(ids)).astype(np.int32)), docs)],
+            names=["signature", "size_class", "docs"])
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in slices(batches, "text"):
             for doc, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
                 parts.append((doc, group_signatures(shingles, percent)))
-                held += len(parts[-1][1])
+                held += parts[-1][1].shape[1]
             if held >= most:
                 yield gathered(parts)
                 parts, held = [], 0
-        if parts:
+        if held:
             yield gathered(parts)
     return announce
 
 
+def candidate_ties(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b): ties between documents with an equal group; whatever links is connected through them."""
+    same = Window.partitionBy("signature")
+    commonest = Window.partitionBy("doc_id", "size_class").orderBy(F.desc("n"), "signature")
+    tokens = docs.mapInArrow(_announce(words, percent),
+                             "signature long, size_class int, docs array<struct<doc_id: long, spare: int>>")
+    shared = (tokens.withColumn("n", F.sum(F.size("docs")).over(same))
+              .withColumn("first", F.min(F.col("docs")[0]["doc_id"]).over(same)).where("n > 1"))
+    return (shared.select("signature", "size_class", "n", "first", F.inline("docs"))
+            .withColumn("place", F.row_number().over(commonest)).where("place > spare AND doc_id != first")
+            .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
+
+
 class CountTree:
     """Bounding boxes over count vectors; only upper corners matter for an upper bound of overlaps."""
 
@@ -160,8 +174,14 @@ def family_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     tree, root = CountTree(points), np.arange(len(sets))
     shingles, first = np.concatenate(sets), np.cumsum(sizes) - sizes
     for i, own in enumerate(sets):
-        near = tree.search(points[i], percent * sizes[i] / 100)
-        near = near[(near > i) & (root[near] != root[i])]
+        unmet = ((root != root[i]) & (100 * sizes >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes))
+        unmet[:i] = False
+        near, least = np.flatnonzero(unmet), percent * sizes[i] / 100
+        if len(near) > DIRECT:
+            near = tree.search(points[i], least)
+            near = near[unmet[near]]
+        else:
+            near = near[np.minimum(points[near], points[i]).sum(1) >= least]
         if not len(near):
             continue
         begin = np.cumsum(sizes[near]) - sizes[near]
@@ -201,16 +221,18 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_byte
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where(F.col("doc_id").isNotNull())
-    same = Window.partitionBy("signature").orderBy("doc_id")
-    edges = (known.mapInArrow(_announce(words, percent), "signature long, doc_id long")
-             .select(F.col("doc_id").alias("a"), F.first("doc_id").over(same).alias("b")).where("a != b").distinct())
-    families = connected_components(edges)
+    families = connected_components(candidate_ties(known, words, percent))
+    content = ["family", "hash", "bytes"]
     members = (families.select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
-               .join(known.select("doc_id", F.octet_length("text").alias("bytes")), "doc_id"))
-    cells = grid_cells(members, "family", F.col("doc_id"), cell_bytes)
+               .join(known.select("doc_id", F.xxhash64("text").alias("hash"), F.octet_length("text").alias("bytes")), "doc_id"))
+    members = stored(members, "family-members")
+    texts = members.groupBy(content).agg(F.min("doc_id").alias("doc_id"))
+    copies = (members.join(texts.withColumnRenamed("doc_id", "first"), content).where("doc_id != first")
+              .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    cells = grid_cells(texts.drop("hash"), "family", F.col("doc_id"), cell_bytes)
     links = (known.join(cells, "doc_id").groupBy("cell", "i", "j")
              .applyInArrow(_link_cell(words, percent), "a long, b long"))
-    components = connected_components(stored(links, "links"))
+    components = connected_components(stored(links.union(copies), "links"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
