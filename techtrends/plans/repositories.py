@@ -432,6 +432,51 @@ def language_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_coverage(events, repo_language_lookup(events))
 
 
+def language_migrations(events: DataFrame) -> DataFrame:
+    """Repositories per pair of first and latest known language, by the time written in their events."""
+    at = F.col("created_at")
+    timed = at.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z") & F.try_to_timestamp(at).isNotNull()
+    seen = F.struct("created_at", "repo_base_lang")
+    repos = (events.where(F.col("is_object") & F.col("base_is_text") & F.col("id").isNotNull() & timed)
+             .groupBy("id").agg(F.min(seen).alias("first"), F.max(seen).alias("last")))
+    return (repos.groupBy(F.col("first.repo_base_lang").alias("first_lang"), F.col("last.repo_base_lang").alias("last_lang"))
+            .agg(F.count(F.lit(1)).alias("repos")))
+
+
+def language_migrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which languages repositories move between."""
+    return language_migrations(classified_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- push sizes kept run by run
+
+PUSH_SIZE_RUN_SCHEMA = ("date date, id bigint, repo_base_lang string, repo_head_lang string, fork_lang string, "
+                        "size bigint, run date")
+
+
+def append_push_size_runs(events: DataFrame, store: str) -> None:
+    """Add the push sizes of each archive month in ``events`` to the JSON dataset ``store``.
+
+    A month is a run: its pushes only meet languages seen in its own archive
+    files. A run's rows lie in a folder of their own, which a repeated run
+    replaces as a whole, so its rows are there once; other runs stay as they are.
+    """
+    run = F.try_to_date(F.concat(F.substring("archive", 1, 7), F.lit("-01")), "yyyy-MM-dd")
+    known = F.when(F.col("id").isNotNull() & run.isNotNull(), F.struct(run.alias("run"), F.col("id").alias("id")))
+    by_run = events.withColumn("id", known).where(F.col("id").isNotNull())
+    sizes = push_size_by_repo(by_run, repo_language_lookup(by_run))
+    rows = sizes.select("date", "id.id", "repo_base_lang", "repo_head_lang", "fork_lang", "size", "id.run")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").json(store)
+
+
+def append_push_size_runs_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The growing push-size dataset after one run for every archive month."""
+    store = store or work_path(spark, "push-size-runs")
+    append_push_size_runs(staged_lines(spark, data_dir), store)
+    return (spark.read.schema(PUSH_SIZE_RUN_SCHEMA).json(store)
+            .select("run", "date", "id", "repo_base_lang", "repo_head_lang", "fork_lang", "size"))
+
+
 # ---------------------------------------------------------------- lookup merged run by run
 
 def _committed_parts(spark: SparkSession, store: str) -> list[int]:
