@@ -46,7 +46,12 @@ def _signature(shift: int) -> Column:
 
 
 def line_sets(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """One row per line with ``min_words`` distinct words: where it is, its set's id, size, signatures and rare words."""
+    """One row per line with ``min_words`` distinct words: where it is, its set's id, size, signatures and rare words.
+
+    Sets so small that one word more or less makes them too different match
+    only equal sets. Those have the same id, so they need no rare words. Their
+    id comes from the full hashes, as nothing verifies it later.
+    """
     rarity = _rarity(docs)
     token = lambda h: (F.shiftleft(F.get(rarity, F.shiftrightunsigned(h, 64 - RARITY_BITS).cast("int")), 48)
                        .bitwiseOR(F.shiftrightunsigned(h, 16)))
@@ -55,10 +60,12 @@ def line_sets(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
     lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .select("doc_id", "line_no", F.explode(F.array(hashes)).alias("hashes"))
              .where(F.size("hashes") >= min_words)
-             .select("doc_id", "line_no", F.explode(F.array(F.array_sort(F.transform("hashes", token)))).alias("tokens"))
+             .withColumn("alone", F.size("hashes") * 100 < (F.size("hashes") + 1) * percent)
+             .select("doc_id", "line_no", "alone", F.when(F.col("alone"), F.xxhash64(F.array_sort("hashes"))).alias("exact"),
+                     F.explode(F.array(F.array_sort(F.transform("hashes", token)))).alias("tokens"))
              .withColumn("size", F.size("tokens")))
-    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    return lines.select("doc_id", "line_no", F.xxhash64("tokens").alias("id"), "size", _signature(0).alias("bits_a"),
+    prefix = F.when(F.col("alone"), 0).otherwise(F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+    return lines.select("doc_id", "line_no", F.coalesce("exact", F.xxhash64("tokens")).alias("id"), "size", _signature(0).alias("bits_a"),
                         F.when(F.col("size") > SHORT, _signature(6)).otherwise(0).alias("bits_b"),
                         F.transform(F.slice("tokens", F.lit(1), prefix.cast("int")),
                                     lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int")).alias("rare"))
@@ -84,7 +91,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .where(both * 100 >= (F.size("x.words") + F.size("y.words") - both) * percent).select("later").distinct())
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80) -> DataFrame:
     """(doc_id, line_no) of every line that repeats an earlier one, by order of doc_id, then line.
 
     Lines with equal word sets are one class from the start. Classes first
@@ -120,11 +127,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> Da
             .where(F.col("later").isNotNull() | (at != F.col("first"))).select("doc_id", "line_no"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80) -> DataFrame:
     """``docs`` with all columns, the text without lines that repeat an earlier one, and n_lines_removed.
 
     Lines are compared by their distinct words, as written, from ``min_words``
-    of them on; shorter lines stay. Two lines match when ``percent`` or more
+    of them on; shorter lines stay, as do blank ones. Two lines match when ``percent`` or more
     of their words are common. "Earlier" goes by doc_id, then by line. Null
     texts stay null. ``doc_id`` should identify a row: rows without one are
     left as they are, rows that share one lose the same lines.
