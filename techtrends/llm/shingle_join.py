@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from techtrends.llm.components import connected_components
 from techtrends.llm.grid import grid_cells
 from techtrends.llm.stored import stored
-from techtrends.llm.texts import hashed_words, mix, slices
+from techtrends.llm.texts import WORD_PATTERN, hashed_words, mix, slices
 from techtrends.sources.tables import read_table
 
 SIZE_STEP = 1.5
@@ -245,7 +245,14 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_byte
 
 
 def one_per_component(docs: DataFrame, **options) -> DataFrame:
-    """The documents without those linked to one with a smaller doc_id; all columns stay."""
+    """The documents without those linked to one with a smaller doc_id; all columns stay.
+
+    Of rows with the same doc_id and text one stays. Rows that have neither a
+    doc_id nor a word are not known to be the same, so all of them stay.
+    """
+    unknown = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
+    docs = stored(docs.withColumn("_unknown", F.when(unknown, F.monotonically_increasing_id()))
+                  .dropDuplicates(["doc_id", "text", "_unknown"]).drop("_unknown"), "documents")
     linked = (link_documents(docs, **options).where("doc_id != component_id")
               .select(F.col("doc_id").alias("_linked")).distinct())
     return docs.join(linked, F.col("doc_id") == F.col("_linked"), "left_anti")

@@ -65,17 +65,40 @@ def mix_sources(docs: DataFrame, seed: int = 17, volume: float = 1.5, most_epoch
     are its target rounded to a whole number. Draws depend only on ``seed``
     and the document, so reruns agree. A null text has size 0, null sources
     form one source, an empty table gives an empty result. Rows that repeat a
-    document are rows of their own.
+    document or have no doc_id are rows of their own, each with its own draw.
     """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    return _row_shares(rows, seed, volume, most_epochs, docs_per_range).drop("_row")
+
+
+def _with_keys(sized: DataFrame) -> DataFrame:
+    """``sized`` and the sampling key of every row.
+
+    Equal rows are numbered, so that each has a key of its own. They are
+    counted within their part of the table first: a row that is repeated
+    millions of times is numbered by many tasks.
+    """
+    earlier = Window.partitionBy("same").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (sized.groupBy("same", "part").count().withColumn("before", F.sum("count").over(earlier))
+              .where("before > 0").drop("count"))
+    nth = F.row_number().over(Window.partitionBy("same", "part").orderBy("_row")) + F.coalesce("before", F.lit(0))
+    uniform = (F.shiftrightunsigned(F.xxhash64("same", "nth"), 11) + 0.5) / F.lit(2.0 ** 53)
+    return (sized.join(before, ["same", "part"], "left").withColumn("nth", nth)
+            .withColumn("key", -F.log(uniform) / F.col("weight")).drop("part", "before", "weight"))
+
+
+def _row_shares(rows: DataFrame, seed: int = 17, volume: float = 1.5, most_epochs: float = 2.0,
+                docs_per_range: int = 5000) -> DataFrame:
+    """``mix_sources`` for rows that have an id of their own, ``_row``, which the result has as well."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", "text", size.alias("size"))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(2.0 ** 53)
-    key = -F.log(uniform) / quality_weight(F.col("text"), F.col("size"))
-    sized = stored(sized.select("doc_id", "source", "size", key.alias("key")), "mixing")
+    same = F.xxhash64(F.lit(seed), "doc_id", F.col("source").isNull(), "source", "text")
+    sized = rows.select("_row", "doc_id", "source", "text", size.alias("size"), same.alias("same"))
+    sized = stored(sized.select("_row", F.shiftright("_row", 33).alias("part"), "doc_id", "source", "size", "same",
+                                quality_weight(F.col("text"), F.col("size")).alias("weight")), "mixing")
 
     budgets = source_budgets(sized, volume, most_epochs).withColumnRenamed("source", "of")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    drawn = (sized.join(budgets, F.col("source").eqNullSafe(F.col("of")))
+    drawn = (_with_keys(sized).join(budgets, F.col("source").eqNullSafe(F.col("of")))
              .withColumn("epochs", epochs)
              .withColumn("rest", F.round(F.col("target")).cast("long") - F.col("epochs") * F.col("source_size"))
              .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n_docs") / docs_per_range))))
@@ -83,10 +106,10 @@ def mix_sources(docs: DataFrame, seed: int = 17, volume: float = 1.5, most_epoch
     starts = (drawn.groupBy("of", "range").agg(F.sum("size").alias("range_size"))
               .select(F.col("of").alias("s_of"), F.col("range").alias("s_range"),
                       F.coalesce(F.sum("range_size").over(ranges), F.lit(0)).alias("start")))
-    within = Window.partitionBy("of", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("of", "range").orderBy("key", "same", "nth").rowsBetween(Window.unboundedPreceding, -1)
     left = F.col("rest") - F.col("start") - F.coalesce(F.sum("size").over(within), F.lit(0))
     return (drawn.join(starts, F.col("of").eqNullSafe(F.col("s_of")) & (F.col("range") == F.col("s_range")))
-            .select("doc_id", "size", "source_size", "target",
+            .select("_row", "doc_id", "size", "source_size", "target",
                     (F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left)))
                     .cast("long").alias("taken")))
 
@@ -95,15 +118,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: one row per time a document is taken.
 
     The document at which a source's budget ends is cut after the words taken
-    of it. ``doc_id`` must identify a document; documents of size 0 go.
+    of it; documents of size 0 go. Rows are told apart by an id that is stored
+    with them, so doc_id may be null or repeated.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").select(F.col("doc_id").alias("_id"), "size", "taken")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing")
+    taken = _row_shares(numbered, **options).where("taken > 0").select(F.col("_row").alias("_id"), "size", "taken")
     whole, cut = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     part = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
     copies = F.concat(F.array_repeat(F.col("text"), whole.cast("int")),
                       F.when(cut > 0, F.array(F.array_join(F.slice(part, 1, cut.cast("int")), "")))
                       .otherwise(F.array().cast("array<string>")))
-    rows = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(copies))
+    rows = numbered.join(taken, F.col("_row") == F.col("_id")).withColumn("_copy", F.explode(copies))
     return rows.select(*[F.col("_copy").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
