@@ -50,7 +50,8 @@ def _tile_top(k: int, scale: int):
                 asked = query_ids[first:first + 256]
                 part = queries.column("vector").slice(first, 256).combine_chunks()
                 scores = inner_products(_matrix(part, scale), vectors)
-                n = min(k + 1, len(ids))  # the query itself may be among them
+                scores[asked[:, None] == ids] = np.iinfo(np.int64).min  # however often the query itself is stored
+                n = min(k, len(ids))
                 bound = np.partition(scores, len(ids) - n, axis=1)[:, len(ids) - n]
                 for q, row, least in zip(asked, scores, bound):
                     best = np.flatnonzero(row >= least)
