@@ -72,11 +72,18 @@ def line_sets(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Length and signature filters for two sets of similarity ``percent`` or more."""
+    """Length, position and signature filters for two sets of similarity ``percent`` or more.
+
+    Both sets have the same order. So words before the shared one (at
+    ``place``) can only equal words before it, and later words only later ones.
+    """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+    place_a, place_b = F.col(f"{a}.place"), F.col(f"{b}.place")
+    common = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
     differ = (size_a + size_b) * (100 - percent) / (100 + percent)
     near = lambda bits: F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) <= differ
-    return ((size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent) & near("bits_a")
+    return ((size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent)
+            & (common * (100 + percent) >= (size_a + size_b) * percent) & near("bits_a")
             & ((F.least(size_a, size_b) <= SHORT) | near("bits_b")))
 
 
@@ -103,10 +110,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80) -> Da
     lines = stored(line_sets(docs, min_words, percent), "lines")
     whole = F.struct("doc_id", "line_no", "size", "bits_a", "bits_b", "rare")
     classes = stored(lines.groupBy("id").agg(F.min(whole).alias("one")).select("id", "one.*"), "line-sets")
-    line = F.struct("doc_id", "line_no", "size", "bits_a", "bits_b")
+    line = F.struct("doc_id", "line_no", "size", "bits_a", "bits_b", "place")
     x, y = (F.struct(F.col(f"{s}.doc_id").alias("doc_id"), F.col(f"{s}.line_no").alias("line_no")) for s in ("x", "y"))
 
-    few = classes.select(F.explode(F.slice("rare", 1, 3)).alias("word"), line.alias("y"))
+    few = classes.select("*", F.posexplode(F.slice("rare", 1, 3)).alias("place", "word")).select("word", line.alias("y"))
     firsts = few.groupBy("word").agg(F.min("y").alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = few.join(firsts, "word").where((x != y) & _may_match("x", "y", percent))
     met = stored(met.select(x.alias("earlier"), y.alias("later")).distinct(), "line-pairs")
@@ -115,8 +122,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80) -> Da
     # Of two similar sets the smaller one shares a word among fewer of its rare ones
     short = F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1
     sets = classes.join(settled, at == F.col("later"), "left").withColumn("open", F.col("later").isNull())
-    smaller = sets.select(F.explode(F.slice("rare", F.lit(1), short.cast("int"))).alias("word"), line.alias("x"), F.col("open").alias("x_open"))
-    larger = sets.select(F.explode("rare").alias("other"), line.alias("y"), F.col("open").alias("y_open"))
+    smaller = (sets.select("*", F.posexplode(F.slice("rare", F.lit(1), short.cast("int"))).alias("place", "word"))
+               .select("word", line.alias("x"), F.col("open").alias("x_open")))
+    larger = (sets.select("*", F.posexplode("rare").alias("place", "other"))
+              .select("other", line.alias("y"), F.col("open").alias("y_open")))
     by_size = F.struct("x.size", "x.doc_id", "x.line_no") < F.struct("y.size", "y.doc_id", "y.line_no")
     pairs = smaller.join(larger, (F.col("word") == F.col("other")) & by_size & _may_match("x", "y", percent)
                          & F.when(x < y, F.col("y_open")).otherwise(F.col("x_open")))
