@@ -13,11 +13,6 @@ def filter_period(df: DataFrame, column: str, start, end=None) -> DataFrame:
     return df.where(cond)
 
 
-def filter_languages(df: DataFrame, column: str, names: list[str]) -> DataFrame:
-    """Keep a case-sensitive watch list."""
-    return df.where(F.col(column).isin(*names))
-
-
 def filter_threshold(df: DataFrame, column: str, minimum) -> DataFrame:
     """Rows whose ``column`` is strictly above ``minimum``; nulls drop."""
     return df.where(F.col(column) > F.lit(minimum))

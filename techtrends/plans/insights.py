@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from techtrends.functions.mentions import not_retweet
 from techtrends.functions.xml import integer_text
+from techtrends.operators.quantiles import exact_quantiles
 from techtrends.operators.ranking import top_k_ranked
 from techtrends.plans import mentions, questions, repositories, trends
 from techtrends.session import work_path
-from techtrends.sinks import write_csv_single
+from techtrends.sinks import staged, write_csv_single
 from techtrends.sources.files import scan_csv_header
 from techtrends.sources.tables import tweet_feed
 
@@ -69,10 +70,10 @@ def answer_times(posts: DataFrame) -> DataFrame:
                .agg(F.min("created").alias("answered")))
     tags = F.array_distinct(F.regexp_extract_all(F.col("Tags"), F.lit(r"<([^<>]*)>"), F.lit(1)))
     asked = dated.where("PostTypeId = '1'").select("id", "created", tags.alias("tags")).join(answers, "id", "left")
-    hours = (F.col("answered") - F.col("created")) / F.lit(3.6e9)
-    return (asked.select(F.explode("tags").alias("tag"), hours.alias("hours")).groupBy("tag")
-            .agg(F.count(F.lit(1)).alias("questions"), F.count("hours").alias("answered"),
-                 F.median("hours").alias("median_hours")))
+    waits = staged(asked.select(F.explode("tags").alias("tag"), (F.col("answered") - F.col("created")).alias("wait")), "waits")
+    medians = exact_quantiles(waits, ["tag"], "wait", [0.5])
+    return (waits.groupBy("tag").agg(F.count(F.lit(1)).alias("questions"), F.count("wait").alias("answered"))
+            .join(medians, "tag", "left").select("tag", "questions", "answered", (F.col("quantiles")[0] / F.lit(3.6e9)).alias("median_hours")))
 
 
 def insight_report(tags: DataFrame, languages: DataFrame, countries: DataFrame, human: DataFrame) -> DataFrame:

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 from techtrends.functions.mentions import any_flag, geolocated, keyword_flags, not_retweet
 from techtrends.operators.ranking import top_n_with_others
-from techtrends.schemas import (ALL_MENTION_SCHEMA, CSV_OPTIONS, CSV_READ_OPTIONS, GEO_MENTION_SCHEMA, MENTION_FLAGS,
-                                MENTION_KEYWORDS)
+from techtrends.schemas import ALL_MENTION_SCHEMA, GEO_MENTION_SCHEMA, MENTION_FLAGS, MENTION_KEYWORDS
 from techtrends.session import work_path
-from techtrends.sinks import append_log, write_csv_batch
+from techtrends.sinks import append_log, csv_writer, write_csv_batch
 from techtrends.sources.files import scan_csv_schema
 from techtrends.sources.tables import tweet_feed
 
@@ -184,8 +183,7 @@ def read_day_batches(spark: SparkSession, root: str, labels: list[str]) -> DataF
     """Rows of the headerless geo batches ``<root>/batch=<label>`` with their ``batch`` date."""
     schema = T.StructType([*GEO_MENTION_SCHEMA.fields, T.StructField("batch", T.DateType())])
     paths = [f"{root.rstrip('/')}/batch={label}" for label in labels]
-    return (spark.read.schema(schema).options(header="false", basePath=root, **CSV_READ_OPTIONS)
-            .csv(paths))
+    return scan_csv_schema(spark, paths, schema, basePath=root)
 
 
 def consolidate_mention_batches(spark: SparkSession, batch_root: str, target: str) -> dict:
@@ -218,9 +216,9 @@ def consolidate_mention_batches(spark: SparkSession, batch_root: str, target: st
     if pending:
         rows = read_day_batches(spark, batch_root, pending).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (rows.select("batch", "country", "lang", *MENTION_FLAGS).write
+            (csv_writer(rows.select("batch", "country", "lang", *MENTION_FLAGS), header=True)
              .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .options(header="true", **CSV_OPTIONS).partitionBy("batch").csv(f"{target.rstrip('/')}/data"))
+             .partitionBy("batch").csv(f"{target.rstrip('/')}/data"))
             per_batch = {str(r["batch"]): int(r["n"]) for r in
                          rows.groupBy("batch").agg(F.count(F.lit(1)).alias("n")).collect()}
         finally:
@@ -246,7 +244,7 @@ def read_consolidated(spark: SparkSession, target: str) -> DataFrame:
     path = hadoop(data)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], schema).select("batch", "country", "lang", *MENTION_FLAGS)
-    df = spark.read.schema(schema).options(header="true", basePath=data, **CSV_READ_OPTIONS).csv(data)
+    df = scan_csv_schema(spark, data, schema, header="true")
     return df.select("batch", "country", "lang", *MENTION_FLAGS)
 
 

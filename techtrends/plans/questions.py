@@ -14,10 +14,10 @@ from techtrends.functions.dates import utc_date, utc_timestamp
 from techtrends.functions.xml import COMPLETE_ELEMENT, integer_text
 from techtrends.operators.ranking import drop_first_period, top_k_ranked
 from techtrends.operators.reshape import column_totals, pivot_unique, yearly_totals
-from techtrends.schemas import (CSV_OPTIONS, POST_ATTRIBUTES, POST_TAG_ATTRIBUTES, TAG_ATTRIBUTES,
+from techtrends.schemas import (POST_ATTRIBUTES, POST_TAG_ATTRIBUTES, TAG_ATTRIBUTES,
                                 TAG_MONTH_SCHEMA, TAG_WATCH_LIST)
 from techtrends.session import work_path
-from techtrends.sinks import write_json
+from techtrends.sinks import csv_writer, write_json
 from techtrends.sources.files import scan_csv_schema, scan_json
 from techtrends.sources.tables import dump_lines
 from techtrends.sources.xml_dump import xml_rows
@@ -194,7 +194,7 @@ def tag_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_tag_month_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> str:
     """Write the monthly tag statistics as the headerless tag-month CSV; returns its path."""
     out = out or work_path(spark, "tag-month-csv")
-    tag_month_stats(spark, data_dir).write.mode("overwrite").options(header="false", **CSV_OPTIONS).csv(out)
+    csv_writer(tag_month_stats(spark, data_dir)).mode("overwrite").csv(out)
     return out
 
 

@@ -23,9 +23,9 @@ from techtrends.functions.events import (BASE_LANG_PATH, FORK_LANG_PATH, HEAD_LA
                                          parse_object, route_of, text_at)
 from techtrends.operators.joins import not_in, skew_join
 from techtrends.operators.shaping import evaluate_once
-from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, CSV_OPTIONS, LANGS_SCHEMA, LOOKUP_SCHEMA
+from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, LANGS_SCHEMA, LOOKUP_SCHEMA
 from techtrends.session import work_path
-from techtrends.sinks import write_parquet
+from techtrends.sinks import write_csv_single, write_parquet
 from techtrends.sources.files import scan_json
 from techtrends.sources.tables import repo_event_lines
 
@@ -389,7 +389,7 @@ def language_activity_job(spark: SparkSession, data_dir: str, out: str | None =
     stored = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{root}/activity_parquet")
     if mode == "distinct":
         stored.coalesce(1).write.json(f"{root}/activity_json")
-        stored.coalesce(1).write.options(header="true", **CSV_OPTIONS).csv(f"{root}/activity_csv")
+        write_csv_single(stored, f"{root}/activity_csv")
     return stored
 
 

@@ -18,7 +18,7 @@ from techtrends.operators.stats import describe_numeric
 from techtrends.plans.repositories import EVENTS_CTE as _EV, activity
 from techtrends.schemas import LANGUAGE_WATCH_LIST
 from techtrends.session import work_path
-from techtrends.sinks import write_csv_single
+from techtrends.sinks import staged, write_csv_single
 from techtrends.sources.files import scan_csv_header
 
 
@@ -159,7 +159,7 @@ def activity_edge_rows_job(spark: SparkSession, data_dir: str, n: int = 5) -> Da
 
 def describe_push_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the activity sizes."""
-    return describe_numeric(activity(spark, data_dir), "size", exact=True)
+    return describe_numeric(staged(activity(spark, data_dir), "activity"), "size", exact=True)
 
 
 def describe_push_sizes_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,4 @@ ACTIVITY_SCHEMA = T.StructType([
 
 # How text is kept unchanged in CSV: spaces stay, quotes are doubled, and null differs from empty text.
 CSV_OPTIONS = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false"}
-# Reading also joins quoted values that span lines, so a file is read by one task.
-CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true"}
+               "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}

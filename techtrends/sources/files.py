@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from techtrends.schemas import CSV_READ_OPTIONS
+from techtrends.functions.breaks import restored_breaks
+from techtrends.schemas import CSV_OPTIONS
 
 
 def scan_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -22,15 +23,18 @@ def drop_corrupt(df: DataFrame) -> DataFrame:
     return df.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
 
 
-def scan_csv_schema(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Headerless CSV with declared, nullable column types."""
-    return spark.read.schema(schema).options(header="false", **CSV_READ_OPTIONS).csv(path)
+def scan_csv_schema(spark: SparkSession, path: str | list[str], schema, **options: str) -> DataFrame:
+    """Headerless CSV, as the sinks write it, with declared, nullable column types.
+
+    Every line is a record, so a large file is read by many tasks.
+    """
+    return restored_breaks(spark.read.schema(schema).options(**{"header": "false", **CSV_OPTIONS, **options}).csv(path))
 
 
 def scan_csv_header(spark: SparkSession, path: str, columns: list[str] | None = None,
                     schema=None) -> DataFrame:
     """CSV with a header line; declared types when given, else inferred."""
-    reader = spark.read.options(header="true", **CSV_READ_OPTIONS)
+    reader = spark.read.options(header="true", **CSV_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    df = reader.csv(path)
+    df = restored_breaks(reader.csv(path))
     return df.select(*columns) if columns else df

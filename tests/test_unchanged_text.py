@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from techtrends.functions.events import integer_at, parse_object
 from techtrends.functions.xml import element_attributes, integer_text
 from techtrends.plans import mentions, questions, repositories, trends
-from techtrends.sinks import write_csv_batch
-from techtrends.sources.files import scan_csv_schema
+from techtrends.sinks import csv_writer, write_csv_batch
+from techtrends.sources.files import scan_csv_header, scan_csv_schema
 
 
 def test_only_one_whole_object_is_accepted(spark):
@@ -40,6 +40,22 @@ def test_csv_keeps_text(spark, scratch):
     assert [r.t for r in scan_csv_schema(spark, path, "i int, t string").orderBy("i").collect()] == texts
 
 
+def test_csv_files_are_split_between_tasks(spark, scratch):
+    texts = ["two\nlines\r\n", "\\n", "\\", "\\\n\\b", "\\N", None, "", 'a "quoted, text"\n', "plain"]
+    rows = spark.createDataFrame([(i, texts[i % len(texts)]) for i in range(2000)], "i int, t string")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for header in (False, True):
+        path = f"{scratch}/{header}"
+        csv_writer(rows.coalesce(1), header).csv(path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        try:
+            back = (scan_csv_header if header else scan_csv_schema)(spark, path, schema="i int, t string")
+            assert back.rdd.getNumPartitions() > 3
+            assert sorted(map(tuple, back.collect())) == [(i, texts[i % len(texts)]) for i in range(2000)]
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
 def test_an_interrupted_lookup_merge_is_replaced(spark, scratch):
     event = '{"type": "ForkEvent", "repo": {"id": 5}, "payload": {"forkee": {"language": "C"}}}'
     lines = spark.createDataFrame([("2016-01-01-0.json.gz", 1, event, "r1")], "archive string, line_no long, value string, run string")
