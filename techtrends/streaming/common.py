@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 
@@ -68,3 +70,51 @@ def read_latest(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(f"{path.rstrip('/')}/batch_id={max(versions)}")
+
+
+# ---------------------------------------------------------------- state that grows batch by batch
+
+def covering_folders(path: str, start: int, stop: int, fan: int = 10) -> list[str]:
+    """The fewest folders of a state table that hold the batches from ``start`` to ``stop - 1``.
+
+    The folder ``level=k/batch_id=n`` holds ``fan`` to the power k batches, n being the last.
+    """
+    folders = []
+    while start < stop:
+        level, span = 0, 1
+        while start % (span * fan) == 0 and start + span * fan <= stop:
+            level, span = level + 1, span * fan
+        folders.append(f"{path}/level={level}/batch_id={start + span - 1}")
+        start += span
+    return folders
+
+
+def read_state(spark: SparkSession, path: str, schema, start: int, stop: int, fan: int = 10) -> DataFrame:
+    """Rows that the batches from ``start`` to ``stop - 1`` added to a state table."""
+    # One by one, as partitioned folders can't be read together unless they share a table's root
+    folders = [spark.read.schema(schema).parquet(f) for f in covering_folders(path, start, stop, fan)]
+    return reduce(DataFrame.unionByName, folders) if folders else spark.createDataFrame([], schema)
+
+
+def write_state(rows: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (), fan: int = 10) -> None:
+    """Add a batch's rows to a state table, a set of rows kept in levels.
+
+    Whenever ``fan`` folders of a level are full, their rows are merged into one
+    folder of the next, so a batch reads a number of folders that grows with
+    the logarithm of its id. Merged folders stay, as a retried batch may read
+    them. The batch's own folder is written last: once it is there, so are the
+    merged ones. A retried batch replaces its folders.
+    """
+    span, level = fan, 1
+    while (batch_id + 1) % span == 0:
+        earlier = read_state(rows.sparkSession, path, rows.schema, batch_id + 1 - span, batch_id, fan)
+        (earlier.unionByName(rows).distinct().write.mode("overwrite").partitionBy(*partition_by)
+         .parquet(f"{path}/level={level}/batch_id={batch_id}"))
+        span, level = span * fan, level + 1
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/level=0/batch_id={batch_id}")
+
+
+def last_state(spark: SparkSession, path: str) -> int:
+    """The id of the last batch that a state table has, -1 without any."""
+    batches = [int(name.split("=")[1]) for name in list_folders(spark, f"{path}/level=0", "batch_id=")]
+    return max((n for n in sorted(batches)[-2:] if exists(spark, f"{path}/level=0/batch_id={n}/_SUCCESS")), default=-1)

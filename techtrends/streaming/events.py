@@ -10,12 +10,12 @@ from techtrends.plans.repositories import (LANGUAGE_ACTIVITY_SQL, ROUTE_REPO_EVE
                                            recovered_rows, repair_langs, routed_text)
 from techtrends.schemas import ACTIVITY_SCHEMA, EVENT_LINE_SCHEMA, LANGS_SCHEMA
 from techtrends.session import work_path
-from techtrends.streaming.common import file_stream, list_folders, read_batches, run_to_end, write_batch
+from techtrends.streaming.common import (file_stream, last_state, list_folders, read_batches, read_state, run_to_end,
+                                         write_batch, write_state)
 
-ID_MONTH_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("month", T.StringType())])
-PUSH_STATE_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("size", T.LongType()),
-                                  T.StructField("time", T.DateType()), T.StructField("month", T.StringType()),
-                                  T.StructField("batch_id", T.LongType())])
+ID_MONTH_SCHEMA = "id bigint, month string"
+PUSH_STATE_SCHEMA = "id bigint, size bigint, time date, month string"
+VERSION_SCHEMA = "month string, replaces boolean, filled boolean, v bigint"
 ROUTE_SCHEMA = T.StructType([T.StructField("archive", T.StringType()),
                              T.StructField("line_no", T.LongType()),
                              T.StructField("route", T.StringType())])
@@ -67,92 +67,80 @@ def _month(time) -> F.Column:
     return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
 
 
-def _upto(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Language rows of all batches up to ``batch_id``: the newest summary of earlier ones, then single batches."""
-    summaries = [int(name.split("=")[1]) for name in list_folders(spark, f"{path}_summary", "batch_id=")]
-    newest = max((n for n in summaries if n < batch_id), default=-1)
-    rows = read_batches(spark, path, LANGS_SCHEMA).where(F.col("batch_id").between(newest + 1, batch_id))
-    if newest < 0:
-        return rows
-    summary = spark.read.schema(LANGS_SCHEMA).parquet(f"{path}_summary/batch_id={newest}")
-    return rows.unionByName(summary.withColumn("batch_id", F.lit(newest).cast("long")))
-
-
-def activity_batch_writer(root: str, most_parts: int = 100):
+def activity_batch_writer(root: str, most_parts: int = 100, fan: int = 10):
     """``foreachBatch`` function keeping the activity table equal to a full rebuild.
 
-    State, written per batch id (a retried batch overwrites its own folders):
+    State, kept in levels so that a batch reads few folders however many came before:
 
     * ``state/pushes``: distinct push keys (id, time, size), partitioned by month;
     * ``state/id_months``: which months each repository has pushes in;
-    * ``state/langs`` and ``state/recovered``: routable and recovered language rows,
-      summed up in one folder after every ``most_parts`` batches.
+    * ``state/langs`` and ``state/recovered``: routable and recovered language rows;
+    * ``state/versions``: which months each batch wrote.
 
     A batch adds only the rows that the table lacks: its own pushes with their
     languages, and earlier pushes of repositories that gained a language. A
     month is written anew only when a language is withdrawn from a repository
     with pushes in it, or when it consists of ``most_parts`` parts. Rows go to
-    ``activity/v=<batch id>``; a manifest committed last lists the version's
+    ``activity/v=<batch id>``; the batch's versions, committed last, list its
     months and whether it adds to them or replaces them.
     """
     state = f"{root}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        save = lambda rows, name, *by: write_state(rows, f"{state}/{name}", batch_id, by, fan)
+        own = lambda name, schema: read_state(spark, f"{state}/{name}", schema, batch_id, batch_id + 1, fan)
+        before = lambda name, schema: read_state(spark, f"{state}/{name}", schema, 0, batch_id, fan)
+        upto = lambda name, schema: read_state(spark, f"{state}/{name}", schema, 0, batch_id + 1, fan)
+
         classified = classify_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             pushes = commit_rows(classified).distinct().withColumn("month", _month(F.col("time")))
-            (pushes.write.mode("overwrite").partitionBy("month")
-             .parquet(f"{state}/pushes/batch_id={batch_id}"))
-            write_batch(pushes.select("id", "month").distinct(), f"{state}/id_months", batch_id)
-            write_batch(lang_rows(classified).distinct(), f"{state}/langs", batch_id)
-            write_batch(recovered_rows(classified).distinct(), f"{state}/recovered", batch_id)
+            save(pushes, "pushes", "month")
+            save(pushes.select("id", "month").distinct(), "id_months")
+            save(lang_rows(classified).distinct(), "langs")
+            save(recovered_rows(classified).distinct(), "recovered")
             new_months = {r["month"] for r in pushes.select("month").distinct().collect()}
         finally:
             classified.unpersist()
 
-        langs, recovered = (_upto(spark, f"{state}/{name}", batch_id) for name in ("langs", "recovered"))
-        is_new = F.col("batch_id") == batch_id
-        named = langs.where(is_new).select("id").union(recovered.where(is_new).select("id")).distinct()
+        named = own("langs", LANGS_SCHEMA).select("id").union(own("recovered", LANGS_SCHEMA).select("id")).distinct()
 
         def pairs(rows) -> DataFrame:
             """Languages of the repositories that this batch names, from the chosen state rows."""
-            return language_pairs(repair_langs(*(s.where(rows).drop("batch_id").distinct().join(named, "id", "left_semi")
-                                                 for s in (langs, recovered))))
+            return language_pairs(repair_langs(*(rows(name, LANGS_SCHEMA).distinct().join(named, "id", "left_semi")
+                                                 for name in ("langs", "recovered"))))
 
-        before, after = pairs(~is_new), pairs(F.lit(True))
-        gained = after.exceptAll(before)
-        id_months = read_batches(spark, f"{state}/id_months", ID_MONTH_SCHEMA)
+        known_pairs, all_pairs = pairs(before), pairs(upto)
+        gained = all_pairs.exceptAll(known_pairs)
+        id_months = upto("id_months", ID_MONTH_SCHEMA)
 
         def months_of(repositories: DataFrame) -> set[str]:
             found = id_months.join(repositories.select("id").distinct(), "id").select("month").distinct()
             return {r["month"] for r in found.collect()}
 
-        parts = activity_parts(spark, root, batch_id)
+        parts = activity_parts(spark, root, batch_id, fan)
         late = months_of(gained)
         full = {m for m in new_months | late if len(parts.get(m, ())) >= most_parts}
-        replaced = months_of(before.exceptAll(after)) | full
+        replaced = months_of(known_pairs.exceptAll(all_pairs)) | full
         added = (new_months | late) - replaced
+        filled: set[str] = set()
         if replaced or added:
-            stored = (spark.read.schema(PUSH_STATE_SCHEMA).option("basePath", f"{state}/pushes")
-                      .parquet(f"{state}/pushes"))
-            repaired = repair_langs(langs.drop("batch_id").distinct(), recovered.drop("batch_id").distinct())
+            repaired = repair_langs(*(upto(name, LANGS_SCHEMA).distinct() for name in ("langs", "recovered")))
             gained = gained.select("id", F.col("language").alias("repo_base_lang"),
                                    F.lit(None).cast("string").alias("repo_head_lang"))
-            own = language_activity(stored.where(is_new & F.col("month").isin(*added)), repaired)
-            earlier = language_activity(stored.where(F.col("month").isin(*(late - replaced))), gained)
+            in_months = lambda rows, months: rows("pushes", PUSH_STATE_SCHEMA).where(F.col("month").isin(*months))
+            fresh = language_activity(in_months(own, added), repaired)
+            earlier = language_activity(in_months(upto, late - replaced), gained)
             known = read_parts(spark, root, {m: parts[m] for m in added if m in parts})
-            anew = language_activity(stored.where(F.col("month").isin(*replaced)), repaired)
-            table = own.union(earlier).subtract(known).union(anew)
+            anew = language_activity(in_months(upto, replaced), repaired)
+            table = fresh.union(earlier).subtract(known).union(anew)
             (table.withColumn("month", _month(F.col("time"))).write.mode("overwrite").partitionBy("month")
              .parquet(f"{root}/activity/v={batch_id}"))
             filled = {name[6:] for name in list_folders(spark, f"{root}/activity/v={batch_id}", "month=")}
-            manifest = spark.createDataFrame([(m, m in replaced, m in filled) for m in sorted(replaced | added)],
-                                             "month string, replaces boolean, filled boolean")
-            manifest.coalesce(1).write.mode("overwrite").json(f"{root}/activity_manifest/v={batch_id}")
-        if (batch_id + 1) % most_parts == 0:
-            for name, rows in (("langs", langs), ("recovered", recovered)):
-                write_batch(rows.drop("batch_id").distinct(), f"{state}/{name}_summary", batch_id)
+        versions = spark.createDataFrame([(m, m in replaced, m in filled, batch_id) for m in sorted(replaced | added)],
+                                         VERSION_SCHEMA)
+        save(versions.coalesce(1), "versions")
     return write
 
 
@@ -162,19 +150,15 @@ def run_language_activity(spark: SparkSession, folder: str, root: str, checkpoin
     run_to_end(stream.writeStream.foreachBatch(activity_batch_writer(root)), checkpoint)
 
 
-def activity_parts(spark: SparkSession, root: str, before: int | None = None) -> dict[str, list[int]]:
+def activity_parts(spark: SparkSession, root: str, before: int | None = None, fan: int = 10) -> dict[str, list[int]]:
     """The versions that make up each month: the last that replaced it and those that added to it since.
 
-    With ``before``, only versions of earlier batches count. The manifests hold
-    one small row per version and month.
+    With ``before``, only versions of earlier batches count. There is one small
+    row per version and month.
     """
-    if not list_folders(spark, f"{root}/activity_manifest", "v="):
-        return {}
-    rows = spark.read.schema("month string, replaces boolean, filled boolean, v long").json(f"{root}/activity_manifest")
-    if before is not None:
-        rows = rows.where(F.col("v") < before)
+    stop = last_state(spark, f"{root}/state/versions") + 1 if before is None else before
     parts: dict[str, list[int]] = {}
-    for r in rows.orderBy("v").collect():
+    for r in read_state(spark, f"{root}/state/versions", VERSION_SCHEMA, 0, stop, fan).orderBy("v").collect():
         versions = parts.setdefault(r["month"], [])
         if r["replaces"]:
             versions.clear()

@@ -12,8 +12,8 @@ from techtrends.plans.mentions import (ALL_MENTIONS_SQL, GEO_MENTIONS_SQL, MENTI
 from techtrends.schemas import MENTION_FLAGS, TRACKED_TERMS, TWEET_SCHEMA
 from techtrends.session import work_path
 from techtrends.streaming.common import file_stream, read_batches, read_latest, run_to_end, write_batch
-
-MAX_RECORDS_PER_FILE = 10_000
+from techtrends.streaming.landing import (MAX_BYTES_PER_FILE, MAX_RECORDS_PER_FILE, landing_batch_writer,
+                                          list_landed_files)
 
 
 def tweet_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -56,25 +56,17 @@ def read_tracked(spark: SparkSession, out: str) -> DataFrame:
 LANDED_COLUMNS = ["id", "created_at", "timestamp_ms", "lang", "text"]
 
 
-def run_land_by_day(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                    pattern: str = "*.parquet", max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Land tweets unchanged as JSON lines, one folder ``day=<yyyy-MM-dd>`` per UTC
-    arrival day, at most ``max_records_per_file`` records per file.
-
-    The file sink commits each batch in its own log, so a restart neither loses
-    nor lands a row twice.
-    """
-    landed = tweet_stream(spark, folder, pattern).select(
-        utc_date(F.col("ingest_ts")).alias("day"), *LANDED_COLUMNS)
-    writer = (landed.writeStream.format("json").option("path", out).partitionBy("day")
-              .option("maxRecordsPerFile", max_records_per_file).option("ignoreNullFields", "false"))
-    run_to_end(writer, checkpoint)
+def run_land_by_day(spark: SparkSession, folder: str, out: str, checkpoint: str, pattern: str = "*.parquet",
+                    max_records_per_file: int = MAX_RECORDS_PER_FILE, max_bytes_per_file: int = MAX_BYTES_PER_FILE,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Land tweets unchanged as JSON lines, in one folder per UTC day of arrival and files within both limits."""
+    write = landing_batch_writer(out, f"{checkpoint}/landing", utc_date(F.col("ingest_ts")), max_bytes_per_file, max_records_per_file)
+    run_to_end(tweet_stream(spark, folder, pattern, max_files_per_trigger).writeStream.foreachBatch(write), checkpoint)
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("created_at", T.StringType()),
-                           T.StructField("timestamp_ms", T.StringType()), T.StructField("lang", T.StringType()),
-                           T.StructField("text", T.StringType()), T.StructField("day", T.DateType())])
+    """The landed tweets with the day of their folder."""
+    schema = T.StructType([*TWEET_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("file", T.IntegerType())])
     return spark.read.schema(schema).json(out).select("day", *LANDED_COLUMNS)
 
 
@@ -85,6 +77,13 @@ def land_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, f"{root}/landed")
 
 
+def landed_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed by arrival day and list the landed files with their records and bytes."""
+    root = work_path(spark, "landed-files")
+    run_land_by_day(spark, data_dir, f"{root}/landed", f"{root}/checkpoint", "tweet_feed.parquet")
+    return list_landed_files(spark, f"{root}/landed")
+
+
 # ---------------------------------------------------------------- incremental mentions
 
 SINK_COLUMNS = ["sink", "country", "lang", *MENTION_FLAGS]

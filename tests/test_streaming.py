@@ -9,13 +9,17 @@ import datetime as dt
 import glob
 import json
 import os
+import random
 import shutil
 
-from pyspark.sql import Row
+from pyspark.sql import Row, functions as F
 
+from techtrends.functions.dates import utc_date
 from techtrends.plans import mentions
 from techtrends.schemas import EVENT_LINE_SCHEMA, TWEET_SCHEMA
 from techtrends.streaming import events, tweets
+from techtrends.streaming.common import covering_folders, last_state, read_state, write_state
+from techtrends.streaming.landing import landing_batch_writer, list_landed_files
 from tests.conftest import canonical
 
 
@@ -45,11 +49,43 @@ def test_landing_survives_restart_and_bounds_files(spark, scratch):
     landed = tweets.read_landed(spark, out)
     per_day = {r.day: r["count"] for r in landed.groupBy("day").count().collect()}
     assert per_day == {dt.date(2017, 6, 1): 7, dt.date(2017, 6, 2): 5}
-    for part in glob.glob(f"{out}/day=*/part-*"):
+    parts = glob.glob(f"{out}/day=*/file=*/part-*")
+    assert len(parts) == 5
+    for part in parts:
         with open(part) as fh:
             assert sum(1 for _ in fh) <= 3
 
 
+def test_landed_files_keep_to_both_limits_across_batches(spark, scratch):
+    rng, src, out, ckpt = random.Random(5), f"{scratch}/src", f"{scratch}/landed", f"{scratch}/ckpt"
+    sent = []
+    for batch in range(4):
+        texts = ["é" * rng.choice([1, 30, 200, 900]) + "\n" for _ in range(40)] + ["x" * 5000]
+        for day in {1, 1 + batch}:
+            land_file(tweet_rows(spark, texts, day), src, f"{batch}-{day}")
+            sent += [(dt.date(2017, 6, day), t) for t in texts]
+        tweets.run_land_by_day(spark, src, out, ckpt, max_records_per_file=9, max_bytes_per_file=4000, max_files_per_trigger=1)
+    landed = tweets.read_landed(spark, out)
+    assert sorted((r.day, r.text) for r in landed.select("day", "text").collect()) == sorted(sent)
+    files = list_landed_files(spark, out).orderBy("day", "file_no").collect()
+    for r in files:
+        part, = glob.glob(f"{out}/day={r.day}/file={r.file_no}/part-*")
+        assert r.n_bytes == os.path.getsize(part) and r.n_records <= 9 and (r.n_bytes <= 4000 or r.n_records == 1)
+    for a, b in zip(files, files[1:]):
+        assert b.file_no == (a.file_no + 1 if a.day == b.day else 1)
+        assert a.day != b.day or a.n_records + b.n_records > 9 or a.n_bytes + b.n_bytes > 4000
+
+
+def test_a_landing_that_stopped_half_way_is_repeated(spark, scratch):
+    day = utc_date(F.col("ingest_ts"))
+    first, second = (tweet_rows(spark, [f"{name}{i}" for i in range(5)], 1) for name in "ab")
+    landing_batch_writer(f"{scratch}/out", f"{scratch}/work", day, max_records=3)(first, 0)
+    for _ in range(3):  # a new run each time, as after a crash before the batch was committed
+        landing_batch_writer(f"{scratch}/out", f"{scratch}/work", day, max_records=3)(second, 1)
+    assert sorted(r.text for r in tweets.read_landed(spark, f"{scratch}/out").collect()) == [f"{n}{i}" for n in "ab" for i in range(5)]
+    assert [r.n_records for r in list_landed_files(spark, f"{scratch}/out").orderBy("file_no").collect()] == [3, 3, 3, 1]
+
+
 def test_stream_mentions_equal_batch_whatever_the_batches(spark, scratch):
     src, root = f"{scratch}/src", f"{scratch}/sinks"
     texts = ["use java daily", "RT @x use java daily", "c++ and php today", "we love python and c# here"]
@@ -167,12 +203,24 @@ def test_activity_batches_add_only_missing_rows(spark, scratch):
 def test_activity_parts_and_language_state_are_merged(spark, scratch):
     batches = [[push(1, 1), pull(1, "Go")], [push(1, 2), pull(2, "C", head_repo=False)], [push(2, 3)],
                [push(1, 4), pull(2, "Rust")], [push(1, 5)]]
-    write = events.activity_batch_writer(scratch, most_parts=2)
+    write = events.activity_batch_writer(scratch, most_parts=2, fan=2)
     for i, values in enumerate(batches):
         lines = spark.createDataFrame([(f"2016-03-05-{i}.json.gz", n, v) for n, v in enumerate(values)], EVENT_LINE_SCHEMA)
         write(lines, i)
         write(lines, i)  # a retried batch changes nothing
-    rows = sorted((r.repo_base_lang, r.size) for r in events.read_activity(spark, scratch).collect())
+    parts = events.activity_parts(spark, scratch, fan=2)
+    rows = sorted((r.repo_base_lang, r.size) for r in events.read_parts(spark, scratch, parts).collect())
     assert rows == [("Go", 1), ("Go", 2), ("Go", 4), ("Go", 5), ("Rust", 3)]
-    assert len(events.activity_parts(spark, scratch)["2016-03"]) <= 2
-    assert os.path.exists(f"{scratch}/state/langs_summary/batch_id=3")
+    assert len(parts["2016-03"]) <= 2
+    assert os.path.exists(f"{scratch}/state/langs/level=2/batch_id=3")
+
+
+def test_batches_read_few_folders_after_thousands(spark, scratch):
+    assert max(len(covering_folders("s", 0, n)) for n in range(1, 3000)) <= 9 * 3 + 2
+    for n in range(12):
+        write_state(spark.createDataFrame([(n,), (n % 2,)], "x int"), scratch, n, fan=3)
+        for start, stop in ((0, n + 1), (n, n + 1), (0, n)):
+            got = {r.x for r in read_state(spark, scratch, "x int", start, stop, fan=3).collect()}
+            assert got == {x for i in range(start, stop) for x in (i, i % 2)}
+    assert last_state(spark, scratch) == 11 and last_state(spark, f"{scratch}/none") == -1
+    assert covering_folders(scratch, 0, 12, fan=3) == [f"{scratch}/level=2/batch_id=8", f"{scratch}/level=1/batch_id=11"]
