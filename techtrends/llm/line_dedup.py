@@ -1,139 +1,251 @@
 """Remove lines that nearly repeat an earlier line, by an exact set-similarity join.
 
-A line is the set of its words, ordered from rare to common. Similar sets must
-share one of their first (rarest) words, so only lines that do are compared.
-The words' positions, the sets' sizes and a short signature of each set rule
-out most of those pairs; the Jaccard similarity of the others is verified.
-Only DataFrame functions are used.
+A line is the set of its words, ordered from rare to common. Words that only
+one of two lines has can part few of the pairs of neighbours in that order, so
+two similar lines share such a pair among the first ones of both. Only these
+prefixes are compared. Where the shared pair stands and how many words the
+lines have rules out most candidates; the Jaccard similarity of the others is
+verified. Tasks exchange their prefixes as sorted arrays, not row by row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from techtrends.llm.stored import stored
+from techtrends.llm.texts import flat, hash_spans, mix, running_hash, slices, word_spans
 from techtrends.sources.tables import read_table
 
-SPACE = r"[\x20\x09-\x0D]+"
-RARITY_BITS = 16
-SHORT = 40
+RARITY_BITS = 18
+SMALL = 16  # in groups of so many lines or fewer, all meet at once
+PLACES = ("keys array<long>, docs array<long>, lines array<int>, shapes array<int>, copied_docs array<long>, "
+          "copied_lines array<int>")
+PAIRS = "earlier_doc long, earlier_line int, later_doc long, later_line int, family long"
 
 
-def _words(line: str) -> Column:
-    return F.array_distinct(F.array_remove(F.split(line, SPACE), ""))
+def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of a text column its row, its line's number in that row, and its hash."""
+    data, at = flat(column)
+    begins, ends, rows = word_spans(data, at)
+    breaks = np.flatnonzero(data == ord("\n"))
+    row = np.repeat(np.arange(len(column)), np.diff(rows))
+    return row, np.searchsorted(breaks, begins) - np.searchsorted(breaks, at)[row], hash_spans(running_hash(data), begins, ends)
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """An array of 2^16 numbers: how common the words of each hash bucket are, from 0 to 999.
+def word_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """How common the words of each of 2^18 hash buckets are (0 to 1023), and the bytes of all texts.
 
     Any order common to all lines gives right results; this one tells common
     words from rare ones about as well as a table of all words would, and its
-    size is fixed, so it can travel with the plan as a constant.
+    size is fixed.
     """
-    bucket = F.shiftrightunsigned(F.xxhash64("word"), 64 - RARITY_BITS).cast("int")
-    counts = (docs.select(F.explode(F.split("text", SPACE)).alias("word")).groupBy(bucket.alias("bucket")).count()
-              .select("bucket", F.least(F.lit(999), F.round(F.log2("count") * 16)).cast("int").alias("rank")).collect())
-    ranks = ["0"] * (1 << RARITY_BITS)
-    for bucket, rank in counts:
-        ranks[bucket] = str(rank)
-    return F.split(F.lit(",".join(ranks)), ",").cast("array<bigint>")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = np.zeros(1 << RARITY_BITS, np.int64), 0
+        for batch in slices(batches, "text"):
+            hashes = line_words(batch.column("text"))[2]
+            counts += np.bincount((hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(counts))
+            size += len(flat(batch.column("text"))[0])
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], size))], names=["bucket", "n"])
+
+    sums = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts, known = np.ones(1 << RARITY_BITS), sums[sums.bucket >= 0]
+    counts[known.bucket] = known.n
+    return np.minimum(np.round(np.log2(counts) * 24), 1023).astype(np.uint64), int(sums.n[sums.bucket < 0].sum())
 
 
-def _signature(shift: int) -> Column:
-    """64 bits; each word flips one, so sets that differ in d words differ in d bits at most."""
-    bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), (F.shiftright(t, shift) % 64).cast("int"))
-    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+def ordered_sets(lines: np.ndarray, hashes: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of every line from rare to common, and where each line begins; ``lines`` must not fall."""
+    token = rarity[(hashes >> np.uint64(64 - RARITY_BITS)).astype(np.int64)] << np.uint64(34) | hashes << np.uint64(RARITY_BITS) >> np.uint64(30)
+    line = np.cumsum(np.append(0, lines[1:] != lines[:-1])) if len(lines) else lines
+    short = len(line) and line[-1] < 1 << 20  # line and token then fit one number, which sorts faster
+    order = np.argsort(line.astype(np.uint64) << np.uint64(44) | token) if short else np.lexsort((token, line))
+    hashes, line = hashes[order], line[order]
+    distinct = np.append(True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1]))[:len(hashes)]
+    hashes, line = hashes[distinct], line[distinct]
+    return hashes, np.flatnonzero(np.append(True, line[1:] != line[:-1])[:len(line)])
 
 
-def line_sets(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """One row per line with ``min_words`` distinct words: where it is, its set's id, size, signatures and rare words.
+def prefix_keys(words: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(line, key, shape) of the pairs of neighbours in every line's prefix, and a key for each whole set.
 
-    Sets so small that one word more or less makes them too different match
-    only equal sets. Those have the same id, so they need no rare words. Their
-    id comes from the full hashes, as nothing verifies it later.
+    ``shape`` holds the line's number of words and the pair's place. In sets so
+    small that one word more or less makes them too different there is no prefix.
     """
-    rarity = _rarity(docs)
-    token = lambda h: (F.shiftleft(F.get(rarity, F.shiftrightunsigned(h, 64 - RARITY_BITS).cast("int")), 48)
-                       .bitwiseOR(F.shiftrightunsigned(h, 16)))
-    hashes = F.array_distinct(F.transform(F.array_remove(F.split("line", SPACE), ""), lambda w: F.xxhash64(w)))
-    # A generator, as a filter on the size would otherwise move below the hashing and repeat it
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("doc_id", "line_no", F.explode(F.array(hashes)).alias("hashes"))
-             .where(F.size("hashes") >= min_words)
-             .withColumn("alone", F.size("hashes") * 100 < (F.size("hashes") + 1) * percent)
-             .select("doc_id", "line_no", "alone", F.when(F.col("alone"), F.xxhash64(F.array_sort("hashes"))).alias("exact"),
-                     F.explode(F.array(F.array_sort(F.transform("hashes", token)))).alias("tokens"))
-             .withColumn("size", F.size("tokens")))
-    prefix = F.when(F.col("alone"), 0).otherwise(F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
-    return lines.select("doc_id", "line_no", F.coalesce("exact", F.xxhash64("tokens")).alias("id"), "size", _signature(0).alias("bits_a"),
-                        F.when(F.col("size") > SHORT, _signature(6)).otherwise(0).alias("bits_b"),
-                        F.transform(F.slice("tokens", F.lit(1), prefix.cast("int")),
-                                    lambda t: t.bitwiseAND(0x7FFFFFFF).cast("int")).alias("rare"))
-
-
-def _may_match(a: str, b: str, percent: int) -> Column:
-    """Length, position and signature filters for two sets of similarity ``percent`` or more.
-
-    Both sets have the same order. So words before the shared one (at
-    ``place``) can only equal words before it, and later words only later ones.
+    sizes = np.diff(np.append(first, len(words)))
+    whole = mix(np.add.reduceat(mix(words), first) + sizes.astype(np.uint64)) if len(first) else words
+    length = np.where(100 * sizes < (sizes + 1) * percent, 0, 2 * sizes * (100 - percent) // 100 + 1)
+    line = np.repeat(np.arange(len(first)), length)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(length) - length, length)
+    at = first[line] + place
+    shape = np.minimum(sizes[line], 0x7FFF) << 16 | np.minimum(place, 0xFFFF)
+    return line, mix(words[at] * np.uint64(3) + words[at + 1]), shape.astype(np.int32), whole
+
+
+def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Length and position filters for the shapes of two lines with a common pair.
+
+    Both lines have the same order. So words before the pair can only equal
+    words before it, and later words only later ones.
     """
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
-    place_a, place_b = F.col(f"{a}.place"), F.col(f"{b}.place")
-    common = F.least(place_a, place_b) + F.least(size_a - place_a, size_b - place_b)
-    differ = (size_a + size_b) * (100 - percent) / (100 + percent)
-    near = lambda bits: F.bit_count(F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}"))) <= differ
-    return ((size_a * 100 >= size_b * percent) & (size_b * 100 >= size_a * percent)
-            & (common * (100 + percent) >= (size_a + size_b) * percent) & near("bits_a")
-            & ((F.least(size_a, size_b) <= SHORT) | near("bits_b")))
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The later line of those pairs (earlier, later: doc_id and line_no) whose words are similar enough."""
-    ends = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
-    wanted = ends.groupBy("at.doc_id").agg(F.collect_list("at").alias("wanted"))
-    words = stored(docs.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
-                   .select("at", F.get("lines", F.col("at.line_no")).alias("line")).select("at", _words("line").alias("words")), "words")
-    both = F.size(F.array_intersect("x.words", "y.words"))
-    return (pairs.join(words.alias("x"), F.col("earlier") == F.col("x.at")).join(words.alias("y"), F.col("later") == F.col("y.at"))
-            .where(both * 100 >= (F.size("x.words") + F.size("y.words") - both) * percent).select("later").distinct())
-
-
-def repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80) -> DataFrame:
+    (size_a, place_a), (size_b, place_b) = ((x >> 16, x & 0xFFFF) for x in (a, b))
+    common = np.minimum(place_a, place_b) + np.minimum(size_a - place_a, size_b - place_b)
+    # Sizes and places beyond what a shape can hold rule nothing out
+    return (np.maximum(size_a, size_b) >= 0x7FFF) | (common * (100 + percent) >= (size_a + size_b) * percent)
+
+
+def _announce(rarity: np.ndarray, percent: int, min_words: int, buckets: int, most: int = 1_000_000):
+    """Rows of sorted arrays, one per bucket of keys. Lines that repeat another one in the same stretch are told apart here."""
+    def written(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        shift = np.cumsum([0, *(len(p[0]) for p in parts)])
+        docs, lines, whole = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        of, keys, shapes = np.concatenate([p[3] + s for p, s in zip(parts, shift)]), *(np.concatenate([p[i] for p in parts]) for i in (4, 5))
+        order = np.lexsort((lines, docs, whole))
+        again = np.zeros(len(docs), bool)
+        other = (docs[order[1:]] != docs[order[:-1]]) | (lines[order[1:]] != lines[order[:-1]])
+        again[order[1:]] = other & (whole[order[1:]] == whole[order[:-1]])
+        kept, alone = np.flatnonzero(~again[of]), np.flatnonzero(~again)
+        of, keys, shapes = np.append(of[kept], alone), np.append(keys[kept], whole[alone]), np.append(shapes[kept], np.full(len(alone), -1, np.int32))
+        bucket = keys % np.uint64(buckets)
+        order = np.lexsort((keys, bucket))
+        of, keys, shapes, bucket = of[order], keys[order], shapes[order], bucket[order].astype(np.int64)
+        first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        split = np.append(first, len(keys)).astype(np.int32)
+        # The repeated lines travel along with one of the rows
+        copies = np.where(np.arange(len(first) + 1) > len(keys) % len(first), again.sum(), 0).astype(np.int32)
+        listed = lambda values, at: pa.ListArray.from_arrays(pa.array(at), pa.array(values))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[first]), listed(keys.view(np.int64), split), listed(docs[of], split), listed(lines[of].astype(np.int32), split),
+             listed(shapes, split), listed(docs[again], copies), listed(lines[again].astype(np.int32), copies)],
+            names=["bucket", *(c.split()[0] for c in PLACES.split(", "))])
+
+    def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in slices(batches, "text"):
+            row, line, hashes = line_words(batch.column("text"))
+            if not len(row):
+                continue
+            number = row << 32 | line
+            words, first = ordered_sets(number, hashes, rarity)
+            number = number[np.append(True, number[1:] != number[:-1])]
+            enough = np.diff(np.append(first, len(words))) >= min_words
+            of, keys, shapes, whole = prefix_keys(words, first, percent)
+            used, renumbered = enough[of], np.cumsum(enough) - 1
+            parts.append((batch.column("doc_id").to_numpy()[number[enough] >> 32], number[enough] & 0xFFFFFFFF, whole[enough],
+                          renumbered[of[used]], keys[used], shapes[used]))
+            held += len(keys) + len(first)
+            if held >= most:
+                yield written(parts)
+                parts, held = [], 0
+        if parts and sum(len(p[0]) for p in parts):
+            yield written(parts)
+    return announce
+
+
+def _meet(percent: int):
+    """Pairs of lines that share a key, the later one first compared with the earliest; a line without a partner is a copy."""
+    def meet(table: pa.Table) -> pa.Table:
+        docs, lines, keys, shapes, copied_docs, copied_lines = (
+            np.asarray(table.column(c).combine_chunks().flatten()) for c in ("docs", "lines", "keys", "shapes", "copied_docs", "copied_lines"))
+        order = np.argsort(keys)
+        same = keys[order[1:]] == keys[order[:-1]]
+        order = order[np.append(False, same) | np.append(same, False)] if len(order) else order
+        order = order[np.lexsort((lines[order], docs[order], keys[order]))]
+        docs, lines, keys, shapes = (x[order] for x in (docs, lines, keys, shapes))
+        begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        size = np.diff(np.append(begin, len(keys)))
+        first, small = np.repeat(begin, size), np.repeat(size <= SMALL, size)
+        place = np.arange(len(keys))
+        whole = shapes == -1
+        other = lambda a, b: (docs[a] != docs[b]) | (lines[a] != lines[b])
+        again = np.flatnonzero(whole & other(first, place))
+        earlier, later = [first[~whole & ~small]], [place[~whole & ~small]]
+        for back in range(1, SMALL):
+            of = np.flatnonzero(~whole & small & (place - back >= first))
+            earlier.append(of - back)
+            later.append(of)
+        families = np.repeat([True, False], [len(later[0]), sum(map(len, later[1:]))])
+        earlier, later = np.concatenate(earlier), np.concatenate(later)
+        # All lines of a large family are kept, as others may still have to meet them
+        near = (families | may_match(shapes[earlier], shapes[later], percent)) & other(earlier, later)
+        earlier, later, families = earlier[near], later[near], families[near]
+        n = len(copied_docs) + len(again)
+        column = lambda values, kind, empty: pa.concat_arrays([pa.nulls(n, kind), pa.array(values, kind, mask=empty)])
+        known = np.zeros(len(earlier), bool)
+        return pa.table({
+            "earlier_doc": column(docs[earlier], pa.int64(), known), "earlier_line": column(lines[earlier], pa.int32(), known),
+            "later_doc": np.concatenate([copied_docs, docs[again], docs[later]]).astype(np.int64),
+            "later_line": np.concatenate([copied_lines, lines[again], lines[later]]).astype(np.int32),
+            "family": column(keys[later], pa.int64(), ~families)})
+    return meet
+
+
+def _wanted_words(docs: DataFrame, ends: DataFrame) -> DataFrame:
+    """(at, words): the distinct word hashes of the lines ``ends`` (at: doc_id and line_no)."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            row, line, hashes = line_words(batch.column("text"))
+            number, wanted = row << 32 | line, batch.column("wanted")
+            asked = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(wanted.offsets))) << 32 | np.asarray(wanted.flatten())
+            chosen = np.isin(number, asked)
+            words, first = ordered_sets(number[chosen], hashes[chosen], np.zeros(1 << RARITY_BITS, np.uint64))
+            number = np.unique(number[chosen])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(number >> 32)), pa.array((number & 0xFFFFFFFF).astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(np.append(first, len(words)).astype(np.int32)), pa.array(words.view(np.int64)))],
+                names=["doc_id", "line_no", "words"])
+
+    by_doc = ends.groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
+    return (docs.join(by_doc, "doc_id").select("doc_id", "text", "wanted").mapInArrow(pick, "doc_id long, line_no int, words array<long>")
+            .select(F.struct("doc_id", "line_no").alias("at"), "words"))
+
+
+def repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80, bucket_bytes: int = 16 << 20) -> DataFrame:
     """(doc_id, line_no) of every line that repeats an earlier one, by order of doc_id, then line.
 
-    Lines with equal word sets are one class from the start. Classes first
-    meet the earliest class that shares a rare word; only those without a match
-    there are compared with all. A line that thousands of documents vary thus
-    needs no comparison of all its variants.
+    Lines that share a key with many others first meet only the earliest of
+    them; those without a match there meet all. A line that thousands of
+    documents vary thus needs no comparison of all its variants.
     """
-    at = F.struct("doc_id", "line_no")
-    lines = stored(line_sets(docs, min_words, percent), "lines")
-    whole = F.struct("doc_id", "line_no", "size", "bits_a", "bits_b", "rare")
-    classes = stored(lines.groupBy("id").agg(F.min(whole).alias("one")).select("id", "one.*"), "line-sets")
-    line = F.struct("doc_id", "line_no", "size", "bits_a", "bits_b", "place")
-    x, y = (F.struct(F.col(f"{s}.doc_id").alias("doc_id"), F.col(f"{s}.line_no").alias("line_no")) for s in ("x", "y"))
-
-    few = classes.select("*", F.posexplode(F.slice("rare", 1, 3)).alias("place", "word")).select("word", line.alias("y"))
-    firsts = few.groupBy("word").agg(F.min("y").alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = few.join(firsts, "word").where((x != y) & _may_match("x", "y", percent))
-    met = stored(met.select(x.alias("earlier"), y.alias("later")).distinct(), "line-pairs")
-    settled = stored(_verified(met, docs, percent), "repeated-lines")
-
-    # Of two similar sets the smaller one shares a word among fewer of its rare ones
-    short = F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1
-    sets = classes.join(settled, at == F.col("later"), "left").withColumn("open", F.col("later").isNull())
-    smaller = (sets.select("*", F.posexplode(F.slice("rare", F.lit(1), short.cast("int"))).alias("place", "word"))
-               .select("word", line.alias("x"), F.col("open").alias("x_open")))
-    larger = (sets.select("*", F.posexplode("rare").alias("place", "other"))
-              .select("other", line.alias("y"), F.col("open").alias("y_open")))
-    by_size = F.struct("x.size", "x.doc_id", "x.line_no") < F.struct("y.size", "y.doc_id", "y.line_no")
-    pairs = smaller.join(larger, (F.col("word") == F.col("other")) & by_size & _may_match("x", "y", percent)
-                         & F.when(x < y, F.col("y_open")).otherwise(F.col("x_open")))
-    pairs = stored(pairs.select(F.least(x, y).alias("earlier"), F.greatest(x, y).alias("later")).distinct(), "line-pairs")
-    matched = settled.union(_verified(pairs, docs, percent)).distinct()
-    first = classes.select("id", at.alias("first")).join(matched, F.col("first") == F.col("later"), "left")
-    return (lines.select("doc_id", "line_no", "id").join(first, "id")
-            .where(F.col("later").isNotNull() | (at != F.col("first"))).select("doc_id", "line_no"))
+    if percent < 70:
+        raise ValueError("lines must be similar by 70 percent or more")
+    rarity, volume = word_rarity(docs)
+    buckets = max(1, -(-volume // bucket_bytes))
+    earlier, later = (F.struct(F.col(f"{end}_doc").alias("doc_id"), F.col(f"{end}_line").alias("line_no")).alias(end)
+                      for end in ("earlier", "later"))
+    found = stored(docs.select("doc_id", "text").mapInArrow(_announce(rarity, percent, min_words, buckets), f"bucket long, {PLACES}")
+                   .groupBy("bucket").applyInArrow(_meet(percent), PAIRS), "line-pairs")
+    copies = found.where("earlier_doc IS NULL").select(later)
+    near = stored(found.where("earlier_doc IS NOT NULL").select(earlier, later, "family").distinct()
+                  .join(copies, "later", "left_anti"), "line-pairs")
+    words = stored(_wanted_words(docs, near.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()), "line-words")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = F.size(F.array_intersect("x.words", "y.words"))
+        return (pairs.join(words.alias("x"), F.col("earlier") == F.col("x.at")).join(words.alias("y"), F.col("later") == F.col("y.at"))
+                .where(both * 100 >= (F.size("x.words") + F.size("y.words") - both) * percent).select("later").distinct())
+
+    settled = stored(verified(near.select("earlier", "later").distinct()), "repeated-lines")
+    families = near.where("family IS NOT NULL")
+    open_lines = families.join(settled, "later", "left_anti").select("family", "later")
+    others = families.select("family", F.col("later").alias("earlier"))
+    rest = verified(open_lines.join(others, "family").where("earlier < later").select("earlier", "later").distinct())
+    return copies.union(settled).union(rest).distinct().select("later.*")
+
+
+@F.pandas_udf(T.StringType())
+def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
+    def left(text: str | None, gone: np.ndarray | None) -> str | None:
+        if text is None or gone is None:
+            return None
+        removed = set(gone.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in removed)
+    return pd.Series([left(t, g) for t, g in zip(text, gone)], dtype=object)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80) -> DataFrame:
@@ -141,18 +253,20 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80)
 
     Lines are compared by their distinct words, as written, from ``min_words``
     of them on; shorter lines stay, as do blank ones. Two lines match when ``percent`` or more
-    of their words are common. "Earlier" goes by doc_id, then by line. Null
+    (70 at least) of their words are common. "Earlier" goes by doc_id, then by line. Null
     texts stay null. ``doc_id`` should identify a row: rows without one are
-    left as they are, rows that share one lose the same lines.
+    left as they are, rows that share one lose the same lines. A column
+    n_lines_removed of ``docs`` is replaced.
     """
-    known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    gone = stored(repeated_lines(known, min_words, percent).groupBy(F.col("doc_id").alias("_id"))
-                  .agg(F.collect_set("line_no").alias("_gone")), "repeated-lines")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    return (docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-            .select(*(F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(f"`{c}`")
-                      for c in docs.columns if c != "n_lines_removed"),
-                    F.coalesce(F.size("_gone"), F.lit(0)).alias("n_lines_removed")))
+    known = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    gone = stored(repeated_lines(known, min_words, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")), "repeated-lines")
+    kept = [c for c in docs.columns if c != "n_lines_removed"]
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"))
+    joined = rows.join(gone, F.col("row.doc_id").cast("long") == F.col("doc_id"), "left")
+    left = _without_lines(F.when(F.col("gone").isNotNull(), F.col("row.text")), "gone")
+    return joined.withColumn("left", left).select(
+        *(F.coalesce("left", "row.text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in kept),
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
