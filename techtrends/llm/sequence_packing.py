@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from techtrends.llm.stored import stored
@@ -28,20 +29,46 @@ BIN_SCHEMA = "fill int, pieces array<long>, lengths array<int>, closed boolean"
 INNER_SPACE = re.compile(r"\s \s")
 
 
-class WordIds(dict):
-    """The token ids of words as bytes (unsigned 32-bit, little-endian), encoded when first asked for."""
+# How byte-level vocabularies cut text before they merge bytes: letters, digits and other characters with the space before them.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Characters whose class is the same in all versions of Unicode
+SETTLED = re.compile("[\t\n\r\x20-\x7e\xa1-\u024f]*")
+PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# The characters that stand for bytes in the vocabulary: printed ones for themselves, the others from U+0100 on
+BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
 
-    def __init__(self, tokenizer, most_words: int):
+
+class RememberedIds(dict):
+    """Token ids as bytes (unsigned 32-bit, little-endian) by text, encoded when first asked for."""
+
+    def __init__(self, encoded: Callable[[str], bytes], most: int):
         super().__init__()
-        self.tokenizer, self.most_words = tokenizer, most_words
+        self.encoded, self.most = encoded, most
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most_words:
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= self.most:
             self.clear()
-        ids = self[word] = self.encoded(word)
+        ids = self[text] = self.encoded(text)
         return ids
 
-    def encoded(self, text: str) -> bytes:
+
+class WordIds(RememberedIds):
+    """The token ids of words. A new word is put together from its pieces, of which there are far fewer."""
+
+    def __init__(self, tokenizer, most_words: int):
+        super().__init__(self.word_ids, most_words)
+        self.tokenizer, self.pieces = tokenizer, RememberedIds(self.piece_ids, most_words)
+
+    def word_ids(self, word: str) -> bytes:
+        if SETTLED.fullmatch(word):
+            return b"".join(map(self.pieces.__getitem__, PIECE.findall(word)))
+        return self.whole_ids(word)
+
+    def piece_ids(self, piece: str) -> bytes:
+        named = piece.encode().decode("latin-1").translate(BYTE_NAMES)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(named)], "<u4").tobytes()
+
+    def whole_ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
 
@@ -64,7 +91,7 @@ class CachingEncoder:
 
     def __call__(self, text: str) -> bytes:
         if "\0" in text or INNER_SPACE.search(text) or any(s in text for s in self.special):
-            return self.known.encoded(text)
+            return self.known.whole_ids(text)
         return b"".join(map(self.known.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
