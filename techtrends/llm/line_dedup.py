@@ -248,25 +248,25 @@ def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([left(t, g) for t, g in zip(text, gone)], dtype=object)
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80) -> DataFrame:
-    """``docs`` with all columns, the text without lines that repeat an earlier one, and n_lines_removed.
+def drop_repeated_lines(docs: DataFrame, min_words: int = 1, percent: int = 80, count: str = "n_lines_removed") -> DataFrame:
+    """``docs`` with all columns, the text without lines that repeat an earlier one, and how many lines went.
 
     Lines are compared by their distinct words, as written, from ``min_words``
     of them on; shorter lines stay, as do blank ones. Two lines match when ``percent`` or more
     (70 at least) of their words are common. "Earlier" goes by doc_id, then by line. Null
     texts stay null. ``doc_id`` should identify a row: rows without one are
-    left as they are, rows that share one lose the same lines. A column
-    n_lines_removed of ``docs`` is replaced.
+    left as they are, rows that share one lose the same lines. The
+    new column is called ``count`` and replaces one of that name.
     """
     known = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     gone = stored(repeated_lines(known, min_words, percent).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")), "repeated-lines")
-    kept = [c for c in docs.columns if c != "n_lines_removed"]
+    kept = [c for c in docs.columns if c != count]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"))
     joined = rows.join(gone, F.col("row.doc_id").cast("long") == F.col("doc_id"), "left")
     left = _without_lines(F.when(F.col("gone").isNotNull(), F.col("row.text")), "gone")
     return joined.withColumn("left", left).select(
         *(F.coalesce("left", "row.text").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in kept),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"))
+        F.coalesce(F.size("gone"), F.lit(0)).alias(count))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,14 @@ def group_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out, axis=1)
 
 
+COPIES = 1 << 20  # the size class of signatures that stand for whole sets
+
+
 def _announce(words: int, percent: int, most: int = 2_000_000):
-    """Rows (signature, size_class, docs); documents that meet within a task share a row, however many there are."""
+    """Rows (signature, size_class, docs); documents that meet within a task share a row, however many there are.
+
+    Of documents with equal sets only the first announces its groups; the others are tied to it by the whole set.
+    """
     def gathered(parts: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         ids = np.repeat([p[0] for p in parts], [p[1].shape[1] for p in parts]).astype(np.int64)
         signatures, size_class, spare = np.concatenate([p[1] for p in parts], axis=1)
@@ -98,14 +104,20 @@ def _announce(words: int, percent: int, most: int = 2_000_000):
             names=["signature", "size_class", "docs"])
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+        parts, held, seen = [], 0, set()
         for batch in slices(batches, "text"):
             for doc, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
-                parts.append((doc, group_signatures(shingles, percent)))
+                if not len(shingles):
+                    continue
+                whole = mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))
+                parts.append((doc, np.stack([whole, np.array([COPIES], np.uint64), np.array([0], np.uint64)])))
+                if int(whole[0]) not in seen:
+                    seen.add(int(whole[0]))
+                    parts.append((doc, group_signatures(shingles, percent)))
                 held += parts[-1][1].shape[1]
             if held >= most:
                 yield gathered(parts)
-                parts, held = [], 0
+                parts, held, seen = [], 0, set()
         if held:
             yield gathered(parts)
     return announce
@@ -251,11 +263,11 @@ def one_per_component(docs: DataFrame, **options) -> DataFrame:
     doc_id nor a word are not known to be the same, so all of them stay.
     """
     unknown = F.col("doc_id").isNull() & ~F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
-    docs = stored(docs.withColumn("_unknown", F.when(unknown, F.monotonically_increasing_id()))
-                  .dropDuplicates(["doc_id", "text", "_unknown"]).drop("_unknown"), "documents")
-    linked = (link_documents(docs, **options).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("_linked")).distinct())
-    return docs.join(linked, F.col("doc_id") == F.col("_linked"), "left_anti")
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "doc_id", F.xxhash64("text").alias("hash"),
+                         F.octet_length("text").alias("bytes"), F.when(unknown, F.monotonically_increasing_id()).alias("unknown"))
+    docs = stored(packed.dropDuplicates(["doc_id", "hash", "bytes", "unknown"]).select("doc"), "documents").select("doc.*")
+    linked = link_documents(docs, **options).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(linked, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,23 @@ def mix_sources(docs: DataFrame, seed: int = 17, volume: float = 1.5, most_epoch
     return _row_shares(rows, seed, volume, most_epochs, docs_per_range).drop("_row")
 
 
+def _key_shares(sized: DataFrame) -> DataFrame:
+    """(source, levels): what share of a source's rows has which quality weight, in 64 steps.
+
+    A weight w has keys beyond x with a chance of exp(-w x). These levels thus
+    say how many of the source's keys lie below any x.
+    """
+    total = F.sum("n").over(Window.partitionBy("source"))
+    steps = (sized.groupBy("source", F.round(F.col("weight") * 64).alias("step"))
+             .agg(F.count("*").alias("n"), F.avg("weight").alias("weight")).withColumn("share", F.col("n") / total))
+    return steps.groupBy("source").agg(F.collect_list(F.struct("share", "weight")).alias("levels"))
+
+
+def _keys_below() -> Column:
+    """The expected share of a source's keys below ``key``. It rises with the key, so equal steps of it are even ranges."""
+    return 1 - F.aggregate("levels", F.lit(0.0), lambda left, level: left + level["share"] * F.exp(-level["weight"] * F.col("key")))
+
+
 def _with_keys(sized: DataFrame) -> DataFrame:
     """``sized`` and the sampling key of every row.
 
@@ -96,12 +113,14 @@ def _row_shares(rows: DataFrame, seed: int = 17, volume: float = 1.5, most_epoch
     sized = stored(sized.select("_row", F.shiftright("_row", 33).alias("part"), "doc_id", "source", "size", "same",
                                 quality_weight(F.col("text"), F.col("size")).alias("weight")), "mixing")
 
+    levels = _key_shares(sized).withColumnRenamed("source", "l_of")
     budgets = source_budgets(sized, volume, most_epochs).withColumnRenamed("source", "of")
+    budgets = budgets.join(levels, F.col("of").eqNullSafe(F.col("l_of"))).drop("l_of")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     drawn = (_with_keys(sized).join(budgets, F.col("source").eqNullSafe(F.col("of")))
              .withColumn("epochs", epochs)
              .withColumn("rest", F.round(F.col("target")).cast("long") - F.col("epochs") * F.col("source_size"))
-             .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n_docs") / docs_per_range))))
+             .withColumn("range", F.floor(_keys_below() * F.ceil(F.col("n_docs") / docs_per_range))).drop("levels"))
     ranges = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (drawn.groupBy("of", "range").agg(F.sum("size").alias("range_size"))
               .select(F.col("of").alias("s_of"), F.col("range").alias("s_range"),
@@ -119,17 +138,20 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     The document at which a source's budget ends is cut after the words taken
     of it; documents of size 0 go. Rows are told apart by an id that is stored
-    with them, so doc_id may be null or repeated.
+    with them, so doc_id may be null or repeated. Other columns are kept,
+    whatever they are called.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "mixing")
-    taken = _row_shares(numbered, **options).where("taken > 0").select(F.col("_row").alias("_id"), "size", "taken")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")),
+                      "mixing")
+    shares = _row_shares(numbered.select("_row", "doc.doc_id", "doc.source", "doc.text"), **options)
+    taken = shares.where("taken > 0").select("_row", "size", "taken")
     whole, cut = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
-    part = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
-    copies = F.concat(F.array_repeat(F.col("text"), whole.cast("int")),
+    part = F.regexp_extract_all("doc.text", F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), F.lit(0))
+    copies = F.concat(F.array_repeat(F.col("doc.text"), whole.cast("int")),
                       F.when(cut > 0, F.array(F.array_join(F.slice(part, 1, cut.cast("int")), "")))
                       .otherwise(F.array().cast("array<string>")))
-    rows = numbered.join(taken, F.col("_row") == F.col("_id")).withColumn("_copy", F.explode(copies))
-    return rows.select(*[F.col("_copy").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
+    rows = numbered.join(taken, "_row").withColumn("copy", F.explode(copies))
+    return rows.select(*[F.col("copy").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,3 +109,13 @@ def hashed_words(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.
 def fold(doc_id: str = "doc_id", folds: int = 4) -> Column:
     """The fold of a document, by the CRC-32 of its id as text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
+
+
+def unused_names(taken: list[str], *names: str) -> list[str]:
+    """The given column names, each with as many underscores as keep it apart from the ``taken`` ones, whatever their case."""
+    lower, free = {t.lower() for t in taken}, []
+    for name in names:
+        while name.lower() in lower:
+            name += "_"
+        free.append(name)
+    return free
