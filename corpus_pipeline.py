@@ -4,6 +4,13 @@ Every stage takes (spark, docs, sf_dir) and returns a DataFrame: the documents
 it keeps, with the columns of ``docs``, and in the last stage the pieces of the
 packed sequences. ``run`` writes each stage's result to the shared folder and
 reads it back, so a lost executor never costs more than one stage.
+
+Other columns are kept, whatever they are called. Rows without a doc_id and
+repeated rows are documents like any other until the near duplicates go: there
+one row of those with equal doc_id and text stays. Null and empty texts are
+judged by the classifier like others; those that stay have no lines to lose
+and link with nothing, and the mix leaves them out, as they have no words. An
+empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from techtrends.llm.sequence_packing import pack_documents
 from techtrends.llm.shingle_join import one_per_component
 from techtrends.llm.source_mixing import mixed_documents
 from techtrends.llm.stored import stored
-from techtrends.llm.texts import WORD_PATTERN
+from techtrends.llm.texts import WORD_PATTERN, unused_names
 from techtrends.sources.tables import read_table
 
 
@@ -29,15 +36,17 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the ``labels`` table."""
-    scored = score_quality(docs, read_table(spark, sf_dir, "labels"), names=("_score", "_good"))
-    return scored.where("_good = 1").drop("_score", "_good")
+    score, good = unused_names(docs.columns, "score", "good")
+    scored = score_quality(docs, read_table(spark, sf_dir, "labels"), names=(score, good))
+    return scored.where(F.col(good) == 1).drop(score, good)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without lines that repeat an earlier one; documents that consisted of such lines go."""
-    left = drop_repeated_lines(docs)
-    emptied = (F.col("n_lines_removed") > 0) & ~F.col("text").rlike(WORD_PATTERN)
-    return _with_length(left.where(F.coalesce(~emptied, F.lit(True))).select(*(F.col(f"`{c}`") for c in docs.columns)))
+    removed, = unused_names(docs.columns, "n_lines_removed")
+    left = drop_repeated_lines(docs, count=removed)
+    emptied = (F.col(removed) > 0) & ~F.col("text").rlike(WORD_PATTERN)
+    return _with_length(left.where(F.coalesce(~emptied, F.lit(True))).drop(removed))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
