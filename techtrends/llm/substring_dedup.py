@@ -4,9 +4,9 @@ A repeated string of ``size`` bytes holds the same rarest piece (its anchor)
 wherever it occurs, so only places that share an anchor are compared. Places
 with equal surroundings are settled by counting. Different surroundings of one
 anchor are put in suffix order, deep and shallow: a multikey sort on the first
-bytes, then, for the groups that are still equal, a trie that looks only at
-the bytes where a group branches. Suffixes that stay together for ``size``
-bytes are repeated.
+bytes, then, for the groups that are still equal, a blind trie that looks only
+at the bytes where it branches. Suffixes that stay together for ``size`` bytes
+are repeated.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from techtrends.llm.stored import stored
 from techtrends.llm.texts import flat, hash_spans, running_hash, slices
 from techtrends.sources.tables import read_table
 
-ANCHOR_SCHEMA = "row long, key long, around long, lo int, hi int, anchor int"
+ANCHOR_SCHEMA = "row long, key long, around long, lo int, hi int, anchor int, n int"
 PLACE_BITS = np.uint64(0x7FFFFFFF)
 
 
@@ -62,42 +62,78 @@ def find_anchors(column: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     return row, keys[anchor].view(np.int64), around.view(np.int64), lo - at[row], hi - at[row], anchor - at[row]
 
 
+def known_repeats(row: np.ndarray, key: np.ndarray, around: np.ndarray, lo: np.ndarray,
+                  hi: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    """Places whose surroundings occur several times in a batch, settled at once.
+
+    Returns one place for each different surroundings, whether they occur
+    again, and (row, lo, hi) of the starts that do, neighbouring ones joined.
+    So a text that goes on in one letter, or copies of a text, are few rows.
+    """
+    order = np.lexsort((around, key))
+    new = np.append(True, (key[order[1:]] != key[order[:-1]]) | (around[order[1:]] != around[order[:-1]]))[:len(order)]
+    several = np.diff(np.append(np.flatnonzero(new), len(order))) > 1
+    again = np.sort(order[np.repeat(several, np.diff(np.append(np.flatnonzero(new), len(order))))])
+    row, lo, hi = row[again], lo[again], hi[again]
+    first = np.append(True, (row[1:] != row[:-1]) | (lo[1:] != hi[:-1] + 1))[:len(again)]
+    return order[new], several, (row[first], lo[first], hi[np.append(first[1:], True)[:len(again)]])
+
+
+class BlindTrie:
+    """Strings of one length. A branch looks at one byte only; where a new string ends up is then checked once, in full."""
+
+    def __init__(self) -> None:
+        self.root: list | tuple | None = None  # a branch is [position, {byte: below}], a leaf (string, number)
+
+    def add(self, string: bytes, number: int) -> int:
+        """The number of the equal string that is there already, else ``number``."""
+        node = self.root
+        if node is None:
+            self.root = string, number
+            return number
+        while isinstance(node, list):
+            node = node[1].get(string[node[0]]) or next(iter(node[1].values()))
+        other, known = node
+        if other == string:
+            return known
+        differ = int.from_bytes(other) ^ int.from_bytes(string)
+        place = len(string) - (differ.bit_length() + 7) // 8
+        above, node = None, self.root
+        while isinstance(node, list) and node[0] < place:
+            above, node = node, node[1][string[node[0]]]
+        if isinstance(node, list) and node[0] == place:
+            node[1][string[place]] = string, number
+            return number
+        branch = [place, {other[place]: node, string[place]: (string, number)}]
+        if above:
+            above[1][string[above[0]]] = branch
+        else:
+            self.root = branch
+        return number
+
+
 def equal_for(data: bytes, starts: np.ndarray, groups: np.ndarray, size: int, shallow: int = 32) -> np.ndarray:
-    """Which suffixes share their first ``size`` bytes with another suffix of their group."""
-    words = np.ndarray((max(0, len(data) - 7),), ">u8", data, strides=(1,))
-    alive = np.arange(len(starts))
-    group = groups
+    """Which suffixes share their first ``size`` bytes with another suffix of their group.
 
-    def regrouped(rows: np.ndarray, group: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rows in the order of group and word, without those that are alone, and their new groups."""
+    Groups are split by 8 bytes at a time while these are few, then each goes into a trie.
+    """
+    words = np.ndarray((max(0, len(data) - 7),), ">u8", data, strides=(1,))
+    alive, group = np.arange(len(starts)), groups
+    for depth in range(0, min(shallow, size - 7), 8):
+        word = words[starts[alive] + depth].astype(np.uint64)
         order = np.lexsort((word, group))
-        group, word = group[order], word[order]
+        ordered, word = group[order], word[order]
         new = np.ones(len(order) + 1, bool)
-        new[1:-1] = (group[1:] != group[:-1]) | (word[1:] != word[:-1])
+        new[1:-1] = (ordered[1:] != ordered[:-1]) | (word[1:] != word[:-1])
         together = ~(new[:-1] & new[1:])
-        return rows[order][together], np.cumsum(new[:-1])[together]
-
-    for depth in [*range(0, size - 7, 8), *([size - 8] if size % 8 else [])]:
-        if not len(alive):
-            break
-        word = words[starts[alive] + depth].astype(np.uint64)
-        if depth < shallow:
-            alive, group = regrouped(alive, group, word)
-            continue
-        first = np.ones(len(alive), bool)
-        first[1:] = group[1:] != group[:-1]
-        number = np.cumsum(first) - 1
-        branches = np.zeros(number[-1] + 1, bool)
-        branches[number[word != word[first][number]]] = True
-        moved = branches[number]
-        if moved.any():
-            rows, new = regrouped(alive[moved], number[moved], word[moved])
-            alive = np.concatenate([alive[~moved], rows])
-            group = np.concatenate([number[~moved], new + number[-1] + 1])
-        else:
-            group = number
-    out = np.zeros(len(starts), bool)
-    out[alive] = True
+        alive, group = alive[order][together], np.cumsum(new[:-1])[together]
+    out, trie, last = np.zeros(len(starts), bool), BlindTrie(), None
+    for number, start, own in zip(alive.tolist(), starts[alive].tolist(), group.tolist()):
+        if own != last:
+            trie, last = BlindTrie(), own
+        known = trie.add(data[start:start + size], number)
+        if known != number:
+            out[number] = out[known] = True
     return out
 
 
@@ -176,17 +212,24 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 400, cell_bytes: int
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             row, key, around, lo, hi, anchor = find_anchors(batch.column("text"), size)
+            one, several, (same_row, same_lo, same_hi) = known_repeats(row, key, around, lo, hi)
+            column = lambda values, kind: pa.concat_arrays([pa.array(values[one], kind), pa.nulls(len(same_row), kind)])
+            both = lambda values, more: pa.array(np.append(values[one], more).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(row)), pa.array(key), pa.array(around),
-                 *(pa.array(x.astype(np.int32)) for x in (lo, hi, anchor))],
-                names=["row", "key", "around", "lo", "hi", "anchor"])
+                [batch.column("row").take(pa.array(np.append(row[one], same_row))), column(key, pa.int64()), column(around, pa.int64()),
+                 both(lo, same_lo), both(hi, same_hi), column(anchor, pa.int32()),
+                 pa.concat_arrays([pa.array(several + 1, pa.int32()), pa.nulls(len(same_row), pa.int32())])],
+                names=["row", "key", "around", "lo", "hi", "anchor", "n"])
 
     anchors = stored(docs.select("row", "text").mapInArrow(announce, ANCHOR_SCHEMA), "anchors")
-    shared = stored(anchors.join(anchors.groupBy("key").count().where("count > 1").select("key"), "key"), "anchors")
+    settled = anchors.where("key IS NULL").select("row", "lo", "hi")
+    # Stored before the join, so that Spark can split a key that very many places share
+    keys = stored(anchors.where("key IS NOT NULL").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key"), "anchor-keys")
+    shared = stored(anchors.join(keys, "key"), "anchors")
     classes = stored(shared.groupBy("key", "around")
-                     .agg(F.count("*").alias("n"), F.min(F.struct("row", "lo", "hi", "anchor")).alias("one")), "surroundings")
+                     .agg(F.sum("n").alias("n"), F.min(F.struct("row", "lo", "hi", "anchor")).alias("one")), "surroundings")
     equal = shared.join(classes.where("n > 1").select("key", "around"), ["key", "around"]).select("row", "lo", "hi")
-    several = classes.groupBy("key").count().where("count > 1").select("key")
+    several = stored(classes.groupBy("key").count().where("count > 1").select("key"), "anchor-keys")
     compared = classes.join(several, "key").select("key", "one.*", (F.col("one.hi") - F.col("one.lo") + size).alias("bytes"))
     cells = grid_cells(compared, "key", F.struct("row", "lo"), cell_bytes)
     places = cells.groupBy("row").agg(F.collect_list(F.struct("key", "lo", "hi", "anchor", "cell", "i", "j")).alias("places"))
@@ -194,14 +237,14 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 400, cell_bytes: int
               "content binary")
     partly = (docs.dropDuplicates(["row"]).join(places, "row").select("row", "text", "places").mapInArrow(_cut_contents(size), fields)
               .groupBy("cell", "i", "j").applyInArrow(_sort_cell(size), "row long, lo int, hi int"))
-    starts = equal.union(partly).groupBy("row").agg(F.collect_set(F.struct("lo", "hi")).alias("starts"))
+    starts = settled.union(equal).union(partly).groupBy("row").agg(F.collect_set(F.struct("lo", "hi")).alias("starts"))
     return (docs.join(stored(starts, "repeats"), "row", "left").select("doc_id", "text", "starts")
             .mapInArrow(_remove(size), "doc_id long, n_bytes long, removed array<struct<begin: long, end: long>>, kept binary"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of the ``documents`` table without repeated 400-byte strings."""
+    """What is left of the ``documents`` table without repeated 400-byte strings; characters cut in half are replaced in ``text``."""
     left = remove_repeated_substrings(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
