@@ -135,8 +135,8 @@ def document_probabilities(params: Params, column: pa.Array, side_by_side: int =
     return sums / np.maximum(sizes, 1)[:, None]
 
 
-def training_sample(docs: DataFrame, per_language: int, snippet: int) -> tuple[list[bytes], list[str]]:
-    """Snippets of up to ``per_language`` documents of every language, none from fold 2.
+def training_sample(docs: DataFrame, per_language: int, snippet: int, most_languages: int) -> tuple[list[bytes], list[str]]:
+    """Snippets of up to ``per_language`` documents of each of the commonest languages, none from fold 2.
 
     Languages are counted first. Each then announces only the documents whose
     hash lies in a share that holds about twice as many as wanted, so what is
@@ -144,7 +144,8 @@ def training_sample(docs: DataFrame, per_language: int, snippet: int) -> tuple[l
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (fold() != 2))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
-    shares = usable.groupBy("lang").count().select("lang", (F.lit(2 * per_language * (1 << 40)) / F.col("count")).alias("share"))
+    common = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    shares = common.select("lang", (F.lit(2 * per_language * (1 << 40)) / F.col("count")).alias("share"))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - snippet + 1)) + 1
     own = Window.partitionBy("lang").orderBy("place", "doc_id")
     rows = (usable.join(F.broadcast(shares), "lang").withColumn("place", place).where("place < share")
@@ -154,15 +155,17 @@ def training_sample(docs: DataFrame, per_language: int, snippet: int) -> tuple[l
     return [r.part.encode() for r in rows], [r.lang for r in rows]
 
 
-def identify_languages(docs: DataFrame, per_language: int = 500, snippet: int = 400) -> DataFrame:
+def identify_languages(docs: DataFrame, per_language: int = 500, snippet: int = 400,
+                       most_languages: int = 200) -> DataFrame:
     """The language of every whole text: (doc_id, held_out, lang_pred, score).
 
     The network learns from a snippet each of at most ``per_language``
-    documents with a non-null ``lang`` outside fold 2. A text that is null or
+    documents with a non-null ``lang`` outside fold 2, for the ``most_languages``
+    commonest values. A text that is null or
     has no letter is ``und`` with score 0, as is every text when nothing could
     be learned. Repeated rows are scored one by one.
     """
-    snippets, langs = training_sample(docs, per_language, snippet)
+    snippets, langs = training_sample(docs, per_language, snippet, most_languages)
     names = sorted(set(langs))
     labels = np.array([names.index(x) for x in langs], np.int64)
     model = docs.sparkSession.sparkContext.broadcast(fit(snippets, labels, len(names)) if names else None)

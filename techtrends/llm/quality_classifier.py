@@ -87,27 +87,34 @@ def score_texts(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + weights[-1], -500, 500)))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> tuple[list[str], np.ndarray]:
-    """At most ``size`` labelled texts outside fold 2, drawn by a hash of their ids."""
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, most_chars: int) -> tuple[list[str], np.ndarray]:
+    """At most ``size`` labelled texts outside fold 2, drawn by a hash of their ids.
+
+    Of a text longer than ``most_chars`` a passage of that length is taken,
+    and of rows with the same doc_id one, so the sample is bounded.
+    """
     drawn = (labels.where(F.col(label).isin(0, 1) & (fold() != 2)).select("doc_id", F.col(label).alias("label"))
              .orderBy(F.xxhash64("doc_id"), "label").limit(size))
-    rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-            .join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "label").collect())
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.length("text") - most_chars + 1)) + 1
+    rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
+            .select("doc_id", "label", F.substring("text", start.cast("int"), F.lit(most_chars)).alias("text"))
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")).orderBy("doc_id", "label").collect())
     return [r.text for r in rows], np.array([r.label for r in rows], np.int64)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_size: int = 4000,
+def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_size: int = 4000, sample_chars: int = 20_000,
                   threshold: float = 0.7, names: tuple[str, str] = ("score", "predicted")) -> DataFrame:
     """Every row of ``docs`` with its probability of label 1 and whether that reaches ``threshold``.
 
     The model learns from at most ``sample_size`` rows of ``labels`` (doc_id
-    and a 0/1 column) whose document is not held out (fold 2); everything else
+    and a 0/1 column) whose document is not held out (fold 2), and from at most
+    ``sample_chars`` characters of each; everything else
     covers all documents and their whole texts. Only the text decides a score;
     a null text counts as empty, and an empty one gets the model's bias. With
     no labels, scores are 0.5. The two new columns are called ``names`` and
     replace any of ``docs`` that are called so.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(fit(*training_sample(docs, labels, label, sample_size)))
+    weights = docs.sparkSession.sparkContext.broadcast(fit(*training_sample(docs, labels, label, sample_size, sample_chars)))
     kept = [c for c in docs.columns if c not in names]
     scored = docs.select([F.col(f"`{c}`") for c in kept])
     schema = scored.withColumn(names[0], F.lit(0.0)).schema
