@@ -3,9 +3,9 @@
 A line is the set of its words, ordered from rare to common. Words that only
 one of two lines has can part few of the pairs of neighbours in that order, so
 two similar lines share such a pair among the first ones of both. Only these
-prefixes are compared. Where the shared pair stands and how many words the
-lines have rules out most candidates; the Jaccard similarity of the others is
-verified. Tasks exchange their prefixes as sorted arrays, not row by row.
+prefixes are compared. Where the shared pair stands, how many words the lines
+have and a short signature of these rule out most candidates; the Jaccard
+similarity of the others is verified. Tasks exchange their prefixes as sorted arrays, not row by row.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from techtrends.llm.stored import stored
 from techtrends.llm.texts import flat, hash_spans, mix, running_hash, slices, word_spans
 from techtrends.sources.tables import read_table
 
-RARITY_BITS = 18
-SMALL = 16  # in groups of so many lines or fewer, all meet at once
-PLACES = ("keys array<long>, docs array<long>, lines array<int>, shapes array<int>, copied_docs array<long>, "
+RARITY_BITS = 16
+SMALL = 64  # in groups of so many lines or fewer, all meet at once
+PLACES = ("keys array<long>, docs array<long>, lines array<int>, shapes array<int>, signatures array<int>, copied_docs array<long>, "
           "copied_lines array<int>")
 PAIRS = "earlier_doc long, earlier_line int, later_doc long, later_line int, family long"
 
@@ -38,7 +38,7 @@ def line_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def word_rarity(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """How common the words of each of 2^18 hash buckets are (0 to 1023), and the bytes of all texts.
+    """How common the words of each of 2^16 hash buckets are (0 to 1023), and the bytes of all texts.
 
     Any order common to all lines gives right results; this one tells common
     words from rare ones about as well as a table of all words would, and its
@@ -87,8 +87,14 @@ def prefix_keys(words: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     return line, mix(words[at] * np.uint64(3) + words[at + 1]), shape.astype(np.int32), whole
 
 
-def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Length and position filters for the shapes of two lines with a common pair.
+def signatures(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """32 bits per line. Each word flips one, so lines that differ in d words differ in d bits at most."""
+    bits = np.uint32(1) << (words & np.uint64(31)).astype(np.uint32)
+    return (np.bitwise_xor.reduceat(bits, first) if len(first) else bits).view(np.int32)
+
+
+def may_match(a: np.ndarray, b: np.ndarray, differ: np.ndarray | int, percent: int) -> np.ndarray:
+    """Length and position filters for the shapes of two lines with a common pair whose signatures differ in ``differ`` bits.
 
     Both lines have the same order. So words before the pair can only equal
     words before it, and later words only later ones.
@@ -96,14 +102,15 @@ def may_match(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     (size_a, place_a), (size_b, place_b) = ((x >> 16, x & 0xFFFF) for x in (a, b))
     common = np.minimum(place_a, place_b) + np.minimum(size_a - place_a, size_b - place_b)
     # Sizes and places beyond what a shape can hold rule nothing out
-    return (np.maximum(size_a, size_b) >= 0x7FFF) | (common * (100 + percent) >= (size_a + size_b) * percent)
+    return (np.maximum(size_a, size_b) >= 0x7FFF) | (
+        (common * (100 + percent) >= (size_a + size_b) * percent) & (differ * (100 + percent) <= (size_a + size_b) * (100 - percent)))
 
 
 def _announce(rarity: np.ndarray, percent: int, min_words: int, buckets: int, most: int = 1_000_000):
     """Rows of sorted arrays, one per bucket of keys. Lines that repeat another one in the same stretch are told apart here."""
     def written(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         shift = np.cumsum([0, *(len(p[0]) for p in parts)])
-        docs, lines, whole = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        docs, lines, whole, marks = (np.concatenate([p[i] for p in parts]) for i in (0, 1, 2, 6))
         of, keys, shapes = np.concatenate([p[3] + s for p, s in zip(parts, shift)]), *(np.concatenate([p[i] for p in parts]) for i in (4, 5))
         order = np.lexsort((lines, docs, whole))
         again = np.zeros(len(docs), bool)
@@ -121,7 +128,7 @@ def _announce(rarity: np.ndarray, percent: int, min_words: int, buckets: int, mo
         listed = lambda values, at: pa.ListArray.from_arrays(pa.array(at), pa.array(values))
         return pa.RecordBatch.from_arrays(
             [pa.array(bucket[first]), listed(keys.view(np.int64), split), listed(docs[of], split), listed(lines[of].astype(np.int32), split),
-             listed(shapes, split), listed(docs[again], copies), listed(lines[again].astype(np.int32), copies)],
+             listed(shapes, split), listed(marks[of], split), listed(docs[again], copies), listed(lines[again].astype(np.int32), copies)],
             names=["bucket", *(c.split()[0] for c in PLACES.split(", "))])
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +144,7 @@ def _announce(rarity: np.ndarray, percent: int, min_words: int, buckets: int, mo
             of, keys, shapes, whole = prefix_keys(words, first, percent)
             used, renumbered = enough[of], np.cumsum(enough) - 1
             parts.append((batch.column("doc_id").to_numpy()[number[enough] >> 32], number[enough] & 0xFFFFFFFF, whole[enough],
-                          renumbered[of[used]], keys[used], shapes[used]))
+                          renumbered[of[used]], keys[used], shapes[used], signatures(words, first)[enough]))
             held += len(keys) + len(first)
             if held >= most:
                 yield written(parts)
@@ -150,13 +157,13 @@ def _announce(rarity: np.ndarray, percent: int, min_words: int, buckets: int, mo
 def _meet(percent: int):
     """Pairs of lines that share a key, the later one first compared with the earliest; a line without a partner is a copy."""
     def meet(table: pa.Table) -> pa.Table:
-        docs, lines, keys, shapes, copied_docs, copied_lines = (
-            np.asarray(table.column(c).combine_chunks().flatten()) for c in ("docs", "lines", "keys", "shapes", "copied_docs", "copied_lines"))
+        docs, lines, keys, shapes, marks, copied_docs, copied_lines = (np.asarray(table.column(c).combine_chunks().flatten()) for c in (
+            "docs", "lines", "keys", "shapes", "signatures", "copied_docs", "copied_lines"))
         order = np.argsort(keys)
         same = keys[order[1:]] == keys[order[:-1]]
         order = order[np.append(False, same) | np.append(same, False)] if len(order) else order
         order = order[np.lexsort((lines[order], docs[order], keys[order]))]
-        docs, lines, keys, shapes = (x[order] for x in (docs, lines, keys, shapes))
+        docs, lines, keys, shapes, marks = (x[order] for x in (docs, lines, keys, shapes, marks))
         begin = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         size = np.diff(np.append(begin, len(keys)))
         first, small = np.repeat(begin, size), np.repeat(size <= SMALL, size)
@@ -165,15 +172,18 @@ def _meet(percent: int):
         other = lambda a, b: (docs[a] != docs[b]) | (lines[a] != lines[b])
         again = np.flatnonzero(whole & other(first, place))
         earlier, later = [first[~whole & ~small]], [place[~whole & ~small]]
+        near = lambda a, b: may_match(shapes[a], shapes[b], np.bitwise_count((marks[a] ^ marks[b]).view(np.uint32)).astype(np.int64), percent)
+        of = np.flatnonzero(~whole & small)
         for back in range(1, SMALL):
-            of = np.flatnonzero(~whole & small & (place - back >= first))
-            earlier.append(of - back)
-            later.append(of)
+            of = of[of - back >= first[of]]
+            met = of[near(of - back, of)]
+            earlier.append(met - back)
+            later.append(met)
         families = np.repeat([True, False], [len(later[0]), sum(map(len, later[1:]))])
         earlier, later = np.concatenate(earlier), np.concatenate(later)
         # All lines of a large family are kept, as others may still have to meet them
-        near = (families | may_match(shapes[earlier], shapes[later], percent)) & other(earlier, later)
-        earlier, later, families = earlier[near], later[near], families[near]
+        apart = other(earlier, later)
+        earlier, later, families = earlier[apart], later[apart], families[apart]
         n = len(copied_docs) + len(again)
         column = lambda values, kind, empty: pa.concat_arrays([pa.nulls(n, kind), pa.array(values, kind, mask=empty)])
         known = np.zeros(len(earlier), bool)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,37 +36,35 @@ SETTLED = re.compile("[\t\n\r\x20-\x7e\xa1-\u024f]*")
 PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The characters that stand for bytes in the vocabulary: printed ones for themselves, the others from U+0100 on
 BYTE_NAMES = {b: 0x100 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTED)))}
+SPACE_NAME = chr(BYTE_NAMES[0x20])
 
 
-class RememberedIds(dict):
-    """Token ids as bytes (unsigned 32-bit, little-endian) by text, encoded when first asked for."""
+class WordIds(dict):
+    """The token ids of words as bytes (unsigned 32-bit, little-endian), encoded when first asked for.
 
-    def __init__(self, encoded: Callable[[str], bytes], most: int):
+    A new word is put together from its pieces, of which there are far fewer.
+    """
+
+    def __init__(self, tokenizer, most_words: int):
         super().__init__()
-        self.encoded, self.most = encoded, most
+        self.tokenizer, self.tokenize, self.most_words = tokenizer, tokenizer.model.tokenize, most_words
 
-    def __missing__(self, text: str) -> bytes:
-        if len(self) >= self.most:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.most_words:
             self.clear()
-        ids = self[text] = self.encoded(text)
+        if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            ids = self.piece_ids(word.replace(" ", SPACE_NAME))
+        elif SETTLED.fullmatch(word):
+            pieces = PIECE.findall(word)
+            ids = (b"".join(map(self.__getitem__, pieces)) if len(pieces) > 1
+                   else self.piece_ids(word.encode().decode("latin-1").translate(BYTE_NAMES)))
+        else:
+            ids = self.whole_ids(word)
+        self[word] = ids
         return ids
 
-
-class WordIds(RememberedIds):
-    """The token ids of words. A new word is put together from its pieces, of which there are far fewer."""
-
-    def __init__(self, tokenizer, most_words: int):
-        super().__init__(self.word_ids, most_words)
-        self.tokenizer, self.pieces = tokenizer, RememberedIds(self.piece_ids, most_words)
-
-    def word_ids(self, word: str) -> bytes:
-        if SETTLED.fullmatch(word):
-            return b"".join(map(self.pieces.__getitem__, PIECE.findall(word)))
-        return self.whole_ids(word)
-
-    def piece_ids(self, piece: str) -> bytes:
-        named = piece.encode().decode("latin-1").translate(BYTE_NAMES)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(named)], "<u4").tobytes()
+    def piece_ids(self, named: str) -> bytes:
+        return b"".join([t.id.to_bytes(4, "little") for t in self.tokenize(named)])
 
     def whole_ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
