@@ -25,10 +25,11 @@ def parse_object(value: Column) -> Column:
 
     The parser stops after the first value and would accept what follows it.
     The line is therefore parsed as the first of two array elements: only when
-    it is one whole value does the second one come out as written here.
+    it is one whole value does the second one come out as written here, with no third.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END_OF_LINE}"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string") == _END_OF_LINE
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == _END_OF_LINE)
+             & F.variant_get(pair, "$[2]", "variant").isNull())
     return F.when(value.rlike(r"^\s*\{") & whole, F.variant_get(pair, "$[0]", "variant"))
 
 

@@ -15,6 +15,7 @@ from techtrends.sources.files import scan_csv_header, scan_csv_schema
 
 def test_only_one_whole_object_is_accepted(spark):
     lines = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} xyz', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]', '[{"a": 1}]',
+             '{"a": 1},"end of the event line"',
              '{"a": 1', "", "7", None]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, value string")
     whole = df.select("i", parse_object(F.col("value")).alias("v")).where("v is not null")
