@@ -22,7 +22,7 @@ from techtrends.llm.texts import flat, hash_spans, mix, running_hash, slices, wo
 from techtrends.sources.tables import read_table
 
 RARITY_BITS = 16
-SMALL = 64  # in groups of so many lines or fewer, all meet at once
+SMALL = 8  # in groups of so many lines or fewer, all meet at once
 PLACES = ("keys array<long>, docs array<long>, lines array<int>, shapes array<int>, signatures array<int>, copied_docs array<long>, "
           "copied_lines array<int>")
 PAIRS = "earlier_doc long, earlier_line int, later_doc long, later_line int, family long"
