@@ -43,16 +43,21 @@ class WordIds(dict):
     """The token ids of words as bytes (unsigned 32-bit, little-endian), encoded when first asked for.
 
     A new word is put together from its pieces, of which there are far fewer.
+    Words that were not asked for while ``most_words`` others came up are forgotten.
     """
 
     def __init__(self, tokenizer, most_words: int):
         super().__init__()
         self.tokenizer, self.tokenize, self.most_words = tokenizer, tokenizer.model.tokenize, most_words
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most_words:
+            self.older = dict(self)
             self.clear()
-        if word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+        if word in self.older:
+            ids = self.older[word]
+        elif word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
             ids = self.piece_ids(word.replace(" ", SPACE_NAME))
         elif SETTLED.fullmatch(word):
             pieces = PIECE.findall(word)
@@ -79,7 +84,7 @@ class CachingEncoder:
     or with a special token's string, is encoded whole.
     """
 
-    def __init__(self, path: str, most_words: int = 1_600_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
