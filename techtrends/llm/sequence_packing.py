@@ -152,6 +152,7 @@ def best_fit(fills: list[int], length: int) -> list[list[int]]:
 
 def _pack_partition(length: int, slack: int, block: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared_encoder.cache_clear()  # the texts are tokenised by now, so the worker can free its words
         waiting: list[tuple[int, list[int], list[int]]] = []
 
         def packed() -> pa.RecordBatch:
