@@ -34,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = (2 << 20) - 1) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = (1 << 20) - 1) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the text of each piece stays near ``max_bytes`` (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
