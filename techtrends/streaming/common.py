@@ -12,9 +12,13 @@ def file_stream(spark: SparkSession, folder: str, schema, pattern: str = "*.parq
                 archive_dir: str | None = None) -> DataFrame:
     """Stream the files of ``folder`` matching ``pattern`` as they arrive.
 
-    Input files stay where they are unless ``archive_dir`` is given: then
+    Where ``pattern`` is the name of a subfolder, as of a table in several
+    files, all files in it are streamed. Input files stay where they are unless ``archive_dir`` is given: then
     Spark moves each file there once a batch that read it has committed.
     """
+    table = f"{folder.rstrip('/')}/{pattern}"
+    if is_folder(spark, table):
+        folder, pattern = table, "*"
     reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -42,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
 def list_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the subfolders of ``path`` that start with ``prefix`` (empty when absent)."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

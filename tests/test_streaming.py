@@ -76,6 +76,13 @@ def test_landed_files_keep_to_both_limits_across_batches(spark, scratch):
         assert a.day != b.day or a.n_records + b.n_records > 9 or a.n_bytes + b.n_bytes > 4000
 
 
+def test_a_feed_stored_in_several_files_is_landed(spark, scratch):
+    texts = [f"t{i}" for i in range(9)]
+    tweet_rows(spark, texts, 1).repartition(3).write.parquet(f"{scratch}/tweet_feed.parquet")
+    landed = tweets.land_by_day_job(spark, scratch)
+    assert sorted((r.day, r.text) for r in landed.select("day", "text").collect()) == [(dt.date(2017, 6, 1), t) for t in texts]
+
+
 def test_a_landing_that_stopped_half_way_is_repeated(spark, scratch):
     day = utc_date(F.col("ingest_ts"))
     first, second = (tweet_rows(spark, [f"{name}{i}" for i in range(5)], 1) for name in "ab")
