@@ -83,6 +83,12 @@ def test_a_feed_stored_in_several_files_is_landed(spark, scratch):
     assert sorted((r.day, r.text) for r in landed.select("day", "text").collect()) == [(dt.date(2017, 6, 1), t) for t in texts]
 
 
+def test_files_landed_from_a_feed_in_several_files_are_listed(spark, scratch):
+    tweet_rows(spark, ["x" * 60_000] * 3, 1).repartition(3).write.parquet(f"{scratch}/tweet_feed.parquet")
+    files = tweets.landed_files_job(spark, scratch).orderBy("file_no").collect()
+    assert [(r.day, r.file_no, r.n_records) for r in files] == [(dt.date(2017, 6, 1), n, 1) for n in (1, 2, 3)]
+
+
 def test_a_landing_that_stopped_half_way_is_repeated(spark, scratch):
     day = utc_date(F.col("ingest_ts"))
     first, second = (tweet_rows(spark, [f"{name}{i}" for i in range(5)], 1) for name in "ab")
