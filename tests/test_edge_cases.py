@@ -269,6 +269,16 @@ def test_hot_keys_get_salts_in_proportion(spark):
     assert hot == {1: 6}
 
 
+def test_keys_that_join_to_many_rows_are_hot(spark):
+    from techtrends.operators.joins import hot_keys
+    big = spark.createDataFrame([(k, i) for k in (1, 2) for i in range(20)] + [(3, 0)], "k long, v long")
+    small = spark.createDataFrame([(k, i) for k in (1, 3) for i in range(30)], "k long, w long")
+    hot = {r.k: r._salts for r in hot_keys(big, "k", other=small, joined_per_task=100).collect()}
+    assert hot == {1: 6}
+    plain = big.join(small, "k").select("k", "v", "w")
+    assert sorted(skew_join(big, small, "k", joined_per_task=100).collect()) == sorted(plain.collect())
+
+
 def test_language_matrix_and_month_labels(spark):
     act = spark.createDataFrame([(dt.date(2016, 2, 3), "Java", 2), (dt.date(2016, 2, 20), "Java", 5),
                                  (dt.date(2016, 2, 20), "Rust", 9), (dt.date(2016, 3, 1), "Rust", 1),
