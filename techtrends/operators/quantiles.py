@@ -20,7 +20,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], column: str, probabilities:
     count, and groups without any value have no row. ``df`` is read twice. A
     task orders about 4 n / ``accuracy`` values of a group at most.
     """
-    named = [F.col(f"`{k}`").alias(f"key_{i}") for i, k in enumerate(keys)] or [F.lit(0).alias("key_0")]
+    named = [F.col(f"`{k}`").alias(f"key_{i}") for i, k in enumerate(keys)] or [F.col(f"`{column}`").isNull().alias("key_0")]
     own = [f"key_{i}" for i in range(len(named))]
     rows = df.select(*named, F.col(f"`{column}`").alias("value")).where("value IS NOT NULL")
     # A rank of the sketch is off by n / accuracy at most; the smallest groups are bracketed by their extremes
@@ -30,6 +30,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], column: str, probabilities:
     brackets = rows.groupBy(*own).agg(F.count("value").alias("n"), wide(sketch(ends[0]), F.min).alias("low"),
                                       wide(sketch(ends[1]), F.max).alias("high"))
     brackets = brackets.select(*(F.col(k).alias(f"of_{k}") for k in own), "n", F.posexplode(F.arrays_zip("low", "high")).alias("number", "bracket"))
+    if not keys:  # one group, whose few brackets go to all tasks
+        brackets = F.broadcast(brackets)
     same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in own]
     counts = (rows.join(brackets, same).where("value <= bracket.high")
               .groupBy(*own, "number", "n", F.when(F.col("value") >= F.col("bracket.low"), F.col("value")).alias("value"))
