@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from techtrends.llm.texts import flat, fold, hash_spans, mix, running_hash, slices, word_spans
+from techtrends.llm.texts import flat, fold, hash_spans, map_texts, mix, running_hash, slices, word_spans
 from techtrends.sources.tables import read_table
 
 BUCKET_BITS = 18
@@ -124,7 +124,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", sa
             scores = pa.array(score_texts(batch.column("text"), weights.value))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, names[0]])
 
-    return scored.mapInArrow(score, schema).withColumn(names[1], (F.col(names[0]) >= threshold).cast("int"))
+    return map_texts(scored, score, schema).withColumn(names[1], (F.col(names[0]) >= threshold).cast("int"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
