@@ -86,7 +86,7 @@ def group_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 COPIES = 1 << 20  # the size class of signatures that stand for whole sets
 
 
-def _announce(words: int, percent: int, most: int = 2_000_000):
+def _announce(words: int, percent: int, most: int = 500_000):
     """Rows (signature, size_class, docs); documents that meet within a task share a row, however many there are.
 
     Of documents with equal sets only the first announces its groups; the others are tied to it by the whole set.
