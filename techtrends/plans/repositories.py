@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from techtrends.functions.dates import iso_day, utc_date
 from techtrends.functions.events import (BASE_LANG_PATH, FORK_LANG_PATH, HEAD_LANG_PATH,
-                                         error_reason, event_type, integer_at, long_at,
-                                         parse_object, route_of, text_at)
+                                         error_reason, event_type, has_path, integer_at,
+                                         is_text_at, long_at, parse_object, route_of, text_at)
 from techtrends.operators.joins import not_in, skew_join
 from techtrends.operators.shaping import evaluate_once
 from techtrends.schemas import ACTIVITY_SCHEMA, COMMITS_SCHEMA, LANGS_SCHEMA, LOOKUP_SCHEMA
@@ -42,17 +42,15 @@ def classify_events(lines: DataFrame) -> DataFrame:
     ``is_object`` (the line is one JSON object), ``base_is_text`` (the base
     language path holds a string) and ``value`` -- the raw line, kept only for
     quarantined lines so that the raw text is not carried further than needed.
-    Each line is parsed once; filters on the extract (by route, type, ...)
-    run on the extracted values (see :func:`evaluate_once`).
+    Each line is parsed once; its route and reason follow from the fields
+    read, not from further lookups in the line. Filters on the extract (by route, type,
+    ...) run on the extracted values (see :func:`evaluate_once`).
     """
+    v = F.col("v")
     parsed = lines.where(F.length("value") > 0).select(
         "archive", "line_no", "value", parse_object(F.col("value")).alias("v"))
-    with_reason = parsed.select("*", error_reason(F.col("v")).alias("reason"))
-    v = F.col("v")
-    base = F.variant_get(v, BASE_LANG_PATH, "variant")
-    return evaluate_once(with_reason.select(
-        "archive", "line_no",
-        route_of(v, F.col("reason")).alias("route"), "reason",
+    fields = parsed.select(
+        "archive", "line_no", "value",
         event_type(v).alias("type"),
         long_at(v, "$.repo.id").alias("id"),
         integer_at(v, "$.payload.size").alias("size"),
@@ -61,7 +59,14 @@ def classify_events(lines: DataFrame) -> DataFrame:
         text_at(v, HEAD_LANG_PATH).alias("repo_head_lang"),
         text_at(v, FORK_LANG_PATH).alias("fork_lang"),
         v.isNotNull().alias("is_object"),
-        F.coalesce(F.schema_of_variant(base) == F.lit("STRING"), F.lit(False)).alias("base_is_text"),
+        is_text_at(v, BASE_LANG_PATH).alias("base_is_text"),
+        (has_path(v, BASE_LANG_PATH) & has_path(v, HEAD_LANG_PATH)).alias("has_langs"))
+    reason = error_reason(*[F.col(c) for c in ("is_object", "type", "id", "has_langs", "size", "created_at")])
+    return evaluate_once(fields.select("*", reason.alias("reason")).select(
+        "archive", "line_no",
+        route_of(F.col("type"), F.col("reason")).alias("route"), "reason",
+        "type", "id", "size", "created_at", "repo_base_lang", "repo_head_lang", "fork_lang",
+        "is_object", "base_is_text",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")))
 
 
@@ -163,8 +168,7 @@ def recover_langs(error_lines: DataFrame, value_col: str = "value") -> DataFrame
     """
     v = parse_object(F.col(value_col))
     parsed = error_lines.select(v.alias("v"))
-    base = F.variant_get(F.col("v"), BASE_LANG_PATH, "variant")
-    return (parsed.where(F.col("v").isNotNull() & (F.schema_of_variant(base) == F.lit("STRING")))
+    return (parsed.where(F.col("v").isNotNull() & is_text_at(F.col("v"), BASE_LANG_PATH))
             .select(long_at(F.col("v"), "$.repo.id").alias("id"),
                     text_at(F.col("v"), BASE_LANG_PATH).alias("repo_base_lang"),
                     F.lit(None).cast("string").alias("repo_head_lang")))

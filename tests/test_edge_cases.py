@@ -147,6 +147,31 @@ def test_routing_and_quarantine_reasons(spark):
     assert sorted((r.id, r.size, r.time) for r in commits) == [(1, 2, dt.date(2016, 3, 5)), (8, 3, dt.date(2016, 3, 5))]
 
 
+def test_fields_of_odd_and_repeated_lines(spark):
+    null_type = json.dumps({"type": None, "repo": {"id": 1}})
+    values = [
+        pr(1, {"name": "Go"}, 5), pr(1, {"name": "Go"}, 5),  # a copy; languages that are no strings
+        pr(None, "C", "C"),                                  # no repository id
+        event("PushEvent", "7", size=2),                     # quoted repository id
+        event("PushEvent", 8, size=1) + " {}",               # a second value on the line
+        "[" + event("PushEvent", 8, size=1) + "]",           # an array
+        null_type, None,
+    ]
+    classified = repositories.classify_events(lines_df(spark, values))
+    got = sorted(tuple(r) for r in classified.select(
+        "line_no", "route", "reason", "id", "size", "repo_base_lang", "repo_head_lang", "is_object", "base_is_text",
+        F.col("value").isNotNull()).collect())
+    assert got == [
+        (0, "lang", None, 1, None, '{"name":"Go"}', "5", True, False, False),
+        (1, "lang", None, 1, None, '{"name":"Go"}', "5", True, False, False),
+        (2, "error", "missing_field", None, None, "C", "C", True, True, True),
+        (3, "commit", None, 7, 2, None, None, True, False, False),
+        (4, "error", "bad_json", None, None, None, None, False, False, True),
+        (5, "error", "bad_json", None, None, None, None, False, False, True),
+        (6, "error", "no_type", 1, None, None, None, True, False, True),
+    ]
+
+
 def test_distinct_and_sum_activity_modes(spark):
     commits = spark.createDataFrame([(1, 1, dt.date(2016, 1, 1)), (1, 1, dt.date(2016, 1, 1)),
                                      (1, 2, dt.date(2016, 1, 1))], "id long, size long, time date")

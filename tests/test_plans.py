@@ -40,3 +40,12 @@ def test_tweet_scan_reads_only_needed_columns(spark, data_root):
     assert "text" in read_schema and "lang" in read_schema
     for unused in ("created_at", "timestamp_ms", "geo", "ingest_ts", "full_name"):
         assert unused not in read_schema
+
+
+def test_each_event_field_is_read_once(spark, data_root):
+    plan = physical_plan(repositories.classified_lines(spark, f"{data_root}/sf0.001"))
+    for path in ("type", "repo.id", "created_at", "payload.pull_request.base.repo.language",
+                 "payload.pull_request.head.repo.language", "payload.forkee.language"):
+        kind = "LongType" if path == "repo.id" else "StringType"
+        assert plan.count(f".{path}, {kind}") == 1, path
+    assert "$[0], VariantType" not in plan  # the parsed object is not copied
